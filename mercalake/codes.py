@@ -127,7 +127,7 @@ ITALIAN_MONTHS: list[str] = [
     "luglio", "agosto", "settembre", "ottobre", "novembre", "dicembre",
 ]
 
-# Statistical sheets: feed folder -> (header row, indicator ids).
+# Statistical sheets: feed folder -> header row.
 STAT_SHEET_FEEDS: dict[str, int] = {
     "istat/gdp": 7,
     "istat/gdp_growth": 7,
