@@ -54,3 +54,15 @@ def bi_wide_view(fact: DataFrame, indicators: DataFrame) -> DataFrame:
         "is_percent",
         "is_latest",
     )
+
+
+
+def define_star_views(spark, table_paths: dict[str, str]) -> None:
+    """Register the star tables (name -> committed path) and their published views."""
+    for name, path in table_paths.items():
+        df = spark.read.parquet(path)
+        df.createOrReplaceTempView(name)
+        if name == "fact_observation":
+            observation_view(df).createOrReplaceTempView("observation_view")
+        if name == "fact_registration":
+            registration_view(df).createOrReplaceTempView("registration_view")

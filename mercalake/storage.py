@@ -69,3 +69,48 @@ def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) ->
     out = write_parquet(df, path, partition_by)
     logging.getLogger("mercalake").info("wrote %s to %s", name, path)
     return out
+
+
+MANIFEST_SCHEMA = "version INT, path STRING, n_rows BIGINT"
+
+
+class VersionedTable:
+    """A table whose states are written side by side, each to its own folder.
+
+    A small manifest (one row per committed state) names the current state, so a
+    writer never overwrites the folder readers use, and a rerun simply commits a new
+    state. Lost executors recompute from committed folders only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.name = name
+        self.base = f"{root.rstrip('/')}/{name}"
+        self.manifest = f"{self.base}/_manifest"
+
+    def _versions(self):
+        from pyspark.errors import AnalysisException
+
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).orderBy("version").collect()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return []
+            raise
+
+    def latest_path(self) -> str | None:
+        versions = self._versions()
+        return versions[-1]["path"] if versions else None
+
+    def current(self, schema) -> DataFrame | None:
+        path = self.latest_path()
+        return None if path is None else self.spark.read.schema(schema).parquet(path)
+
+    def commit(self, df: DataFrame) -> tuple[DataFrame, int]:
+        versions = self._versions()
+        version = (versions[-1]["version"] + 1) if versions else 1
+        path = f"{self.base}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        out = write_parquet(df, path)
+        n = out.count()
+        self.spark.createDataFrame([(version, path, n)], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest)
+        return out, n
