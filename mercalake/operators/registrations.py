@@ -76,26 +76,20 @@ def qualifying(regs: DataFrame, cancel_reports: DataFrame, start: dt.date, end:
     return slim.join(listed_cancellations(cancel_reports), REG_KEY, "left").where(not_cancelled())
 
 
-def count_registrations(
-    regs: DataFrame,
+def count_qualifying(
+    qualified: DataFrame,
     approvals: DataFrame,
     markets: DataFrame,
     fuels: DataFrame,
-    cancel_reports: DataFrame,
-    start: dt.date,
-    end: dt.date,
     light_fuel_column: str = "light_fuel_code",
 ) -> DataFrame:
-    """Daily counts per (register, market_name, fuel_name, reg_date).
+    """Counts per (register, market_name, fuel_name, reg_date) of qualifying registrations.
 
-    ``light_fuel_column`` picks the approval column light rows take their fuel from:
-    ``light_fuel_code`` now, ``heavy_fuel_code`` in the older variant.
-    Columns: register, market_name, fuel_name, reg_date, n, date_key.
+    The registry is first reduced to counts per (register, approval, market, day), so
+    the approval join and the code-list lookups see codes, not registrations.
     """
-    per_code = (
-        qualifying(regs, cancel_reports, start, end)
-        .groupBy("register", "approval_code", "market_code", "reg_date")
-        .agg(F.count(F.lit(1)).alias("n"))
+    per_code = qualified.groupBy("register", "approval_code", "market_code", "reg_date").agg(
+        F.count(F.lit(1)).alias("n")
     )
     fuel_code = F.when(F.col("register") == "heavy", F.col("heavy_fuel_code")).otherwise(
         F.col(light_fuel_column)
@@ -106,16 +100,36 @@ def count_registrations(
     labelled = with_fuel.join(bounded(fuels.select("fuel_code", "fuel_name")), "fuel_code", "left").join(
         bounded(markets.select("market_code", "market_name")), "market_code", "left"
     )
-    return (
-        labelled.groupBy(
-            "register",
-            "market_name",
-            F.coalesce("fuel_name", F.lit(UNKNOWN_FUEL_CODE)).alias("fuel_name"),
-            "reg_date",
-        )
-        .agg(F.sum("n").cast("bigint").alias("n"))
-        .withColumn("date_key", date_key("reg_date"))
-    )
+    return labelled.groupBy(
+        "register",
+        "market_name",
+        F.coalesce("fuel_name", F.lit(UNKNOWN_FUEL_CODE)).alias("fuel_name"),
+        "reg_date",
+    ).agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def with_date_key(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("date_key", date_key("reg_date"))
+
+
+def count_registrations(
+    regs: DataFrame,
+    approvals: DataFrame,
+    markets: DataFrame,
+    fuels: DataFrame,
+    cancel_reports: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    light_fuel_column: str = "light_fuel_code",
+) -> DataFrame:
+    """Daily counts per (register, market_name, fuel_name, reg_date).
+
+    ``light_fuel_column`` picks the approval column light rows take their fuel from:
+    ``light_fuel_code`` now, ``heavy_fuel_code`` in the older variant.
+    Columns: register, market_name, fuel_name, reg_date, n, date_key.
+    """
+    qualified = qualifying(regs, cancel_reports, start, end)
+    return with_date_key(count_qualifying(qualified, approvals, markets, fuels, light_fuel_column))
 
 
 def distinct_registrations(regs: DataFrame) -> DataFrame:

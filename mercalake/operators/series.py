@@ -172,9 +172,19 @@ LOADED_COLUMNS = [
 ]
 
 
-def type_observations(obs: DataFrame) -> DataFrame:
-    """Typed observation rows with their day key (NULL when the period cannot be keyed)."""
+LOADED_SCHEMA = (
+    "dataflow STRING, series_key STRING, freq STRING, time_period STRING, date_key INT, value DOUBLE, "
+    "obs_status STRING, unit_mult INT, source_file STRING, landed_at TIMESTAMP"
+)
+
+
+def type_observations(obs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed observation rows with their day key (NULL when the period cannot be keyed).
+
+    ``keep`` names extra columns passed through unchanged.
+    """
     return obs.select(
+        *(keep or []),
         "dataflow", "series_key", "freq", "time_period",
         any_period_key("time_period").alias("date_key"),
         to_number("obs_value").alias("value"),
