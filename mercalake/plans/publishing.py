@@ -145,7 +145,10 @@ def as_latin1_text(df: DataFrame) -> DataFrame:
 
 
 def write_latin1_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).option("encoding", "ISO-8859-1").csv(path)
+    """Header line and rows as ISO-8859-1 text; leading and trailing spaces are kept."""
+    df.write.mode("errorifexists").options(
+        header=True, encoding="ISO-8859-1", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
 
 
 def latin1_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,9 +84,9 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def sink_csv(df: DataFrame, path: str, latin1: bool = False) -> None:
-    """Write CSV with a header; ``latin1`` writes ISO-8859-1 after deleting wider characters."""
+    """Write CSV with a header, white space kept; ``latin1`` writes ISO-8859-1 after deleting wider characters."""
+    writer_options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     if latin1:
         df = df.select(*[latin1_only(F.col(c).cast("string")).alias(c) for c in df.columns])
-        df.write.mode("errorifexists").option("header", True).option("encoding", "ISO-8859-1").csv(path)
-    else:
-        df.write.mode("errorifexists").option("header", True).csv(path)
+        writer_options["encoding"] = "ISO-8859-1"
+    df.write.mode("errorifexists").options(**writer_options).csv(path)

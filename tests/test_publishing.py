@@ -38,3 +38,4 @@ def test_latin1_export_writes_single_byte_text(spark, scratch):
     raw = b"".join(open(p, "rb").read() for p in glob.glob(f"{scratch}/out/*.csv"))
     decoded = codecs.decode(raw, "latin-1")
     assert "aèz" in decoded and "file,sheet,row_no,col_no,text,modified_at" in decoded
+    assert "f,s,1,2, Fatturato," in decoded
