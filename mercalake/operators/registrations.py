@@ -63,17 +63,16 @@ def qualifying(regs: DataFrame, cancel_reports: DataFrame, start: dt.date, end:
     """Distinct registrations passing every rule except the approval match.
 
     Filters that do not need the other tables run first so they reach the scan; the
-    dedupe then shuffles on (register, reg_id), and the cancellation join on the same
-    key reuses that partitioning.
+    copies are then collapsed on a (register, reg_id) partitioning, which the
+    cancellation join on the same key reuses.
     """
     slim = (
         regs.where(in_window(start, end))
         .where((F.col("is_new") == 1) & F.col("plate").isNotNull() & F.col("is_cancelled").isNotNull())
         .where(market_allowed() & F.col("approval_code").isNotNull())
         .select(*REG_KEY, "approval_code", "market_code", "reg_date", "is_cancelled")
-        .dropDuplicates(REG_KEY)
     )
-    return slim.join(listed_cancellations(cancel_reports), REG_KEY, "left").where(not_cancelled())
+    return collapse_copies(slim).join(listed_cancellations(cancel_reports), REG_KEY, "left").where(not_cancelled())
 
 
 def count_qualifying(
@@ -132,9 +131,18 @@ def count_registrations(
     return with_date_key(count_qualifying(qualified, approvals, markets, fuels, light_fuel_column))
 
 
+def collapse_copies(regs: DataFrame) -> DataFrame:
+    """One row per (register, reg_id): repeated deliveries are identical copies.
+
+    A hash ``distinct`` over a (register, reg_id) partitioning: no sort, and joins on
+    the same key downstream reuse the partitioning instead of shuffling again.
+    """
+    return regs.repartition(*REG_KEY).distinct()
+
+
 def distinct_registrations(regs: DataFrame) -> DataFrame:
     """One row per (register, reg_id); repeated deliveries are identical copies."""
-    return regs.dropDuplicates(REG_KEY)
+    return collapse_copies(regs)
 
 
 def reject_reasons(
@@ -144,7 +152,7 @@ def reject_reasons(
     windowed = (
         regs.where(in_window(start, end))
         .select(*REG_KEY, "plate", "approval_code", "market_code", "is_new", "is_cancelled")
-        .dropDuplicates(REG_KEY)
+        .transform(collapse_copies)
         .join(listed_cancellations(cancel_reports), REG_KEY, "left")
     )
     known = approvals.select("approval_code").distinct().withColumn("approved", F.lit(True))
