@@ -136,3 +136,24 @@ def in_calendar(key: Column | str, start: str, end: str) -> Column:
     """True when a date key is a real day between ``start`` and ``end`` (ISO dates)."""
     d = key_date(key)
     return d.isNotNull() & d.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+
+
+def month_number(col: Column | str) -> Column:
+    """Italian month name (any case, padded) to 1-12; NULL for anything else."""
+    from mercalake.codes import ITALIAN_MONTHS
+
+    names = F.create_map(*[x for i, m in enumerate(ITALIAN_MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    return F.try_element_at(names, F.lower(F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")))
+
+
+def month_name(col: Column | str) -> Column:
+    """Month number 1-12 to its capitalised Italian name."""
+    from mercalake.codes import ITALIAN_MONTHS
+
+    names = F.array(*[F.lit(m.capitalize()) for m in ITALIAN_MONTHS])
+    return F.try_element_at(names, _c(col).cast("int"))
+
+
+def reporting_period(as_of: Column | str, lag: int) -> Column:
+    """First day of the month ``lag`` months before ``as_of``'s month."""
+    return F.add_months(F.trunc(_c(as_of), "month"), -lag)

@@ -1,0 +1,140 @@
+"""Small general-purpose operators the feeds are composed of."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from mercalake.functions.text import is_missing_text
+
+
+def keep_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Whitelist of columns in the frame's own order; names it lacks are ignored."""
+    wanted = set(names)
+    return df.select(*[c for c in df.columns if c in wanted])
+
+
+def drop_and_rename(
+    df: DataFrame, drop: list[str | int] = (), rename: dict[str | int, str] | None = None
+) -> DataFrame:
+    """Drop and rename columns by name or by 0-based position."""
+    cols = df.columns
+
+    def by_name(c: str | int) -> str:
+        return cols[c] if isinstance(c, int) else c
+
+    dropped = {by_name(c) for c in drop}
+    renamed = {by_name(k): v for k, v in (rename or {}).items()}
+    return df.select(*[F.col(c).alias(renamed.get(c, c)) for c in cols if c not in dropped])
+
+
+def tag_constants(df: DataFrame, **values) -> DataFrame:
+    """Stamp constant columns (indicator, source, vehicle type...)."""
+    return df.withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def vehicle_type_of(label: str) -> int:
+    """'car' is 0 and 'truck' is 1, in any case."""
+    return {"car": 0, "truck": 1}[label.strip().lower()]
+
+
+def filter_period_range(df: DataFrame, start_year: int, end_year: int | None = None, key: str = "date_key") -> DataFrame:
+    """Rows whose date key falls in [start_year, end_year] (a single year when no end)."""
+    end_year = start_year if end_year is None else end_year
+    return df.where(F.col(key).between(start_year * 10000 + 101, end_year * 10000 + 1231))
+
+
+def filter_labels(df: DataFrame, col: str, values: list[str], keep: bool = True) -> DataFrame:
+    """Rows whose label is (``keep``) or is not in ``values``; NULL labels are never kept by IN."""
+    cond = F.col(col).isin(*values)
+    return df.where(cond if keep else ~F.coalesce(cond, F.lit(False)))
+
+
+def drop_missing(df: DataFrame, col: str, sentinels: tuple[str, ...] = ("..",)) -> DataFrame:
+    """Drop NULL, NaN, blank and placeholder values."""
+    c = F.col(col)
+    if dict(df.dtypes)[col] in ("double", "float"):
+        return df.where(c.isNotNull() & ~F.isnan(c))
+    return df.where(~is_missing_text(c) & ~c.isin(*sentinels))
+
+
+def drop_rows_at(df: DataFrame, positions: list[int], row_col: str = "row_no") -> DataFrame:
+    return df.where(~F.col(row_col).isin(*positions))
+
+
+def split_by_label(df: DataFrame, col: str, labels: list[str]) -> dict[str, DataFrame]:
+    """One frame per label (the energy and fuel rows of a price sheet, for instance)."""
+    return {label: df.where(F.col(col) == label) for label in labels}
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Remove columns that are NULL on every row (one aggregate pass, then a projection)."""
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
+    return df.select(*[c for c in df.columns if counts[c] > 0])
+
+
+def unpivot_named(df: DataFrame, ids: list[str], measures: list[str], name: str = "measure", value: str = "value") -> DataFrame:
+    """Melt the listed measure columns into (name, value) rows, NULL values kept."""
+    return df.unpivot(ids, measures, name, value)
+
+
+def number_rows(df: DataFrame, by: list[str], order: list[str], out: str = "position") -> DataFrame:
+    """0-based position of each row within its group (vehicle type = first or second row)."""
+    return df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1)
+
+
+def head_rows(df: DataFrame, n: int, by: list[str], order: list[str]) -> DataFrame:
+    """First ``n`` rows of each group."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def lookup_codes(df: DataFrame, col: str, mapping: dict[str, int], out: str, strict: bool = False) -> DataFrame:
+    """Label to id from a code list; unknown labels give NULL, or fail the job when ``strict``."""
+    lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    found = F.try_element_at(lookup, F.col(col))
+    if strict:
+        found = F.when(found.isNull(), F.raise_error(F.concat(F.lit("unknown label: "), F.coalesce(F.col(col), F.lit("NULL"))))).otherwise(found)
+    return df.withColumn(out, found)
+
+
+def label_from_first_row(df: DataFrame, by: list[str], order: list[str], label: str, out: str = "group_label") -> DataFrame:
+    """The label of each group's first row, copied to every row of the group."""
+    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumn(out, F.first(label).over(w))
+
+
+def mark_membership(df: DataFrame, keys: DataFrame, on: list[str], out: str = "is_member") -> DataFrame:
+    """Flag rows whose key appears in ``keys`` (a left join to the distinct keys)."""
+    flags = keys.select(*on).distinct().withColumn(out, F.lit(True))
+    return df.join(flags, on, "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
+
+
+def filter_by_scalar(df: DataFrame, col: str, scalar_df: DataFrame, op: str = "==") -> DataFrame:
+    """Compare a column with the single value of an uncorrelated one-row aggregate."""
+    value = scalar_df.first()[0]
+    c = F.col(col)
+    cond: Column = {"==": c == value, ">": c > value, ">=": c >= value, "<": c < value, "<=": c <= value}[op]
+    return df.where(cond)
+
+
+def distinct_codes(df: DataFrame, col: str) -> DataFrame:
+    return df.select(col).distinct()
+
+
+def intersect_codes(df: DataFrame, col: str, wanted: list[str]) -> DataFrame:
+    """Which wanted codes the data contains."""
+    spark = df.sparkSession
+    return df.select(col).intersect(spark.createDataFrame([(w,) for w in wanted], f"{col} STRING"))
+
+
+def monthly_totals(regs_fact: DataFrame, market_id: int, year: int) -> DataFrame:
+    """Registrations per yyyy-MM for one market and one year."""
+    from mercalake.functions.periods import key_date
+
+    d = key_date("date_key")
+    return (
+        regs_fact.where((F.col("market_id") == market_id) & (F.year(d) == year))
+        .groupBy(F.date_format(d, "yyyy-MM").alias("year_month"))
+        .agg(F.sum("value").cast("bigint").alias("total"))
+    )

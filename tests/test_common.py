@@ -1,0 +1,80 @@
+import pytest
+from pyspark.sql import functions as F
+
+from mercalake.functions import periods, text
+from mercalake.operators import common
+
+
+def frame(spark):
+    return spark.createDataFrame(
+        [("a", " x ", 20240101, None), ("b", "..", 20250101, 1.0), ("a", None, 20240601, float("nan")), ("c", "y", 20230101, 2.0)],
+        "g STRING, label STRING, date_key INT, v DOUBLE",
+    )
+
+
+def test_column_operators(spark):
+    df = frame(spark)
+    assert common.keep_columns(df, ["v", "g", "missing"]).columns == ["g", "v"]
+    assert common.drop_and_rename(df, drop=[1], rename={0: "group", "v": "value"}).columns == ["group", "date_key", "value"]
+    assert common.tag_constants(df, indicator_id=3).select("indicator_id").distinct().first()[0] == 3
+    assert common.vehicle_type_of(" Truck ") == 1
+
+
+def test_row_filters(spark):
+    df = frame(spark)
+    assert sorted(r.date_key for r in common.filter_period_range(df, 2024).collect()) == [20240101, 20240601]
+    assert sorted(r.g for r in common.filter_labels(df, "g", ["a"], keep=False).collect()) == ["b", "c"]
+    assert sorted(r.g for r in common.drop_missing(df, "v").collect()) == ["b", "c"]
+    assert sorted(r.label for r in common.drop_missing(df, "label").collect()) == [" x ", "y"]
+    parts = common.split_by_label(df, "g", ["a", "c"])
+    assert parts["a"].count() == 2 and parts["c"].count() == 1
+
+
+def test_empty_columns_dropped(spark):
+    df = spark.createDataFrame([(1, None), (2, None)], "a INT, b STRING")
+    assert common.drop_empty_columns(df).columns == ["a"]
+
+
+def test_reshaping_and_ordering(spark):
+    df = spark.createDataFrame([("r1", 1.0, None), ("r2", 2.0, 3.0)], "id STRING, x DOUBLE, y DOUBLE")
+    melted = sorted(tuple(r) for r in common.unpivot_named(df, ["id"], ["x", "y"]).collect())
+    assert melted == [("r1", "x", 1.0), ("r1", "y", None), ("r2", "x", 2.0), ("r2", "y", 3.0)]
+    rows = frame(spark)
+    numbered = {(r.g, r.date_key): r.position for r in common.number_rows(rows, ["g"], ["date_key"]).collect()}
+    assert numbered[("a", 20240101)] == 0 and numbered[("a", 20240601)] == 1
+    assert common.head_rows(rows, 1, ["g"], ["date_key"]).count() == 3
+    first = {r.date_key: r.group_label for r in common.label_from_first_row(rows, ["g"], ["date_key"], "label").collect()}
+    assert first[20240601] == " x "
+
+
+def test_lookups_and_membership(spark):
+    df = frame(spark)
+    got = {r.g: r.gid for r in common.lookup_codes(df, "g", {"a": 1, "b": 2}, "gid").collect()}
+    assert got == {"a": 1, "b": 2, "c": None}
+    with pytest.raises(Exception):
+        common.lookup_codes(df, "g", {"a": 1}, "gid", strict=True).collect()
+    keys = spark.createDataFrame([("a",), ("a",)], "g STRING")
+    flags = {r.g: r.is_member for r in common.mark_membership(df, keys, ["g"]).collect()}
+    assert flags == {"a": True, "b": False, "c": False}
+    newest = df.agg(F.max("date_key"))
+    assert [r.g for r in common.filter_by_scalar(df, "date_key", newest).collect()] == ["b"]
+    assert sorted(r.g for r in common.intersect_codes(df, "g", ["a", "z"]).collect()) == ["a"]
+    assert common.distinct_codes(df, "g").count() == 3
+
+
+def test_monthly_totals(spark):
+    regs = spark.createDataFrame(
+        [(20240105, 0, 7, 2), (20240120, 1, 7, 3), (20240201, 0, 7, None), (20240105, 0, 1, 9), (20230105, 0, 7, 1)],
+        "date_key INT, fuel_id INT, market_id INT, value BIGINT",
+    )
+    got = sorted(tuple(r) for r in common.monthly_totals(regs, 7, 2024).collect())
+    assert got == [("2024-01", 5), ("2024-02", None)]
+
+
+def test_label_functions(spark):
+    df = spark.createDataFrame([(" Gennaio ", 12, "Delta Fatturato", None)], "m STRING, n INT, l STRING, f STRING")
+    row = df.select(
+        periods.month_number("m"), periods.month_name("n"), text.clean_label("m", "upper"),
+        text.replace_labels("l", {"Delta Fatturato": "∆ Fatturato"}), text.default_label("f", "ND"),
+    ).first()
+    assert tuple(row) == (1, "Dicembre", "GENNAIO", "∆ Fatturato", "ND")
