@@ -9,7 +9,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercalake.codes import DATE_KEY_FLOOR
 from mercalake.operators import registrations as regs_ops

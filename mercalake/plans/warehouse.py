@@ -138,9 +138,15 @@ def seed_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 # Merges
 
 
+def registration_batch(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """The month's registration facts summed per key, written once so that later steps
+    (date bounds, merge, newest month) read the small result instead of recounting."""
+    return publish(merge.sum_per_key(facts_for(spark, data_dir, as_of)), "staging/registration_batch")
+
+
 def upsert_registrations(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """A month's registration facts merged into the stored fact; written to a new location."""
-    batch = merge.sum_per_key(facts_for(spark, data_dir, as_of))
+    batch = registration_batch(spark, data_dir, as_of)
     merged = publish(merge.upsert_registrations(_regs(spark, data_dir), batch), "fact_registration")
     _require_unique(merged, merge.REGISTRATION_KEY)
     return merged
@@ -148,8 +154,10 @@ def upsert_registrations(spark: SparkSession, data_dir: str, as_of: dt.date = RE
 
 def refresh_registrations(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Registration refresh: merge the month's counts, reflag the newest month, export the view."""
-    batch = merge.sum_per_key(facts_for(spark, data_dir, as_of))
-    flagged = latest.flag_latest_month(merge.upsert_registrations(_regs(spark, data_dir), batch))
+    batch = registration_batch(spark, data_dir, as_of)
+    target = _regs(spark, data_dir)
+    month = latest.newest_month(target, batch)
+    flagged = latest.flag_month(merge.upsert_registrations(target, batch), month)
     state = publish(flagged, "fact_registration")
     _require_unique(state, merge.REGISTRATION_KEY)
     unknown_fuels = integrity.orphan_registration_keys(state, n_fuel_names(spark, data_dir)).where(
@@ -175,7 +183,7 @@ def last_write_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed statistics merged into the observation fact; written to a new location."""
-    batch = statistics_batch(read_table(spark, data_dir, "sdmx_obs"))
+    batch = publish(statistics_batch(read_table(spark, data_dir, "sdmx_obs")), "staging/observation_batch")
     return publish(merge.upsert_observations(_obs(spark, data_dir), batch), "fact_observation")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercalake.operators import latest, merge, series
+from mercalake.operators import latest, series
 from mercalake.sources.tables import SCHEMAS, read_table, schema_of, table_path
 from mercalake.storage import file_glob, new_location
 from mercalake.streaming.batches import batch_path, earlier_batches, read_batches, run_available
@@ -31,9 +31,10 @@ def previous_state(spark: SparkSession, states: str, batch_id: int, initial: Dat
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, states: str, initial: DataFrame) -> None:
     state = previous_state(spark, states, batch_id, initial)
-    reduced = series.statistics_batch(batch)
-    nxt = latest.flag_latest_per_series(merge.upsert_observations(state, reduced))
+    reduced = series.statistics_batch(batch).persist()
+    nxt = latest.upsert_and_flag(state, reduced)
     nxt.write.mode("overwrite").parquet(batch_path(states, batch_id))
+    reduced.unpersist()
 
 
 def start_refresh(spark: SparkSession, source: str, initial: DataFrame, root: str, max_files_per_trigger: int | None = None):
