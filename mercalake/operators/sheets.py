@@ -84,9 +84,11 @@ def _melt(cells: DataFrame, rows: DataFrame, columns: DataFrame, keep_missing: b
     """Values at (labelled row x period column) positions of each sheet.
 
     ``rows``: (file, sheet, row_no, ...); ``columns``: (file, sheet, col_no, ...). Absent
-    cells give NULL when ``keep_missing``, else no row.
+    cells give NULL when ``keep_missing``, else no row. The period columns (one row per
+    header cell) are broadcast when their size is within bounds, so a sheet with many
+    labelled rows does not concentrate the grid join in one task.
     """
-    grid = rows.join(columns, SHEET)
+    grid = rows.join(bounded(columns), SHEET)
     return grid.join(_value_cells(cells), CELL, "left" if keep_missing else "inner").where(
         F.lit(keep_missing) | F.col("value").isNotNull()
     )
