@@ -8,65 +8,75 @@ are absent from the output, as in the landed cell table.
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
 from collections.abc import Iterator
-from xml.etree import ElementTree as ET
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELL_SCHEMA = "file STRING, sheet STRING, row_no INT, col_no INT, text STRING, modified_at TIMESTAMP"
-MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-REF_RE = re.compile(r"^([A-Z]+)(\d+)$")
-
-
-def column_index(letters: str) -> int:
-    """0-based column of a reference such as ``AB``."""
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN_NS}t"))
-
-
-def workbook_cells(content: bytes) -> Iterator[tuple[str, int, int, str]]:
-    """(sheet, row_no, col_no, text) of every non-empty cell of one workbook."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.iter(f"{MAIN_NS}si")]
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{PKG_REL_NS}Relationship")}
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        for sheet in book.iter(f"{MAIN_NS}sheet"):
-            target = targets[sheet.get(f"{REL_NS}id")].lstrip("/")
-            part = target if target.startswith("xl/") else f"xl/{target}"
-            root = ET.fromstring(z.read(part))
-            for c in root.iter(f"{MAIN_NS}c"):
-                m = REF_RE.match(c.get("r", ""))
-                if not m:
-                    continue
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    is_node = c.find(f"{MAIN_NS}is")
-                    value = _text(is_node) if is_node is not None else None
-                else:
-                    v = c.find(f"{MAIN_NS}v")
-                    value = None if v is None else v.text
-                    if kind == "s" and value is not None:
-                        value = shared[int(value)]
-                if value is None or value == "":
-                    continue
-                yield sheet.get("name"), int(m.group(2)) - 1, column_index(m.group(1)), value
+
+
+def make_cell_reader():
+    """A self-contained workbook parser.
+
+    Everything it needs is defined inside, so Spark ships it to the executors by value
+    and the workers need nothing but the standard library.
+    """
+    import io
+    import re
+    import zipfile
+    from xml.etree import ElementTree as ET
+
+    main_ns = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+    rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+    pkg_rel_ns = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+    ref_re = re.compile(r"^([A-Z]+)(\d+)$")
+
+    def column_index(letters: str) -> int:
+        n = 0
+        for ch in letters:
+            n = n * 26 + (ord(ch) - 64)
+        return n - 1
+
+    def text_of(node) -> str:
+        return "".join(t.text or "" for t in node.iter(f"{main_ns}t"))
+
+    def cells(content: bytes) -> Iterator[tuple[str, int, int, str]]:
+        """(sheet, row_no, col_no, text) of every non-empty cell of one workbook."""
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            names = set(z.namelist())
+            shared: list[str] = []
+            if "xl/sharedStrings.xml" in names:
+                root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+                shared = [text_of(si) for si in root.iter(f"{main_ns}si")]
+            rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+            targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{pkg_rel_ns}Relationship")}
+            book = ET.fromstring(z.read("xl/workbook.xml"))
+            for sheet in book.iter(f"{main_ns}sheet"):
+                target = targets[sheet.get(f"{rel_ns}id")].lstrip("/")
+                part = target if target.startswith("xl/") else f"xl/{target}"
+                root = ET.fromstring(z.read(part))
+                for c in root.iter(f"{main_ns}c"):
+                    m = ref_re.match(c.get("r", ""))
+                    if not m:
+                        continue
+                    kind = c.get("t")
+                    if kind == "inlineStr":
+                        is_node = c.find(f"{main_ns}is")
+                        value = text_of(is_node) if is_node is not None else None
+                    else:
+                        v = c.find(f"{main_ns}v")
+                        value = None if v is None else v.text
+                        if kind == "s" and value is not None:
+                            value = shared[int(value)]
+                    if value is None or value == "":
+                        continue
+                    yield sheet.get("name"), int(m.group(2)) - 1, column_index(m.group(1)), value
+
+    return cells
+
+
+workbook_cells = make_cell_reader()
 
 
 def scan_workbooks(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
@@ -83,13 +93,15 @@ def scan_workbooks(spark: SparkSession, folder: str, relative_to: str | None = N
         .select("path", "modificationTime", "content")
     )
 
+    read_cells = make_cell_reader()
+
     def parse(batches):
         import pyarrow as pa
 
         for batch in batches:
             out = {"file": [], "sheet": [], "row_no": [], "col_no": [], "text": [], "modified_at": []}
             for path, mtime, content in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                for sheet, row, col, text in workbook_cells(content):
+                for sheet, row, col, text in read_cells(content):
                     out["file"].append(path)
                     out["sheet"].append(sheet)
                     out["row_no"].append(row)
