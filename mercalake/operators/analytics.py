@@ -115,3 +115,19 @@ def reconcile_counts(fresh_facts: DataFrame, stored: DataFrame, first_month: str
         "year_month", "fuel_id", "market_id", "stored", "fresh", diff.cast("bigint").alias("diff")
     )
 
+
+
+def year_over_year(monthly: DataFrame, keys: list[str], value: str = "total") -> DataFrame:
+    """Each month's value beside the same month one year earlier, and the relative change.
+
+    An equi-join of the monthly aggregate with itself shifted by twelve months: no window,
+    so a large group never concentrates in one task.
+    """
+    prior = monthly.select(
+        *keys,
+        F.date_format(F.add_months(F.to_date(F.concat(F.col("year_month"), F.lit("-01"))), 12), "yyyy-MM").alias("year_month"),
+        F.col(value).alias("prior_year_total"),
+    )
+    joined = monthly.select(*keys, "year_month", value).join(prior, [*keys, "year_month"], "left")
+    change = F.when(F.col("prior_year_total") != 0, F.col(value) / F.col("prior_year_total") - 1)
+    return joined.select(*keys, "year_month", value, "prior_year_total", change.cast("double").alias("yoy_change"))

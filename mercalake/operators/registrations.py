@@ -250,3 +250,20 @@ def registration_facts(counts: DataFrame, fuels: DataFrame, markets: DataFrame,
             F.col("n").alias("value"),
         )
     )
+
+
+def reject_summary(
+    regs: DataFrame, approvals: DataFrame, cancel_reports: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Left-out registrations per register, reason and month of their window date."""
+    reasons = reject_reasons(regs, approvals, cancel_reports, start, end)
+    months = (
+        regs.where(in_window(start, end))
+        .select(*REG_KEY, F.date_format(window_date(), "yyyy-MM").alias("year_month"))
+        .transform(collapse_copies)
+    )
+    return (
+        reasons.join(months, REG_KEY)
+        .groupBy("register", "reason", "year_month")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )

@@ -90,3 +90,10 @@ def load_registry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = table.count()
     log.info("registry extract: %d rows delivered, %d copies collapsed", delivered, delivered - kept)
     return table
+
+
+def registration_reject_summary(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """How many windowed registrations each rule leaves out, per register and month."""
+    regs, approvals, _, _, cancels = _inputs(spark, data_dir)
+    start, end = regs_ops.reporting_window(as_of)
+    return regs_ops.reject_summary(regs, approvals, cancels, start, end)

@@ -197,3 +197,8 @@ def assign_value_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence ids for the observation keys the landed statistics add."""
     batch = statistics_batch(read_table(spark, data_dir, "sdmx_obs"))
     return merge.new_observation_keys(_obs(spark, data_dir), batch)
+
+
+def registration_yoy_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly registrations per market against the same month of the year before."""
+    return analytics.year_over_year(analytics.monthly_market_totals(_regs(spark, data_dir)), ["market_id"])
