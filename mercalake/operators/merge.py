@@ -30,6 +30,10 @@ def last_write_wins(df: DataFrame, keys: list[str], order: list[str]) -> DataFra
     )
 
 
+# Fixed number of hash buckets for id assignment, so ids never depend on session settings.
+ID_BUCKETS = 4096
+
+
 def assign_sequence_ids(new_rows: DataFrame, keys: list[str], after: int, id_col: str = "value_id") -> DataFrame:
     """Number ``new_rows`` (distinct on ``keys``) as ``after + 1`` ... ``after + k``.
 
@@ -38,7 +42,7 @@ def assign_sequence_ids(new_rows: DataFrame, keys: list[str], after: int, id_col
     sort and no single-task window; the same keys always get the same ids.
     """
     spark = new_rows.sparkSession
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = ID_BUCKETS
     tagged = new_rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int"))
     sizes = sorted(
         (r["_bucket"], r["n"]) for r in tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()

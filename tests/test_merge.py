@@ -99,3 +99,20 @@ def test_corrections_latest_wins(spark):
     ).withColumn("corrected_at", F.to_timestamp("corrected_at"))
     out = {r.value_id: r.value for r in merge.apply_corrections(target(spark), fixes).collect()}
     assert out == {10: 1.0, 11: 8.0, 12: 2.5, 40: None}
+
+
+def test_ids_and_counts_do_not_depend_on_shuffle_partitions(spark):
+    from mercalake.plans import registry
+    from tests.conftest import data_dir
+
+    many = spark.createDataFrame([(i % 39 + 1, 20200101 + i, 2, float(i)) for i in range(500)], BATCH)
+    results = []
+    for parts in ("3", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            ids = rows(merge.new_observation_keys(target(spark), many))
+            counts = rows(registry.daily_counts(spark, data_dir("sf0.001")))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        results.append((ids, counts))
+    assert results[0] == results[1]
