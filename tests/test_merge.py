@@ -104,6 +104,7 @@ def test_corrections_latest_wins(spark):
 def test_ids_and_counts_do_not_depend_on_shuffle_partitions(spark):
     from mercalake.plans import registry
     from tests.conftest import data_dir
+    from tests.helpers import as_bag
 
     many = spark.createDataFrame([(i % 39 + 1, 20200101 + i, 2, float(i)) for i in range(500)], BATCH)
     results = []
@@ -111,7 +112,7 @@ def test_ids_and_counts_do_not_depend_on_shuffle_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", parts)
         try:
             ids = rows(merge.new_observation_keys(target(spark), many))
-            counts = rows(registry.daily_counts(spark, data_dir("sf0.001")))
+            counts = as_bag(registry.daily_counts(spark, data_dir("sf0.001")).collect())
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
         results.append((ids, counts))
