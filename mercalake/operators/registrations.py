@@ -155,8 +155,19 @@ def reject_reasons(
         .transform(collapse_copies)
         .join(listed_cancellations(cancel_reports), REG_KEY, "left")
     )
-    known = approvals.select("approval_code").distinct().withColumn("approved", F.lit(True))
-    checked = windowed.join(known, "approval_code", "left")
+    # Codes with no approval are few; find them on the distinct codes (a hot code
+    # collapses in the partial aggregate) and flag rows through a checked broadcast,
+    # so the registry is never shuffled by approval code.
+    unknown = (
+        windowed.select("approval_code")
+        .where(F.col("approval_code").isNotNull())
+        .distinct()
+        .join(approvals.select("approval_code"), "approval_code", "left_anti")
+        .withColumn("unknown_code", F.lit(True))
+    )
+    checked = windowed.join(bounded(unknown), "approval_code", "left").withColumn(
+        "approved", F.when(F.col("approval_code").isNotNull() & F.col("unknown_code").isNull(), F.lit(True))
+    )
     reason = (
         F.when(~F.coalesce(F.col("is_new") == 1, F.lit(False)), "not_new")
         .when(F.col("plate").isNull(), "no_plate")
