@@ -65,8 +65,8 @@ def max_id(target: DataFrame, id_col: str = "value_id") -> int:
     return scalar(target.select(F.coalesce(F.max(id_col), F.lit(0)))) or 0
 
 
-def _new_observation_rows(new: DataFrame, target: DataFrame) -> DataFrame:
-    with_ids = assign_sequence_ids(new, OBSERVATION_KEY, max_id(target))
+def _new_observation_rows(new: DataFrame, target: DataFrame, after: int | None = None) -> DataFrame:
+    with_ids = assign_sequence_ids(new, OBSERVATION_KEY, max_id(target) if after is None else after)
     return with_ids.select(
         "value_id", *OBSERVATION_KEY, F.col("value").cast("double"), F.lit(False).alias("is_latest")
     )
@@ -78,12 +78,13 @@ def new_observation_keys(target: DataFrame, batch: DataFrame) -> DataFrame:
     return assign_sequence_ids(new, OBSERVATION_KEY, max_id(target)).select(*OBSERVATION_KEY, "value_id")
 
 
-def upsert_observations(target: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_observations(target: DataFrame, batch: DataFrame, ids_after: int | None = None) -> DataFrame:
     """Merge a batch (one row per key) into the observation fact.
 
     Matched rows take the batch value, even NULL, and keep value_id and is_latest (all
     rows sharing a key are updated); new keys are added as not latest with fresh ids;
-    nothing is deleted. One full outer join on the key does both.
+    nothing is deleted. One full outer join on the key does both. ``ids_after`` gives
+    the greatest id in use when ``target`` is only part of the fact.
     """
     b = batch.select(*OBSERVATION_KEY, F.col("value").alias("_new_value"), F.lit(True).alias("_in_batch"))
     t = target.select(*OBSERVATION_COLUMNS).withColumn("_in_target", F.lit(True))
@@ -95,7 +96,7 @@ def upsert_observations(target: DataFrame, batch: DataFrame) -> DataFrame:
         "is_latest",
     )
     new = joined.where(F.col("_in_target").isNull()).select(*OBSERVATION_KEY, F.col("_new_value").alias("value"))
-    return kept.unionByName(_new_observation_rows(new, target))
+    return kept.unionByName(_new_observation_rows(new, target, ids_after))
 
 
 def insert_missing_observations(target: DataFrame, batch: DataFrame) -> DataFrame:

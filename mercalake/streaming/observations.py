@@ -1,9 +1,11 @@
 """Streaming refresh of the observation fact from landed statistics.
 
-Each micro-batch reduces its configured-series rows to one value per key, merges them
-into the previous state, rewrites the latest flags and commits the new state to a
-folder named by its batch id. A replayed batch reads the same previous state and
-rewrites the same folder, so it changes nothing; old periods stay revisable.
+Each micro-batch reduces its configured-series rows to one value per key and merges
+them into the series it touches; only those series are rewritten, to a folder named by
+the batch id, and a small manifest records which folder holds each series' current
+rows. Untouched series are never copied. A replayed batch reads the same earlier
+folders and rewrites the same folder and manifest, so it changes nothing; old periods
+stay revisable because no event-time expiry is applied.
 """
 
 from __future__ import annotations
@@ -12,50 +14,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercalake.operators import latest, series
+from mercalake.operators.joins import bounded
+from mercalake.operators.merge import OBSERVATION_COLUMNS, max_id
 from mercalake.sources.tables import SCHEMAS, read_table, schema_of, table_path
 from mercalake.storage import file_glob, new_location
-from mercalake.streaming.batches import batch_path, earlier_batches, read_batches, run_available
+from mercalake.streaming.batches import batch_path, read_batches, run_available
 
+SERIES = latest.OBSERVATION_SERIES
 STATE_SCHEMA = SCHEMAS["warehouse_obs"]
+MANIFEST_SCHEMA = "indicator_id INT, vehicle_type_id INT, home BIGINT"
 
 
-def previous_state(spark: SparkSession, states: str, batch_id: int, initial: DataFrame) -> DataFrame:
-    earlier = earlier_batches(spark, states, batch_id, STATE_SCHEMA)
-    if earlier is None:
-        return initial
-    newest = earlier.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return initial
-    return spark.read.schema(schema_of("warehouse_obs")).parquet(batch_path(states, newest))
+def _manifest(spark: SparkSession, root: str, before: int | None) -> DataFrame:
+    """Series -> batch folder of its current rows, as of the last batch before ``before``."""
+    kept = read_batches(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+    if kept is None:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    if before is not None:
+        kept = kept.where(F.col("batch_id") < before)
+    last = kept.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(batch_path(f"{root}/manifest", last))
 
 
-def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, states: str, initial: DataFrame) -> None:
-    state = previous_state(spark, states, batch_id, initial)
+def current_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The observation fact as of the last batch before ``before`` (all batches if None)."""
+    initial = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/initial")
+    manifest = _manifest(spark, root, before)
+    untouched = initial.join(bounded(manifest.select(*SERIES)), SERIES, "left_anti").select(*OBSERVATION_COLUMNS)
+    states = read_batches(spark, f"{root}/states", STATE_SCHEMA)
+    if states is None:
+        return untouched
+    if before is not None:
+        states = states.where(F.col("batch_id") < before)
+    homes = bounded(manifest.withColumnRenamed("home", "batch_id"))
+    touched = states.join(homes, [*SERIES, "batch_id"], "left_semi").select(*OBSERVATION_COLUMNS)
+    return untouched.unionByName(touched)
+
+
+def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     reduced = series.statistics_batch(batch).persist()
-    nxt = latest.upsert_and_flag(state, reduced)
-    nxt.write.mode("overwrite").parquet(batch_path(states, batch_id))
+    touched = reduced.select(*SERIES).distinct()
+    state = current_state(spark, root, batch_id)
+    ids_after = max_id(state)
+    part = state.join(bounded(touched), SERIES, "left_semi")
+    nxt = latest.upsert_and_flag(part, reduced, ids_after)
+    nxt.write.mode("overwrite").parquet(batch_path(f"{root}/states", batch_id))
+    manifest = _manifest(spark, root, batch_id)
+    moved = touched.withColumn("home", F.lit(batch_id).cast("bigint"))
+    kept = manifest.join(touched, SERIES, "left_anti")
+    kept.unionByName(moved).write.mode("overwrite").parquet(batch_path(f"{root}/manifest", batch_id))
     reduced.unpersist()
 
 
+def prepare_initial(spark: SparkSession, initial: DataFrame, root: str) -> None:
+    """Write the starting fact once, with its flags recomputed, unless a restart finds it."""
+    if read_batches(spark, f"{root}/initial") is None:
+        latest.flag_latest_per_series(initial).write.mode("overwrite").parquet(f"{root}/initial")
+
+
 def start_refresh(spark: SparkSession, source: str, initial: DataFrame, root: str, max_files_per_trigger: int | None = None):
+    prepare_initial(spark, initial, root)
     reader = spark.readStream.schema(schema_of("sdmx_obs"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
         reader.parquet(source)
-        .writeStream.foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, f"{root}/states", initial))
+        .writeStream.foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, root))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def latest_state(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
-    states = read_batches(spark, f"{root}/states", STATE_SCHEMA)
-    if states is None:
-        return initial
-    newest = states.agg(F.max("batch_id")).first()[0]
-    return spark.read.schema(schema_of("warehouse_obs")).parquet(batch_path(f"{root}/states", newest))
+def latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """The current observation fact after every committed batch."""
+    return current_state(spark, root)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +98,4 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     initial = read_table(spark, data_dir, "warehouse_obs")
     root = new_location(spark, "observation_stream")
     run_available(start_refresh(spark, file_glob(table_path(data_dir, "sdmx_obs")), initial, root))
-    return latest_state(spark, root, initial)
+    return latest_state(spark, root)

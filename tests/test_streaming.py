@@ -74,7 +74,7 @@ def test_incremental_refresh_equals_batch_merge(spark, scratch):
     initial = read_table(spark, SOURCE, "warehouse_obs")
     root = f"{scratch}/state"
     run_available(observations.start_refresh(spark, f"{scratch}/landing", initial, root, 1))
-    got = observations.latest_state(spark, root, initial)
+    got = observations.latest_state(spark, root)
     batch = series.statistics_batch(read_table(spark, SOURCE, "sdmx_obs"))
     expected = latest.flag_latest_per_series(merge.upsert_observations(initial, batch))
     stored_max = initial.agg({"value_id": "max"}).first()[0]
@@ -88,3 +88,9 @@ def test_incremental_refresh_equals_batch_merge(spark, scratch):
     assert shape(got) == shape(expected)
     ids = [r.value_id for r in got.collect()]
     assert len(ids) == len(set(ids))
+    before = as_bag(got.collect())
+    run_available(observations.start_refresh(spark, f"{scratch}/landing", initial, root, 1))
+    assert as_bag(observations.latest_state(spark, root).collect()) == before
+    # Only the series a batch touches are rewritten.
+    written = spark.read.parquet(f"{root}/states").count()
+    assert written < initial.count() * len(os.listdir(f"{scratch}/landing"))
