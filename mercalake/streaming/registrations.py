@@ -21,6 +21,7 @@ from mercalake.storage import file_glob, new_location
 from mercalake.streaming.batches import batch_path, earlier_batches, read_batches, run_available
 
 COUNT_KEY = ["register", "market_name", "fuel_name", "reg_date"]
+COUNTED_SCHEMA = "register STRING, reg_id BIGINT, month STRING"
 DELTA_SCHEMA = "register STRING, market_name STRING, fuel_name STRING, reg_date DATE, n BIGINT"
 
 
@@ -32,12 +33,23 @@ def count_batch(
     window: tuple[dt.date, dt.date],
     root: str,
 ) -> None:
-    qualified = ops.qualifying(batch, statics["cancel_reports"], *window)
-    counted_before = earlier_batches(spark, f"{root}/counted", batch_id, "register STRING, reg_id BIGINT")
-    if counted_before is not None:
-        qualified = qualified.join(counted_before.select(*ops.REG_KEY), ops.REG_KEY, "left_anti")
-    qualified.select(*ops.REG_KEY).write.mode("overwrite").parquet(batch_path(f"{root}/counted", batch_id))
-    counted = spark.read.parquet(batch_path(f"{root}/counted", batch_id))
+    """Count the batch's registrations not counted by an earlier batch.
+
+    Counted ids are kept per month of their registration day; copies of a registration
+    are identical, so only the months present in this batch need to be read back.
+    """
+    qualified = ops.qualifying(batch, statics["cancel_reports"], *window).withColumn(
+        "month", F.date_format("reg_date", "yyyy-MM")
+    )
+    months = [r[0] for r in qualified.select("month").distinct().collect()]
+    counted_before = earlier_batches(spark, f"{root}/counted", batch_id, COUNTED_SCHEMA)
+    if counted_before is not None and months:
+        seen = counted_before.where(F.col("month").isin(*months) | F.col("month").isNull())
+        qualified = qualified.join(seen.select(*ops.REG_KEY), ops.REG_KEY, "left_anti")
+    qualified.select(*ops.REG_KEY, "month").write.mode("overwrite").partitionBy("month").parquet(
+        batch_path(f"{root}/counted", batch_id)
+    )
+    counted = spark.read.schema(COUNTED_SCHEMA).parquet(batch_path(f"{root}/counted", batch_id)).select(*ops.REG_KEY)
     fresh = qualified.join(counted, ops.REG_KEY, "left_semi")
     delta = ops.count_qualifying(fresh, statics["approvals"], statics["markets"], statics["fuels"])
     delta.write.mode("overwrite").parquet(batch_path(f"{root}/deltas", batch_id))
