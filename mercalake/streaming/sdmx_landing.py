@@ -11,7 +11,7 @@ from mercalake.storage import file_glob, new_location
 from mercalake.streaming.batches import batch_path, earlier_batches, read_batches, run_available
 
 RAW_COLUMNS = [f.split()[0] for f in SCHEMAS["sdmx_obs"].split(", ")]
-DIGEST_SCHEMA = "row_digest STRING, landed_day STRING"
+DIGEST_SCHEMA = "row_digest STRING, landed_year STRING"
 
 
 def row_digest() -> F.Column:
@@ -23,25 +23,25 @@ def row_digest() -> F.Column:
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
     """Type and key one micro-batch; keep rows not seen in earlier batches; quarantine bad periods.
 
-    Digests are kept per landing day; identical rows share their landing time, so only
-    the days present in this batch are read back from earlier batches.
+    Digests are kept per landing year; identical rows share their landing time, so only
+    the years present in this batch are read back from earlier batches.
     """
     rows = (
         batch.withColumn("row_digest", row_digest())
         .dropDuplicates(["row_digest"])
-        .withColumn("landed_day", F.date_format("landed_at", "yyyy-MM-dd"))
+        .withColumn("landed_year", F.date_format("landed_at", "yyyy"))
     )
-    days = [r[0] for r in rows.select("landed_day").distinct().collect()]
+    years = [r[0] for r in rows.select("landed_year").distinct().collect()]
     for folder in (table_dir, quarantine_dir):
         earlier = earlier_batches(spark, folder, batch_id, DIGEST_SCHEMA)
-        if earlier is not None and days:
-            seen = earlier.where(F.col("landed_day").isin(*days)).select("row_digest")
+        if earlier is not None and years:
+            seen = earlier.where(F.col("landed_year").isin(*years)).select("row_digest")
             rows = rows.join(seen, "row_digest", "left_anti")
-    typed = series.type_observations(rows, keep=["row_digest", "landed_day"])
-    good = typed.where(F.col("date_key").isNotNull()).select(*series.LOADED_COLUMNS, "row_digest", "landed_day")
+    typed = series.type_observations(rows, keep=["row_digest", "landed_year"])
+    good = typed.where(F.col("date_key").isNotNull()).select(*series.LOADED_COLUMNS, "row_digest", "landed_year")
     bad = typed.where(F.col("date_key").isNull()).withColumn("reason", F.lit("bad_period"))
-    good.write.mode("overwrite").partitionBy("landed_day").parquet(batch_path(table_dir, batch_id))
-    bad.write.mode("overwrite").partitionBy("landed_day").parquet(batch_path(quarantine_dir, batch_id))
+    good.write.mode("overwrite").partitionBy("landed_year").parquet(batch_path(table_dir, batch_id))
+    bad.write.mode("overwrite").partitionBy("landed_year").parquet(batch_path(quarantine_dir, batch_id))
 
 
 def start_landing_stream(
@@ -66,7 +66,7 @@ def start_landing_stream(
 
 
 def observation_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = read_batches(spark, table_dir, f"{series.LOADED_SCHEMA}, row_digest STRING, landed_day STRING")
+    df = read_batches(spark, table_dir, f"{series.LOADED_SCHEMA}, row_digest STRING, landed_year STRING")
     if df is None:
         return spark.createDataFrame([], series.LOADED_SCHEMA)
     return df.select(*series.LOADED_COLUMNS)
