@@ -10,14 +10,15 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hinted ``df`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``df`` as a broadcast table if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    Counting stops at ``max_rows + 1``, so the check costs at most that many rows.
-    Beyond the bound the join falls back to a shuffle join, where adaptive execution
-    still splits skewed partitions.
+    The small side is computed once (at most ``max_rows + 1`` rows are fetched) and
+    joined as a literal table, so it is neither recomputed nor re-read. Beyond the bound
+    the join falls back to a shuffle join, where adaptive execution still splits skewed
+    partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = materialize_small(df, max_rows)
+    return small if small is not None else df
 
 
 def materialize_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
