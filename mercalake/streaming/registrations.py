@@ -21,7 +21,7 @@ from mercalake.storage import file_glob, new_location
 from mercalake.streaming.batches import batch_path, earlier_batches, read_batches, run_available
 
 COUNT_KEY = ["register", "market_name", "fuel_name", "reg_date"]
-COUNTED_SCHEMA = "register STRING, reg_id BIGINT, month STRING"
+COUNTED_SCHEMA = "register STRING, reg_id BIGINT, year STRING"
 DELTA_SCHEMA = "register STRING, market_name STRING, fuel_name STRING, reg_date DATE, n BIGINT"
 
 
@@ -35,24 +35,25 @@ def count_batch(
 ) -> None:
     """Count the batch's registrations not counted by an earlier batch.
 
-    Counted ids are kept per month of their registration day; copies of a registration
-    are identical, so only the months present in this batch need to be read back.
+    Counted ids are kept per year of their registration day; copies of a registration
+    are identical, so only the years present in this batch need to be read back.
     """
     qualified = ops.qualifying(batch, statics["cancel_reports"], *window).withColumn(
-        "month", F.date_format("reg_date", "yyyy-MM")
+        "year", F.date_format("reg_date", "yyyy")
     )
-    months = [r[0] for r in qualified.select("month").distinct().collect()]
+    years = [r[0] for r in qualified.select("year").distinct().collect()]
     counted_before = earlier_batches(spark, f"{root}/counted", batch_id, COUNTED_SCHEMA)
-    if counted_before is not None and months:
-        seen = counted_before.where(F.col("month").isin(*months) | F.col("month").isNull())
+    if counted_before is not None and years:
+        seen = counted_before.where(F.col("year").isin(*years) | F.col("year").isNull())
         qualified = qualified.join(seen.select(*ops.REG_KEY), ops.REG_KEY, "left_anti")
-    qualified.select(*ops.REG_KEY, "month").write.mode("overwrite").partitionBy("month").parquet(
+    qualified = qualified.persist()
+    qualified.select(*ops.REG_KEY, "year").write.mode("overwrite").partitionBy("year").parquet(
         batch_path(f"{root}/counted", batch_id)
     )
-    counted = spark.read.schema(COUNTED_SCHEMA).parquet(batch_path(f"{root}/counted", batch_id)).select(*ops.REG_KEY)
-    fresh = qualified.join(counted, ops.REG_KEY, "left_semi")
+    fresh = qualified.drop("year")
     delta = ops.count_qualifying(fresh, statics["approvals"], statics["markets"], statics["fuels"])
     delta.write.mode("overwrite").parquet(batch_path(f"{root}/deltas", batch_id))
+    qualified.unpersist()
 
 
 def start_counting(
