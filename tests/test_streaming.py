@@ -1,6 +1,7 @@
 """Streams fed in several batches end with the rows of the batch jobs; restarts change nothing."""
 
 import os
+import shutil
 import time
 
 import pyarrow.parquet as pq
@@ -41,9 +42,21 @@ def land_in_parts(name: str, order_by: str, folder: str, parts: int, repeat_firs
         os.utime(path, (stamp + parts, stamp + parts))
 
 
+def deliver(staging: str, landing: str, first: int | None = None) -> None:
+    """Copy landed files (oldest first) from ``staging`` into ``landing``, keeping their times."""
+    os.makedirs(landing, exist_ok=True)
+    names = sorted(os.listdir(staging))
+    for name in names[:first] if first is not None else names:
+        if not os.path.exists(f"{landing}/{name}"):
+            shutil.copy2(f"{staging}/{name}", f"{landing}/{name}")
+
+
 def test_landing_stream_equals_batch_load(spark, scratch):
-    land_in_parts("sdmx_obs", "landed_at", f"{scratch}/landing", 4, repeat_first=True)
+    land_in_parts("sdmx_obs", "landed_at", f"{scratch}/staging", 4, repeat_first=True)
     table, quarantine, ckpt = f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/ckpt"
+    deliver(f"{scratch}/staging", f"{scratch}/landing", first=2)
+    run_available(sdmx_landing.start_landing_stream(spark, f"{scratch}/landing", table, quarantine, ckpt, 1))
+    deliver(f"{scratch}/staging", f"{scratch}/landing")
     run_available(sdmx_landing.start_landing_stream(spark, f"{scratch}/landing", table, quarantine, ckpt, 1))
     got = sdmx_landing.observation_table(spark, table)
     expected, _ = series.split_keyed(series.type_observations(read_table(spark, SOURCE, "sdmx_obs").distinct()))
@@ -53,10 +66,15 @@ def test_landing_stream_equals_batch_load(spark, scratch):
 
 
 def test_registration_stream_counts_late_rows_once(spark, scratch):
-    land_in_parts("light_regs", "extracted_at", f"{scratch}/light", 3, repeat_first=True)
-    land_in_parts("heavy_regs", "extracted_at", f"{scratch}/heavy", 2, repeat_first=True)
+    land_in_parts("light_regs", "extracted_at", f"{scratch}/light_staging", 3, repeat_first=True)
+    land_in_parts("heavy_regs", "extracted_at", f"{scratch}/heavy_staging", 2, repeat_first=True)
     statics = {n: read_table(spark, SOURCE, n) for n in ("approvals", "markets", "fuels", "cancel_reports")}
     root = f"{scratch}/counts"
+    deliver(f"{scratch}/light_staging", f"{scratch}/light", first=2)
+    deliver(f"{scratch}/heavy_staging", f"{scratch}/heavy", first=1)
+    run_available(registrations.start_counting(spark, f"{scratch}/light", f"{scratch}/heavy", statics, root, REPORT_AS_OF, 1))
+    deliver(f"{scratch}/light_staging", f"{scratch}/light")
+    deliver(f"{scratch}/heavy_staging", f"{scratch}/heavy")
     run_available(registrations.start_counting(spark, f"{scratch}/light", f"{scratch}/heavy", statics, root, REPORT_AS_OF, 1))
     got = registrations.current_counts(spark, root)
     start, end = reporting_window(REPORT_AS_OF)
@@ -70,9 +88,12 @@ def test_registration_stream_counts_late_rows_once(spark, scratch):
 
 
 def test_incremental_refresh_equals_batch_merge(spark, scratch):
-    land_in_parts("sdmx_obs", "landed_at", f"{scratch}/landing", 3)
+    land_in_parts("sdmx_obs", "landed_at", f"{scratch}/staging", 3)
     initial = read_table(spark, SOURCE, "warehouse_obs")
     root = f"{scratch}/state"
+    deliver(f"{scratch}/staging", f"{scratch}/landing", first=1)
+    run_available(observations.start_refresh(spark, f"{scratch}/landing", initial, root, 1))
+    deliver(f"{scratch}/staging", f"{scratch}/landing")
     run_available(observations.start_refresh(spark, f"{scratch}/landing", initial, root, 1))
     got = observations.latest_state(spark, root)
     batch = series.statistics_batch(read_table(spark, SOURCE, "sdmx_obs"))
