@@ -131,3 +131,21 @@ def year_over_year(monthly: DataFrame, keys: list[str], value: str = "total") ->
     joined = monthly.select(*keys, "year_month", value).join(prior, [*keys, "year_month"], "left")
     change = F.when(F.col("prior_year_total") != 0, F.col(value) / F.col("prior_year_total") - 1)
     return joined.select(*keys, "year_month", value, "prior_year_total", change.cast("double").alias("yoy_change"))
+
+
+def latest_values(fact: DataFrame) -> DataFrame:
+    """The newest value of each (indicator, vehicle type) series, with its date.
+
+    On a repeated key at the newest date the greatest value_id wins. A partial
+    aggregate per series: no window, so a large series is not gathered in one task.
+    """
+    best = fact.groupBy("indicator_id", "vehicle_type_id").agg(
+        F.max(F.struct("date_key", "value_id", "value")).alias("_newest")
+    )
+    return best.select(
+        "indicator_id",
+        "vehicle_type_id",
+        F.col("_newest.date_key").alias("date_key"),
+        F.col("_newest.value_id").alias("value_id"),
+        F.col("_newest.value").alias("value"),
+    )

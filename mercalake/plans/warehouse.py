@@ -202,3 +202,8 @@ def assign_value_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_yoy_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly registrations per market against the same month of the year before."""
     return analytics.year_over_year(analytics.monthly_market_totals(_regs(spark, data_dir)), ["market_id"])
+
+
+def latest_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored value of every indicator series, for the dashboard's headline tiles."""
+    return analytics.latest_values(_obs(spark, data_dir))
