@@ -46,15 +46,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return back.select(*df.columns)
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path``, replacing what an earlier attempt of the same step left there.
-
-    Used only for folders owned by one step (a streaming batch id, for instance), so a
-    replay rewrites its own output and nothing else.
-    """
-    df.write.mode("overwrite").parquet(path)
-
-
 def file_glob(path: str) -> str:
     """Turn a path into a glob that matches it, so a single landed file can feed a stream."""
     path = path.rstrip("/")

@@ -1,33 +1,44 @@
-"""Folders of per-batch outputs written by the streaming jobs."""
+"""Folders of per-batch outputs written by the streaming jobs.
+
+Every attempt at a micro-batch writes a fresh ``batch_id=<b>/attempt=<a>`` folder and
+nothing is ever deleted. Readers keep, per batch, only the latest attempt that holds
+data: a replayed batch is deterministic, so its attempts hold the same rows, and an
+attempt that died before committing left no data files behind.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercalake.operators.joins import bounded
+
 
 def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
+    """A new attempt folder for ``batch_id`` (attempt names sort by creation time)."""
+    attempt = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/batch_id={batch_id:012d}/attempt={attempt}"
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """All committed batch folders under ``root`` (with a ``batch_id`` column), or None."""
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    """All committed batches under ``root`` with a ``batch_id`` column, or None if none yet."""
     try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, batch_id BIGINT")
-        df = reader.parquet(root)
+        df = spark.read.schema(f"{schema}, batch_id BIGINT, attempt STRING").parquet(root)
         df.schema
-        return df
     except AnalysisException as err:
         text = str(err)
         if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
+    latest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(bounded(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
+def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
     df = read_batches(spark, root, schema)
     return None if df is None else df.where(F.col("batch_id") < batch_id)
 

@@ -4,8 +4,8 @@ Each micro-batch reduces its configured-series rows to one value per key and mer
 them into the series it touches; only those series are rewritten, to a folder named by
 the batch id, and a small manifest records which folder holds each series' current
 rows. Untouched series are never copied. A replayed batch reads the same earlier
-folders and rewrites the same folder and manifest, so it changes nothing; old periods
-stay revisable because no event-time expiry is applied.
+batches and writes the same rows again as a new attempt, so it changes nothing; old
+periods stay revisable because no event-time expiry is applied.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def _manifest(spark: SparkSession, root: str, before: int | None) -> DataFrame:
     last = kept.agg(F.max("batch_id")).first()[0]
     if last is None:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(batch_path(f"{root}/manifest", last))
+    return kept.where(F.col("batch_id") == last).select("indicator_id", "vehicle_type_id", "home")
 
 
 def current_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
@@ -60,18 +60,29 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     ids_after = max_id(state)
     part = state.join(bounded(touched), SERIES, "left_semi")
     nxt = latest.upsert_and_flag(part, reduced, ids_after)
-    nxt.write.mode("overwrite").parquet(batch_path(f"{root}/states", batch_id))
+    nxt.write.mode("errorifexists").parquet(batch_path(f"{root}/states", batch_id))
     manifest = _manifest(spark, root, batch_id)
     moved = touched.withColumn("home", F.lit(batch_id).cast("bigint"))
     kept = manifest.join(touched, SERIES, "left_anti")
-    kept.unionByName(moved).write.mode("overwrite").parquet(batch_path(f"{root}/manifest", batch_id))
+    kept.unionByName(moved).write.mode("errorifexists").parquet(batch_path(f"{root}/manifest", batch_id))
     reduced.unpersist()
 
 
+def read_optional_folder(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.schema(STATE_SCHEMA).parquet(path)
+        df.schema
+        return df
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 def prepare_initial(spark: SparkSession, initial: DataFrame, root: str) -> None:
     """Write the starting fact once, with its flags recomputed, unless a restart finds it."""
-    if read_batches(spark, f"{root}/initial") is None:
-        latest.flag_latest_per_series(initial).write.mode("overwrite").parquet(f"{root}/initial")
+    if read_optional_folder(spark, f"{root}/initial") is None:
+        latest.flag_latest_per_series(initial).write.mode("errorifexists").parquet(f"{root}/initial")
 
 
 def start_refresh(spark: SparkSession, source: str, initial: DataFrame, root: str, max_files_per_trigger: int | None = None):

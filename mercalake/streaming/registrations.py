@@ -47,12 +47,12 @@ def count_batch(
         seen = counted_before.where(F.col("year").isin(*years) | F.col("year").isNull())
         qualified = qualified.join(seen.select(*ops.REG_KEY), ops.REG_KEY, "left_anti")
     qualified = qualified.persist()
-    qualified.select(*ops.REG_KEY, "year").write.mode("overwrite").partitionBy("year").parquet(
+    qualified.select(*ops.REG_KEY, "year").write.mode("errorifexists").partitionBy("year").parquet(
         batch_path(f"{root}/counted", batch_id)
     )
     fresh = qualified.drop("year")
     delta = ops.count_qualifying(fresh, statics["approvals"], statics["markets"], statics["fuels"])
-    delta.write.mode("overwrite").parquet(batch_path(f"{root}/deltas", batch_id))
+    delta.write.mode("errorifexists").parquet(batch_path(f"{root}/deltas", batch_id))
     qualified.unpersist()
 
 

@@ -40,8 +40,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir
     typed = series.type_observations(rows, keep=["row_digest", "landed_year"])
     good = typed.where(F.col("date_key").isNotNull()).select(*series.LOADED_COLUMNS, "row_digest", "landed_year")
     bad = typed.where(F.col("date_key").isNull()).withColumn("reason", F.lit("bad_period"))
-    good.write.mode("overwrite").partitionBy("landed_year").parquet(batch_path(table_dir, batch_id))
-    bad.write.mode("overwrite").partitionBy("landed_year").parquet(batch_path(quarantine_dir, batch_id))
+    good.write.mode("errorifexists").partitionBy("landed_year").parquet(batch_path(table_dir, batch_id))
+    bad.write.mode("errorifexists").partitionBy("landed_year").parquet(batch_path(quarantine_dir, batch_id))
 
 
 def start_landing_stream(

@@ -115,3 +115,31 @@ def test_incremental_refresh_equals_batch_merge(spark, scratch):
     # Only the series a batch touches are rewritten.
     written = spark.read.parquet(f"{root}/states").count()
     assert written < initial.count() * len(os.listdir(f"{scratch}/landing"))
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    regs = read_registers(spark, SOURCE)
+    statics = {n: read_table(spark, SOURCE, n) for n in ("approvals", "markets", "fuels", "cancel_reports")}
+    window = reporting_window(REPORT_AS_OF)
+    root = f"{scratch}/counts"
+    registrations.count_batch(spark, regs, 0, statics, window, root)
+    once = as_bag(registrations.current_counts(spark, root).collect())
+    registrations.count_batch(spark, regs, 0, statics, window, root)
+    assert as_bag(registrations.current_counts(spark, root).collect()) == once
+    registrations.count_batch(spark, regs, 1, statics, window, root)  # a later batch repeating every row
+    assert as_bag(registrations.current_counts(spark, root).collect()) == once
+
+    obs = read_table(spark, SOURCE, "sdmx_obs")
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    sdmx_landing.ingest_batch(spark, obs, 0, table, quarantine)
+    first = as_bag(sdmx_landing.observation_table(spark, table).collect())
+    sdmx_landing.ingest_batch(spark, obs, 0, table, quarantine)
+    sdmx_landing.ingest_batch(spark, obs, 1, table, quarantine)
+    assert as_bag(sdmx_landing.observation_table(spark, table).collect()) == first
+
+    state_root = f"{scratch}/state"
+    observations.prepare_initial(spark, read_table(spark, SOURCE, "warehouse_obs"), state_root)
+    observations.refresh_batch(spark, obs, 0, state_root)
+    after = as_bag(observations.latest_state(spark, state_root).collect())
+    observations.refresh_batch(spark, obs, 0, state_root)
+    assert as_bag(observations.latest_state(spark, state_root).collect()) == after
