@@ -38,30 +38,32 @@ def _manifest(spark: SparkSession, root: str, before: int | None) -> DataFrame:
     return kept.where(F.col("batch_id") == last).select("indicator_id", "vehicle_type_id", "home")
 
 
-def current_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+def current_state(
+    spark: SparkSession, root: str, before: int | None = None, manifest: DataFrame | None = None
+) -> DataFrame:
     """The observation fact as of the last batch before ``before`` (all batches if None)."""
     initial = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/initial")
-    manifest = _manifest(spark, root, before)
-    untouched = initial.join(bounded(manifest.select(*SERIES)), SERIES, "left_anti").select(*OBSERVATION_COLUMNS)
+    manifest = bounded(manifest if manifest is not None else _manifest(spark, root, before))
+    untouched = initial.join(manifest.select(*SERIES), SERIES, "left_anti").select(*OBSERVATION_COLUMNS)
     states = read_batches(spark, f"{root}/states", STATE_SCHEMA)
     if states is None:
         return untouched
     if before is not None:
         states = states.where(F.col("batch_id") < before)
-    homes = bounded(manifest.withColumnRenamed("home", "batch_id"))
+    homes = manifest.withColumnRenamed("home", "batch_id")
     touched = states.join(homes, [*SERIES, "batch_id"], "left_semi").select(*OBSERVATION_COLUMNS)
     return untouched.unionByName(touched)
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     reduced = series.statistics_batch(batch).persist()
-    touched = reduced.select(*SERIES).distinct()
-    state = current_state(spark, root, batch_id)
+    touched = bounded(reduced.select(*SERIES).distinct())
+    manifest = bounded(_manifest(spark, root, batch_id))
+    state = current_state(spark, root, batch_id, manifest)
     ids_after = max_id(state)
-    part = state.join(bounded(touched), SERIES, "left_semi")
+    part = state.join(touched, SERIES, "left_semi")
     nxt = latest.upsert_and_flag(part, reduced, ids_after)
     nxt.write.mode("errorifexists").parquet(batch_path(f"{root}/states", batch_id))
-    manifest = _manifest(spark, root, batch_id)
     moved = touched.withColumn("home", F.lit(batch_id).cast("bigint"))
     kept = manifest.join(touched, SERIES, "left_anti")
     kept.unionByName(moved).write.mode("errorifexists").parquet(batch_path(f"{root}/manifest", batch_id))
