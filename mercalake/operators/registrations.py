@@ -149,9 +149,19 @@ def reject_reasons(
     regs: DataFrame, approvals: DataFrame, cancel_reports: DataFrame, start: dt.date, end: dt.date
 ) -> DataFrame:
     """Each windowed registration the counts leave out, with the first rule it fails."""
+    return _rejects(regs, approvals, cancel_reports, start, end).select(*REG_KEY, "reason")
+
+
+def _rejects(
+    regs: DataFrame, approvals: DataFrame, cancel_reports: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Left-out registrations with their reason and the month of their window date."""
     windowed = (
         regs.where(in_window(start, end))
-        .select(*REG_KEY, "plate", "approval_code", "market_code", "is_new", "is_cancelled")
+        .select(
+            *REG_KEY, "plate", "approval_code", "market_code", "is_new", "is_cancelled",
+            F.date_format(window_date(), "yyyy-MM").alias("year_month"),
+        )
         .transform(collapse_copies)
         .join(listed_cancellations(cancel_reports), REG_KEY, "left")
     )
@@ -175,7 +185,7 @@ def reject_reasons(
         .when(~F.coalesce(not_cancelled(), F.lit(False)), "cancelled")
         .when(~F.coalesce(market_allowed(), F.lit(False)), "market_excluded")
     )
-    return checked.select(*REG_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return checked.select(*REG_KEY, "year_month", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def code_gaps(regs: DataFrame, approvals: DataFrame, markets: DataFrame, fuels: DataFrame) -> DataFrame:
@@ -267,14 +277,8 @@ def reject_summary(
     regs: DataFrame, approvals: DataFrame, cancel_reports: DataFrame, start: dt.date, end: dt.date
 ) -> DataFrame:
     """Left-out registrations per register, reason and month of their window date."""
-    reasons = reject_reasons(regs, approvals, cancel_reports, start, end)
-    months = (
-        regs.where(in_window(start, end))
-        .select(*REG_KEY, F.date_format(window_date(), "yyyy-MM").alias("year_month"))
-        .transform(collapse_copies)
-    )
     return (
-        reasons.join(months, REG_KEY)
+        _rejects(regs, approvals, cancel_reports, start, end)
         .groupBy("register", "reason", "year_month")
         .agg(F.count(F.lit(1)).alias("n"))
     )
