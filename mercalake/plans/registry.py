@@ -42,9 +42,24 @@ def daily_counts(
     return regs_ops.count_registrations(regs, approvals, markets, fuels, cancels, start, end, light_fuel_column)
 
 
+def with_window_note(counts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Record the reporting window in the metadata of ``reg_date`` (kept in the Parquet schema)."""
+    start, end = regs_ops.reporting_window(as_of)
+    note = {
+        "window_start": start.isoformat(),
+        "window_end_exclusive": end.isoformat(),
+        "windowed_on": "logbook_date for heavy, reg_date for light",
+    }
+    return counts.withMetadata("reg_date", note)
+
+
 def registration_counts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
-    """Daily counts of new, valid registrations by market and fuel name, heavy and light apart."""
-    return publish(daily_counts(spark, data_dir, as_of), "registration_counts")
+    """Daily counts of new, valid registrations by market and fuel name, heavy and light apart.
+
+    Written as a typed table; the window used is logged and kept in the metadata of
+    the ``reg_date`` column.
+    """
+    return publish(with_window_note(daily_counts(spark, data_dir, as_of), as_of), "registration_counts")
 
 
 def registration_counts_legacy(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
@@ -89,7 +104,7 @@ def load_registry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = regs.count()
     kept = table.count()
     log.info("registry extract: %d rows delivered, %d copies collapsed", delivered, delivered - kept)
-    return table
+    return table.withMetadata("reg_id", {"rows_delivered": delivered, "copies_collapsed": delivered - kept})
 
 
 def registration_reject_summary(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:

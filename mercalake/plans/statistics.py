@@ -71,6 +71,6 @@ def load_sdmx_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = series.type_observations(_obs(spark, data_dir).distinct())
     good, bad = series.split_keyed(typed)
     table = publish(good, "sdmx_observations")
-    quarantined = publish(bad, "sdmx_quarantine")
-    log.info("quarantined %d observations with an unkeyable period", quarantined.count())
-    return table
+    quarantined = publish(bad, "sdmx_quarantine").count()
+    log.info("quarantined %d observations with an unkeyable period", quarantined)
+    return table.withMetadata("date_key", {"quarantined_bad_period": quarantined})

@@ -83,3 +83,15 @@ def test_rejects_give_first_failed_rule(spark):
         ("heavy", 5, "market_excluded"), ("light", 1, "not_new"), ("light", 2, "no_plate"),
         ("light", 3, "no_approval"), ("light", 4, "cancelled"),
     ]
+
+
+def test_jobs_report_window_and_collapsed_copies(spark):
+    from mercalake.plans import registry
+    from tests.conftest import data_dir
+
+    counts = registry.registration_counts(spark, data_dir("sf0.001"))
+    note = counts.schema["reg_date"].metadata
+    assert note["window_start"] == "2023-01-01" and note["window_end_exclusive"] == "2026-10-01"
+    table = registry.load_registry_extract(spark, data_dir("sf0.001"))
+    meta = table.schema["reg_id"].metadata
+    assert meta["rows_delivered"] - meta["copies_collapsed"] == table.count()
