@@ -49,3 +49,24 @@ def test_period_and_day_keys(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t STRING")
     got = [(r[0], r[1]) for r in df.select(periods.period_key("t"), periods.day_key("t")).collect()]
     assert got == [(expected(v), expected_day(v)) for v in values]
+
+
+numbers = st.one_of(
+    st.floats(allow_nan=False, allow_infinity=False, width=32).map(lambda x: f"{x:.4f}"),
+    st.integers(-10**6, 10**6).map(str),
+    st.text(alphabet="0123456789.,-+ eNa", max_size=8),
+)
+
+
+def expected_number(text: str):
+    t = text.strip()
+    return float(t) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", t) else None
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(numbers, min_size=1, max_size=40))
+def test_dot_decimal_reading(spark, values):
+    from mercalake.functions.text import to_number
+
+    df = spark.createDataFrame([(v,) for v in values], "t STRING")
+    assert [r[0] for r in df.select(to_number("t")).collect()] == [expected_number(v) for v in values]
