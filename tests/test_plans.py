@@ -32,3 +32,13 @@ def test_latest_flags_use_no_window_over_the_fact(spark):
         text = plan_text(df)
         assert "Window" not in text
         assert "SortMergeJoin" not in text
+
+
+def test_registry_is_shuffled_once_by_registration_key(spark):
+    text = plan_text(registry.daily_counts(spark, FOLDER))
+    shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    by_key = [line for line in shuffles if "REPARTITION_BY_COL" in line]
+    assert len(by_key) == 1 and "register" in by_key[0] and "reg_id" in by_key[0]
+    # Registrations meet the approvals only after the partial count per approval, market and day.
+    on_approval = [line for line in shuffles if "approval_code" in line]
+    assert all("market_code" in line and "reg_date" in line for line in on_approval)
