@@ -89,16 +89,15 @@ def address_texts(versions: DataFrame) -> DataFrame:
 
 def scan_unseen(addressed: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """New ledger entries: every blob with rules the ledger has not applied to it yet, and their findings."""
-    spark = addressed.sparkSession
-    ledger = spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger
     wanted = F.array(*[F.lit(r.address) for r in rules])
-    applied = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
     none = F.array().cast("array<string>")
-    distinct = addressed.select("blob", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["blob"])
-    due = (
-        distinct.join(applied, "blob", "left").withColumn("seen", F.coalesce("seen", none))
-        .where(F.size(F.array_except(wanted, F.col("seen"))) > 0)
-    )
+    due = addressed.select("blob", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["blob"])
+    if ledger is None:
+        due = due.withColumn("seen", none)
+    else:
+        applied = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
+        due = due.join(applied, "blob", "left").withColumn("seen", F.coalesce("seen", none))
+    due = due.where(F.size(F.array_except(wanted, F.col("seen"))) > 0)
     findings = scan_blobs(due, rules)
     return due.select("blob", F.array_except(wanted, F.col("seen")).alias("rules")).join(findings, "blob", "left").select(
         "blob", "rules", F.coalesce("spans", F.array().cast(SPAN)).alias("spans")
@@ -141,15 +140,16 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     return clean.drop("blob", "spans").withColumnsRenamed({"_blob": "blob", "_spans": "spans"}).select(*docs.columns)
 
 
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in every document."""
     addressed = address_texts(read_documents(spark, data_dir).select("doc_id", "text"))
     ledger = write_once(scan_unseen(addressed), "secret-ledger")
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=rule.kind: s["kind"] == kind)).cast("long").alias(f"n_{rule.kind}")
-        for rule in RULES
-    ]
+    counts = [_count_of(rule.kind).alias(f"n_{rule.kind}") for rule in RULES]
     return join_findings(addressed.select("doc_id", "blob"), ledger).select(
         "doc_id", *counts, F.sha2(listed.cast("binary"), 256).alias("base_sha256"), listed.alias("spans")
     )
