@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercalake.llm.documents import read_documents
+from mercalake.llm.documents import read_documents, write_once
 
 WINDOW = 13
 #: A text counts as contaminated when a word in this many, or more, lies in a benchmark window.
@@ -31,15 +31,16 @@ def _probes(words: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """The rarest word of every item window and where it stands in the item."""
     listed = items.select(F.explode("item_words").alias("word")).distinct()
     counts = words.join(listed, "word").groupBy("word").agg(F.count("*").alias("n"))
-    starts = F.sequence(F.lit(0), F.size("item_words") - F.least(F.lit(window), F.size("item_words")))
-    each = items.select("item_id", "item_words", F.explode(starts).alias("start")).select(
-        "item_id", "item_words", "start",
-        F.posexplode(F.slice("item_words", F.col("start") + 1, window)).alias("offset", "word"),
+    length = F.size("item_words").alias("length")
+    each = items.select(
+        "item", length, "width", "item_words", F.explode(F.sequence(F.lit(0), length - F.col("width"))).alias("start")
+    ).select(
+        "item", "length", "width", "start",
+        F.posexplode(F.slice("item_words", F.col("start") + 1, F.col("width"))).alias("offset", "word"),
     )
     order = F.struct(F.coalesce("n", F.lit(0)), "word", F.col("start") + F.col("offset"))
-    rarest = each.join(counts, "word", "left").groupBy("item_id", "item_words", "start").agg(F.min(order).alias("rarest"))
-    width = F.least(F.lit(window), F.size("item_words")).alias("width")
-    return rarest.select("item_id", "item_words", width, "rarest.word", F.col("rarest.col3").alias("place")).distinct()
+    rarest = each.join(counts, "word", "left").groupBy("item", "length", "width", "start").agg(F.min(order).alias("rarest"))
+    return rarest.select("item", "length", "width", "rarest.word", F.col("rarest.col3").alias("place")).distinct()
 
 
 def _window_starts(words: Column, item: Column, shift: Column, width: Column) -> Column:
@@ -59,15 +60,23 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     length; an item or text without words matches nothing. Ids may be null or repeat: each
     row is judged by its own text. An empty benchmark hits nothing.
     """
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
+    item_words = words_of(F.col("text"))
+    items = benchmark.select("item_id", item_words.alias("item_words")).where(F.size("item_words") > 0).distinct().select(
+        "*", F.xxhash64("item_id", "item_words").alias("item"),
+        F.least(F.lit(window), F.size("item_words")).alias("width"),
+    )
     rows = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    probes = _probes(rows.select(F.explode("words").alias("word")), items, window)
+    # Written, so that Spark knows the size of the probes when it plans the join with all words.
+    probes = write_once(_probes(rows.select(F.explode("words").alias("word")), items, window), "benchmark-probes")
     placed = rows.select("doc_id", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
     shift = F.col("at") - F.col("place")
-    room = F.least(F.size("item_words"), F.col("n") - shift) - F.greatest(F.lit(0), -shift)
-    lined_up = placed.join(probes, "word").where(room >= F.col("width")).groupBy("doc_id").agg(
-        F.collect_set(F.struct("item_id", "item_words", "width", shift.alias("shift"))).alias("candidates")
-    ).withColumnRenamed("doc_id", "candidate_id")
+    room = F.least(F.col("length"), F.col("n") - shift) - F.greatest(F.lit(0), -shift)
+    lined_up = (
+        placed.join(probes, "word").where(room >= F.col("width")).select("doc_id", "item", shift.alias("shift")).distinct()
+        .join(items, "item").groupBy("doc_id")
+        .agg(F.collect_list(F.struct("item_id", "item_words", "width", "shift")).alias("candidates"))
+        .withColumnRenamed("doc_id", "candidate_id")
+    )
 
     whole = docs.select(F.struct("*").alias("doc"))
     joined = whole.join(lined_up, F.col("doc.doc_id").eqNullSafe(F.col("candidate_id")), "left").select(
