@@ -74,6 +74,9 @@ UNKNOWN_MARKET_NAME = "SCONOSCIUTO"
 # Heavy registrations are reported only for these market codes (buses, lorries, heavy trailers).
 HEAVY_MARKET_CODES: list[str] = ["01", "02", "04"]
 
+# National-accounts dataflows whose series keys end in the edition that published them.
+EDITION_FLOWS = ("163_156_DF_DCCN_SQCQ_3", "163_156_DF_DCCN_SQCQ_2")
+
 # National statistics series: (indicator_id, dataflow, series key; an empty slot matches anything).
 MACRO_SERIES: list[tuple[int, str, str]] = [
     (1, "163_156_DF_DCCN_SQCQ_3", "Q.IT..L_2020.N."),

@@ -92,10 +92,13 @@ def registrations_vs_macro(regs_fact: DataFrame, obs_fact: DataFrame, indicators
 
 
 def reconcile_counts(fresh_facts: DataFrame, stored: DataFrame, first_month: str, last_month: str) -> DataFrame:
-    """Per (yyyy-MM, fuel, market): stored and fresh sums where they differ or one is absent."""
+    """Per (yyyy-MM, fuel, market): stored and fresh sums where they differ or one is absent.
+
+    Missing values don't count: a group that holds nothing else is absent.
+    """
     def monthly(df: DataFrame, name: str) -> DataFrame:
         return (
-            with_real_day(df)
+            with_real_day(df.where(F.col("value").isNotNull()))
             .withColumn("year_month", year_month("_day"))
             .where(F.col("year_month").between(first_month, last_month))
             .groupBy("year_month", "fuel_id", "market_id")

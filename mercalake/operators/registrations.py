@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercalake.codes import HEAVY_MARKET_CODES, UNKNOWN_FUEL_CODE
@@ -59,9 +59,13 @@ def not_cancelled() -> Column:
     return (flag == 0) | ((flag == 1) & F.coalesce(F.col("listed"), F.lit(False)))
 
 
-def qualifying(regs: DataFrame, cancel_reports: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def qualifying(
+    regs: DataFrame, cancel_reports: DataFrame, start: dt.date, end: dt.date, also: tuple[str, ...] = ()
+) -> DataFrame:
     """Distinct registrations passing every rule except the approval match.
 
+    ``also`` names further registry columns to keep.
+
     Filters that do not need the other tables run first so they reach the scan; the
     copies are then collapsed on a (register, reg_id) partitioning, which the
     cancellation join on the same key reuses.
@@ -70,7 +74,7 @@ def qualifying(regs: DataFrame, cancel_reports: DataFrame, start: dt.date, end:
         regs.where(in_window(start, end))
         .where((F.col("is_new") == 1) & F.col("plate").isNotNull() & F.col("is_cancelled").isNotNull())
         .where(market_allowed() & F.col("approval_code").isNotNull())
-        .select(*REG_KEY, "approval_code", "market_code", "reg_date", "is_cancelled")
+        .select(*REG_KEY, "approval_code", "market_code", "reg_date", "is_cancelled", *also)
     )
     return collapse_copies(slim).join(listed_cancellations(cancel_reports), REG_KEY, "left").where(not_cancelled())
 
@@ -188,6 +192,54 @@ def _rejects(
     return checked.select(*REG_KEY, "year_month", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def completeness(qualified: DataFrame, approvals: DataFrame, time_zone: str) -> DataFrame:
+    """Registrations per register, month and months until extraction, with their running share.
+
+    ``qualified`` needs ``extracted_at``; its month is taken in UTC.
+    """
+    extracted = F.to_utc_timestamp("extracted_at", time_zone)
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    per_code = (
+        qualified.where(F.col("reg_date").isNotNull())
+        .groupBy(
+            "register", "approval_code", F.date_format("reg_date", "yyyy-MM").alias("year_month"),
+            (months(extracted) - months(F.col("reg_date"))).alias("delay_months"),
+        ).agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_delay = (
+        per_code.join(approvals.select("approval_code"), "approval_code", "left_semi")
+        .groupBy("register", "year_month", "delay_months").agg(F.sum("n").alias("n"))
+    )
+    month = Window.partitionBy("register", "year_month")
+    return per_delay.withColumn("n_so_far", F.sum("n").over(month.orderBy("delay_months"))).withColumn(
+        "share_so_far", F.col("n_so_far") / F.sum("n").over(month)
+    )
+
+
+def maker_shares(qualified: DataFrame, approvals: DataFrame, markets: DataFrame) -> DataFrame:
+    """Registrations per month, market and maker, with the maker's share and rank in that market."""
+    per_code = (
+        qualified.where(F.col("reg_date").isNotNull())
+        .groupBy("approval_code", "market_code", F.date_format("reg_date", "yyyy-MM").alias("year_month"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_maker = (
+        per_code.join(approvals.select("approval_code", "maker"), "approval_code")
+        .join(markets.select("market_code", "market_name"), "market_code", "left")
+        .groupBy("year_month", "market_name", "maker").agg(F.sum("n").alias("n"))
+    )
+    market = Window.partitionBy("year_month", "market_name")
+    return per_maker.withColumn("share", F.col("n") / F.sum("n").over(market)).withColumn(
+        "rank", F.rank().over(market.orderBy(F.desc("n")))
+    )
+
+
+def month_totals(counts: DataFrame, market_name: str, year: int) -> DataFrame:
+    """Daily counts of one market and year summed per month."""
+    kept = counts.where((F.col("market_name") == market_name) & (F.year("reg_date") == year))
+    return kept.groupBy(F.date_format("reg_date", "yyyy-MM").alias("year_month")).agg(F.sum("n").alias("total"))
+
+
 def code_gaps(regs: DataFrame, approvals: DataFrame, markets: DataFrame, fuels: DataFrame) -> DataFrame:
     """Registry codes that match nothing, with how many registrations carry them.
 

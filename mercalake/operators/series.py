@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercalake import codes
@@ -10,6 +10,7 @@ from mercalake.functions.periods import any_period_key, coded_month_key, day_key
 from mercalake.functions.text import is_decimal, is_missing_text, round_even, strip, to_integer, to_number
 from mercalake.operators.merge import last_write_wins
 
+EDITION_RE = r"^(\d{4})M([1-9]\d?)G([1-9]\d?)$"
 OBS_KEY = ["indicator_id", "date_key", "vehicle_type_id"]
 
 
@@ -194,11 +195,28 @@ def type_observations(obs: DataFrame, keep: list[str] | None = None) -> DataFram
     )
 
 
-def split_keyed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows with a day key, rows quarantined with reason 'bad_period')."""
-    good = typed.where(F.col("date_key").isNotNull()).select(*LOADED_COLUMNS)
-    bad = typed.where(F.col("date_key").isNull()).withColumn("reason", F.lit("bad_period"))
-    return good, bad
+def edition_revisions(obs: DataFrame) -> DataFrame:
+    """Each published value of a national-accounts quarter beside that of the edition before.
+
+    The edition is the last slot of the series key: year, month and number within the month.
+    """
+    slots = F.split("series_key", r"\.", -1)
+    part = lambda n: F.regexp_extract("edition", EDITION_RE, n).cast("int")
+    rows = (
+        obs.where(F.col("dataflow").isin(*codes.EDITION_FLOWS) & (F.size(slots) == 6))
+        .select(
+            "dataflow", F.array_join(F.slice(slots, 1, 5), ".").alias("base_key"), period_key("time_period").alias("date_key"),
+            F.get(slots, F.lit(5)).alias("edition"), to_number("obs_value").alias("value"), "landed_at",
+        )
+        .where(F.col("edition").rlike(EDITION_RE) & F.col("date_key").isNotNull() & F.col("value").isNotNull())
+    )
+    key = ["dataflow", "base_key", "date_key"]
+    last = _latest_landing(rows, [*key, "edition"])
+    in_order = Window.partitionBy(*key).orderBy(part(1), part(2), part(3))
+    previous = F.lag("value").over(in_order)
+    return last.select(*key, "edition", "value", previous.alias("previous_value")).withColumn(
+        "revision", F.col("value") - F.col("previous_value")
+    )
 
 
 def commodity_indicator() -> Column:

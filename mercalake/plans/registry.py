@@ -112,3 +112,24 @@ def registration_reject_summary(spark: SparkSession, data_dir: str, as_of: dt.da
     regs, approvals, _, _, cancels = _inputs(spark, data_dir)
     start, end = regs_ops.reporting_window(as_of)
     return regs_ops.reject_summary(regs, approvals, cancels, start, end)
+
+
+def monthly_totals_for_market(
+    spark: SparkSession, data_dir: str, market_name: str = "AUTOVETTURE", year: int = 2025, as_of: dt.date = REPORT_AS_OF
+) -> DataFrame:
+    """Freshly counted registrations of one market and year per month, to check before publishing."""
+    return regs_ops.month_totals(daily_counts(spark, data_dir, as_of), market_name, year)
+
+
+def registration_completeness(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """How much of each month's registrations had been reported after every further month."""
+    regs, approvals, _, _, cancels = _inputs(spark, data_dir)
+    qualified = regs_ops.qualifying(regs, cancels, *regs_ops.reporting_window(as_of), also=("extracted_at",))
+    return regs_ops.completeness(qualified, approvals, spark.conf.get("spark.sql.session.timeZone"))
+
+
+def maker_market_share(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Monthly league table of vehicle makers within every market."""
+    regs, approvals, markets, _, cancels = _inputs(spark, data_dir)
+    qualified = regs_ops.qualifying(regs, cancels, *regs_ops.reporting_window(as_of))
+    return regs_ops.maker_shares(qualified, approvals, markets)

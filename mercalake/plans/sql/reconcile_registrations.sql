@@ -54,7 +54,7 @@ fresh AS (
 stored AS (
     SELECT strftime(day, '%Y-%m') AS year_month, fuel_id, market_id, sum(value) AS stored
     FROM (SELECT *, try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS day FROM warehouse_regs)
-    WHERE day IS NOT NULL GROUP BY ALL
+    WHERE day IS NOT NULL AND value IS NOT NULL GROUP BY ALL
 ),
 j AS (
     SELECT coalesce(s.year_month, f.year_month) AS year_month, coalesce(s.fuel_id, f.fuel_id) AS fuel_id,

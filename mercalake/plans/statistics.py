@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercalake.operators import series
+from mercalake.sources import csv_bodies
 from mercalake.sources.tables import read_table
-from mercalake.storage import publish
+from mercalake.storage import publish, publish_split
 
 log = logging.getLogger("mercalake")
 
@@ -65,12 +67,33 @@ def empty_sdmx_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sdmx_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed observations typed and keyed by day; unkeyable rows quarantined.
 
-    Reads with the declared all-text schema, writes the typed table and the
-    quarantine to new locations, and returns the typed table.
+    Reads with the declared all-text schema, writes keyed and quarantined rows in one
+    pass to a new location, and returns the typed table.
     """
     typed = series.type_observations(_obs(spark, data_dir).distinct())
-    good, bad = series.split_keyed(typed)
-    table = publish(good, "sdmx_observations")
-    quarantined = publish(bad, "sdmx_quarantine").count()
+    table, quarantine = publish_split(typed.withColumn("keyed", F.col("date_key").isNotNull()), "keyed", "sdmx_observations")
+    quarantined = quarantine.count()
     log.info("quarantined %d observations with an unkeyable period", quarantined)
-    return table.withMetadata("date_key", {"quarantined_bad_period": quarantined})
+    return table.select(*series.LOADED_COLUMNS).withMetadata("date_key", {"quarantined_bad_period": quarantined})
+
+
+def sdmx_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw SDMX-CSV downloads as landed observations, which the statistics jobs read.
+
+    Lines that don't fit their file's header are quarantined as delivered.
+    """
+    parsed = csv_bodies.sdmx_observations(read_table(spark, data_dir, "sdmx_csv"))
+    parsed = parsed.withColumn("line", F.when(~F.col("fits"), F.col("line")))
+    table, quarantine = publish_split(parsed, "fits", "sdmx_csv_observations")
+    log.info("quarantined %d lines that don't fit their header", quarantine.count())
+    return table.drop("line")
+
+
+def commodity_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commodity price downloads merged into one price extract, newer files revising older ones."""
+    return publish(csv_bodies.commodity_prices(read_table(spark, data_dir, "commodity_csv")), "commodity_prices")
+
+
+def edition_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How national-accounts figures change from edition to edition."""
+    return series.edition_revisions(_obs(spark, data_dir))

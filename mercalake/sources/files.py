@@ -1,50 +1,8 @@
-"""Readers for landed text files and relational tables, and the matching writers."""
+"""The reader for a registry kept in a relational database."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from mercalake.functions.text import latin1_only
-
-
-def clean_name(name: str, lower: bool = True) -> str:
-    """Column name stripped of white space (optionally lower-cased), dots turned into underscores."""
-    name = re.sub(r"[.\s]+", "_", name.strip())
-    return name.lower() if lower else name
-
-
-def normalize_headers(df: DataFrame, lower: bool = True) -> DataFrame:
-    """Rename every column with :func:`clean_name`, so dotted headers resolve as plain names."""
-    return df.toDF(*[clean_name(c, lower) for c in df.columns])
-
-
-def scan_sdmx_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """SDMX-CSV files, all columns as text, headers lower-cased; flows with other dimension
-    columns are aligned by name, missing columns NULL. ``source_file`` names each row's file."""
-    frames = [
-        normalize_headers(spark.read.option("header", True).option("inferSchema", False).csv(p)).withColumn(
-            "source_file", F.input_file_name()
-        )
-        for p in paths
-    ]
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
-def scan_commodity_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A commodity price extract with dotted headers in any case (``indicator.id``)."""
-    raw = normalize_headers(spark.read.option("header", True).csv(path))
-    code = "indicator_id" if "indicator_id" in raw.columns else "commodity"
-    return raw.select(
-        F.col(code).alias("commodity_code"),
-        F.col("time_period"),
-        F.col("obs_value").try_cast("double").alias("obs_value"),
-    )
 
 
 def scan_jdbc(
@@ -73,20 +31,3 @@ def scan_jdbc(
             .option("numPartitions", num_partitions)
         )
     return reader.load()
-
-
-def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a result as Parquet to a new folder."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def sink_csv(df: DataFrame, path: str, latin1: bool = False) -> None:
-    """Write CSV with a header, white space kept; ``latin1`` writes ISO-8859-1 after deleting wider characters."""
-    writer_options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    if latin1:
-        df = df.select(*[latin1_only(F.col(c).cast("string")).alias(c) for c in df.columns])
-        writer_options["encoding"] = "ISO-8859-1"
-    df.write.mode("errorifexists").options(**writer_options).csv(path)

@@ -34,6 +34,8 @@ SCHEMAS: dict[str, str] = {
         "commodity_code STRING, country_code STRING, unit_code STRING, frequency_code STRING, "
         "time_period STRING, obs_value DOUBLE"
     ),
+    "sdmx_csv": "file_id BIGINT, path STRING, landed_at TIMESTAMP, body STRING",
+    "commodity_csv": "file_id BIGINT, path STRING, landed_at TIMESTAMP, body STRING",
     "sheet_cells": (
         "file STRING, sheet STRING, row_no INT, col_no INT, text STRING, modified_at TIMESTAMP"
     ),

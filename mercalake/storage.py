@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROOT_CONF = "mercalake.root"
 
@@ -62,6 +63,18 @@ def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) ->
     return out
 
 
+def publish_split(df: DataFrame, flag: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once, parted by a boolean column, and return the rows where it holds and the others.
+
+    For tables with a quarantine: the input is worked through one time for both.
+    """
+    path = new_location(df.sparkSession, name)
+    parted = df.withColumn("_part", F.when(F.col(flag), "kept").otherwise("quarantined")).drop(flag)
+    parted.write.mode("errorifexists").partitionBy("_part").parquet(path)
+    back = df.sparkSession.read.schema(parted.schema).parquet(path)
+    return tuple(back.where(F.col("_part") == part).drop("_part") for part in ("kept", "quarantined"))
+
+
 MANIFEST_SCHEMA = "version INT, path STRING, n_rows BIGINT"
 
 

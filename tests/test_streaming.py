@@ -59,7 +59,8 @@ def test_landing_stream_equals_batch_load(spark, scratch):
     deliver(f"{scratch}/staging", f"{scratch}/landing")
     run_available(sdmx_landing.start_landing_stream(spark, f"{scratch}/landing", table, quarantine, ckpt, 1))
     got = sdmx_landing.observation_table(spark, table)
-    expected, _ = series.split_keyed(series.type_observations(read_table(spark, SOURCE, "sdmx_obs").distinct()))
+    typed = series.type_observations(read_table(spark, SOURCE, "sdmx_obs").distinct())
+    expected = typed.where("date_key IS NOT NULL").select(*series.LOADED_COLUMNS)
     assert as_bag(got.collect()) == as_bag(expected.collect())
     run_available(sdmx_landing.start_landing_stream(spark, f"{scratch}/landing", table, quarantine, ckpt, 1))
     assert as_bag(sdmx_landing.observation_table(spark, table).collect()) == as_bag(expected.collect())
