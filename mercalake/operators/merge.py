@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercalake.operators.joins import materialize_small, scalar
+from mercalake.storage import publish
 
 OBSERVATION_KEY = ["indicator_id", "date_key", "vehicle_type_id"]
 REGISTRATION_KEY = ["date_key", "fuel_id", "market_id"]
@@ -21,7 +22,8 @@ REGISTRATION_COLUMNS = ["date_key", "fuel_id", "market_id", "value", "is_latest"
 def last_write_wins(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the one greatest in ``order`` (compared left to right, NULL lowest).
 
-    A partial aggregate of ``max(struct(order..., payload...))``: no sort of the input.
+    A partial aggregate of ``max(struct(order..., payload...))``: each task reduces a hot key
+    before the shuffle, so keep large texts out of the payload and join them to the winners.
     """
     payload = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order + payload])).alias("_best")
@@ -65,17 +67,23 @@ def max_id(target: DataFrame, id_col: str = "value_id") -> int:
     return scalar(target.select(F.coalesce(F.max(id_col), F.lit(0)))) or 0
 
 
-def _new_observation_rows(new: DataFrame, target: DataFrame, after: int | None = None) -> DataFrame:
-    with_ids = assign_sequence_ids(new, OBSERVATION_KEY, max_id(target) if after is None else after)
-    return with_ids.select(
-        "value_id", *OBSERVATION_KEY, F.col("value").cast("double"), F.lit(False).alias("is_latest")
+def new_observations(target: DataFrame, batch: DataFrame, after: int | None = None) -> DataFrame:
+    """Batch rows whose key the target lacks, as fact rows with ids that continue the stored sequence.
+
+    The new rows are found once and written: numbering reads them twice, but never goes back
+    to the target or the batch. Of a repeated key the greatest value counts.
+    """
+    missing = batch.select(*OBSERVATION_KEY, F.col("value").cast("double")).join(
+        target.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti"
     )
+    new = publish(last_write_wins(missing, OBSERVATION_KEY, ["value"]), "staging/new_observations")
+    numbered = assign_sequence_ids(new, OBSERVATION_KEY, max_id(target) if after is None else after)
+    return numbered.withColumn("is_latest", F.lit(False)).select(*OBSERVATION_COLUMNS)
 
 
 def new_observation_keys(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch keys the target lacks, with ids continuing the stored sequence."""
-    new = batch.select(*OBSERVATION_KEY).distinct().join(target.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
-    return assign_sequence_ids(new, OBSERVATION_KEY, max_id(target)).select(*OBSERVATION_KEY, "value_id")
+    return new_observations(target, batch).select(*OBSERVATION_KEY, "value_id")
 
 
 def upsert_observations(target: DataFrame, batch: DataFrame, ids_after: int | None = None) -> DataFrame:
@@ -83,28 +91,20 @@ def upsert_observations(target: DataFrame, batch: DataFrame, ids_after: int | No
 
     Matched rows take the batch value, even NULL, and keep value_id and is_latest (all
     rows sharing a key are updated); new keys are added as not latest with fresh ids;
-    nothing is deleted. One full outer join on the key does both. ``ids_after`` gives
-    the greatest id in use when ``target`` is only part of the fact.
+    nothing is deleted. The target's values are read once, by the join that updates them.
+    ``ids_after`` gives the greatest id in use when ``target`` is only part of the fact.
     """
-    b = batch.select(*OBSERVATION_KEY, F.col("value").alias("_new_value"), F.lit(True).alias("_in_batch"))
-    t = target.select(*OBSERVATION_COLUMNS).withColumn("_in_target", F.lit(True))
-    joined = t.join(b, OBSERVATION_KEY, "full_outer")
-    kept = joined.where(F.col("_in_target")).select(
-        "value_id",
-        *OBSERVATION_KEY,
-        F.when(F.col("_in_batch"), F.col("_new_value")).otherwise(F.col("value")).alias("value"),
-        "is_latest",
+    b = batch.select(*OBSERVATION_KEY, F.col("value").cast("double").alias("_new_value"), F.lit(True).alias("_in_batch"))
+    value = F.when(F.col("_in_batch"), F.col("_new_value")).otherwise(F.col("value")).alias("value")
+    kept = target.select(*OBSERVATION_COLUMNS).join(b, OBSERVATION_KEY, "left").select(
+        "value_id", *OBSERVATION_KEY, value, "is_latest"
     )
-    new = joined.where(F.col("_in_target").isNull()).select(*OBSERVATION_KEY, F.col("_new_value").alias("value"))
-    return kept.unionByName(_new_observation_rows(new, target, ids_after))
+    return kept.unionByName(new_observations(target, batch, ids_after))
 
 
 def insert_missing_observations(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Add batch rows only for keys the target lacks; stored rows always win."""
-    t = target.select(*OBSERVATION_COLUMNS)
-    new = batch.select(*OBSERVATION_KEY, "value").join(t.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
-    new = last_write_wins(new, OBSERVATION_KEY, ["value"])
-    return t.unionByName(_new_observation_rows(new, target))
+    return target.select(*OBSERVATION_COLUMNS).unionByName(new_observations(target, batch))
 
 
 def upsert_registrations(target: DataFrame, batch: DataFrame) -> DataFrame:

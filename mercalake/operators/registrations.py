@@ -70,13 +70,27 @@ def qualifying(
     copies are then collapsed on a (register, reg_id) partitioning, which the
     cancellation join on the same key reuses.
     """
-    slim = (
+    slim = passing_own_rules(regs, start, end, also)
+    return collapse_copies(slim).join(listed_cancellations(cancel_reports), REG_KEY, "left").where(not_cancelled())
+
+
+def passing_own_rules(regs: DataFrame, start: dt.date, end: dt.date, also: tuple[str, ...] = ()) -> DataFrame:
+    """Registry rows that pass every rule which needs no other table, copies included."""
+    return (
         regs.where(in_window(start, end))
         .where((F.col("is_new") == 1) & F.col("plate").isNotNull() & F.col("is_cancelled").isNotNull())
         .where(market_allowed() & F.col("approval_code").isNotNull())
         .select(*REG_KEY, "approval_code", "market_code", "reg_date", "is_cancelled", *also)
     )
-    return collapse_copies(slim).join(listed_cancellations(cancel_reports), REG_KEY, "left").where(not_cancelled())
+
+
+def qualifying_stream(regs: DataFrame, cancel_reports: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """As :func:`qualifying` for a streaming registry: each registration passes once, however late a copy comes.
+
+    The stream remembers the registrations that passed, without a time limit.
+    """
+    slim = passing_own_rules(regs, start, end)
+    return slim.join(listed_cancellations(cancel_reports), REG_KEY, "left").where(not_cancelled()).dropDuplicates(REG_KEY)
 
 
 def count_qualifying(

@@ -1,11 +1,12 @@
 """Streaming refresh of the observation fact from landed statistics.
 
-Each micro-batch reduces its configured-series rows to one value per key and merges
-them into the series it touches; only those series are rewritten, to a folder named by
-the batch id, and a small manifest records which folder holds each series' current
-rows. Untouched series are never copied. A replayed batch reads the same earlier
-batches and writes the same rows again as a new attempt, so it changes nothing; old
-periods stay revisable because no event-time expiry is applied.
+Each micro-batch reduces its configured-series rows to one value per key and merges them
+into the series it touches; only those are read and rewritten, to a folder of the batch.
+The batch's manifest then says, for every series ever touched, which folder holds its
+rows, and the greatest id given out. The next batch starts from that manifest alone, so its
+cost follows its own size, not the history. A replayed batch reads the same manifest and
+writes the same rows again as a new attempt; old periods stay revisable because no
+event-time expiry is applied.
 """
 
 from __future__ import annotations
@@ -14,59 +15,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercalake.operators import latest, series
-from mercalake.operators.joins import bounded
 from mercalake.operators.merge import OBSERVATION_COLUMNS, max_id
 from mercalake.sources.tables import SCHEMAS, read_table, schema_of, table_path
 from mercalake.storage import file_glob, new_location
-from mercalake.streaming.batches import batch_path, read_batches, run_available
+from mercalake.streaming.batches import batch_path, last_batch, read_batch, run_available
 
 SERIES = latest.OBSERVATION_SERIES
 STATE_SCHEMA = SCHEMAS["warehouse_obs"]
-MANIFEST_SCHEMA = "indicator_id INT, vehicle_type_id INT, home BIGINT"
-
-
-def _manifest(spark: SparkSession, root: str, before: int | None) -> DataFrame:
-    """Series -> batch folder of its current rows, as of the last batch before ``before``."""
-    kept = read_batches(spark, f"{root}/manifest", MANIFEST_SCHEMA)
-    if kept is None:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    if before is not None:
-        kept = kept.where(F.col("batch_id") < before)
-    last = kept.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return kept.where(F.col("batch_id") == last).select("indicator_id", "vehicle_type_id", "home")
-
-
-def current_state(
-    spark: SparkSession, root: str, before: int | None = None, manifest: DataFrame | None = None
-) -> DataFrame:
-    """The observation fact as of the last batch before ``before`` (all batches if None)."""
-    initial = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/initial")
-    manifest = bounded(manifest if manifest is not None else _manifest(spark, root, before))
-    untouched = initial.join(manifest.select(*SERIES), SERIES, "left_anti").select(*OBSERVATION_COLUMNS)
-    states = read_batches(spark, f"{root}/states", STATE_SCHEMA)
-    if states is None:
-        return untouched
-    if before is not None:
-        states = states.where(F.col("batch_id") < before)
-    homes = manifest.withColumnRenamed("home", "batch_id")
-    touched = states.join(homes, [*SERIES, "batch_id"], "left_semi").select(*OBSERVATION_COLUMNS)
-    return untouched.unionByName(touched)
+MANIFEST_SCHEMA = "indicator_id INT, vehicle_type_id INT, path STRING, last_id BIGINT"
+
+Homes = dict[tuple[int, int], str]
+
+
+def manifest_after(spark: SparkSession, root: str, batch_id: int) -> tuple[Homes, int]:
+    """Where each touched series lies after a batch, and the greatest id; the start for a batch before the first."""
+    rows = read_batch(spark, f"{root}/manifest", batch_id, MANIFEST_SCHEMA) if batch_id >= 0 else []
+    if not rows:
+        return {}, max_id(spark.read.schema(STATE_SCHEMA).parquet(f"{root}/initial"))
+    return {(r.indicator_id, r.vehicle_type_id): r.path for r in rows if r.path}, rows[0].last_id
+
+
+def is_series(wanted: list[tuple[int, int]]) -> F.Column:
+    """Rows of these series; the indicators alone also narrow the folders that are read."""
+    names = [f"{i}:{v}" for i, v in wanted]
+    return F.col("indicator_id").isin([i for i, _ in wanted]) & F.concat_ws(":", *SERIES).isin(names)
+
+
+def series_rows(spark: SparkSession, root: str, homes: Homes, wanted: list[tuple[int, int]]) -> DataFrame:
+    """The current rows of some series, each read from the folder that holds it."""
+    by_path: dict[str, list[tuple[int, int]]] = {}
+    for key in wanted:
+        by_path.setdefault(homes.get(key, f"{root}/initial"), []).append(key)
+    rows = spark.createDataFrame([], STATE_SCHEMA)
+    for path, own in by_path.items():
+        rows = rows.unionByName(spark.read.schema(STATE_SCHEMA).parquet(path).where(is_series(own)))
+    return rows.select(*OBSERVATION_COLUMNS)
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Merge one batch into the series it touches and write their new rows and the new manifest."""
     reduced = series.statistics_batch(batch).persist()
-    touched = bounded(reduced.select(*SERIES).distinct())
-    manifest = bounded(_manifest(spark, root, batch_id))
-    state = current_state(spark, root, batch_id, manifest)
-    ids_after = max_id(state)
-    part = state.join(touched, SERIES, "left_semi")
-    nxt = latest.upsert_and_flag(part, reduced, ids_after)
-    nxt.write.mode("errorifexists").parquet(batch_path(f"{root}/states", batch_id))
-    moved = touched.withColumn("home", F.lit(batch_id).cast("bigint"))
-    kept = manifest.join(touched, SERIES, "left_anti")
-    kept.unionByName(moved).write.mode("errorifexists").parquet(batch_path(f"{root}/manifest", batch_id))
+    touched = [tuple(r) for r in reduced.select(*SERIES).distinct().collect()]
+    homes, last_id = manifest_after(spark, root, batch_id - 1)
+    if touched:
+        path = batch_path(f"{root}/states", batch_id)
+        part = series_rows(spark, root, homes, touched)
+        latest.upsert_and_flag(part, reduced, last_id).write.mode("errorifexists").partitionBy("indicator_id").parquet(path)
+        last_id = max(last_id, max_id(spark.read.schema(STATE_SCHEMA).parquet(path)))
+        homes = homes | dict.fromkeys(touched, path)
+    kept = [(*key, path, last_id) for key, path in homes.items()] or [(None, None, None, last_id)]
+    spark.createDataFrame(kept, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+        batch_path(f"{root}/manifest", batch_id)
+    )
     reduced.unpersist()
 
 
@@ -84,7 +84,9 @@ def read_optional_folder(spark: SparkSession, path: str) -> DataFrame | None:
 def prepare_initial(spark: SparkSession, initial: DataFrame, root: str) -> None:
     """Write the starting fact once, with its flags recomputed, unless a restart finds it."""
     if read_optional_folder(spark, f"{root}/initial") is None:
-        latest.flag_latest_per_series(initial).write.mode("errorifexists").parquet(f"{root}/initial")
+        latest.flag_latest_per_series(initial).write.mode("errorifexists").partitionBy(
+            "indicator_id"
+        ).parquet(f"{root}/initial")
 
 
 def start_refresh(spark: SparkSession, source: str, initial: DataFrame, root: str, max_files_per_trigger: int | None = None):
@@ -103,7 +105,13 @@ def start_refresh(spark: SparkSession, source: str, initial: DataFrame, root: st
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame:
     """The current observation fact after every committed batch."""
-    return current_state(spark, root)
+    last = last_batch(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+    homes, _ = manifest_after(spark, root, -1 if last is None else last)
+    initial = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/initial").select(*OBSERVATION_COLUMNS)
+    if not homes:
+        return initial
+    untouched = initial.where(~F.coalesce(is_series(list(homes)), F.lit(False)))
+    return untouched.unionByName(series_rows(spark, root, homes, list(homes)))
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Daily registration counts kept current while registry rows arrive.
 
-Each micro-batch counts only registrations not counted before: its qualifying rows
-are checked against the ids recorded by earlier batches, the new ids are recorded,
-and the batch's counts are written as a delta. The current counts are the sum of all
-deltas, so a row extracted months late simply adds to the count of its own day.
+The stream lets each registration through once, remembering those it has seen in its state
+store, so a batch looks up its own registrations and never reads earlier batches. The
+batch's counts are written as a delta. The current counts are the sum of all deltas, so a
+row extracted months late simply adds to the count of its own day.
 """
 
 from __future__ import annotations
@@ -18,42 +18,16 @@ from mercalake.plans.registry import REPORT_AS_OF
 from mercalake.sources.registry import registers_from
 from mercalake.sources.tables import read_table, schema_of, table_path
 from mercalake.storage import file_glob, new_location
-from mercalake.streaming.batches import batch_path, earlier_batches, read_batches, run_available
+from mercalake.streaming.batches import batch_path, keep_keys_on_disk, read_batches, run_available
 
 COUNT_KEY = ["register", "market_name", "fuel_name", "reg_date"]
-COUNTED_SCHEMA = "register STRING, reg_id BIGINT, year STRING"
 DELTA_SCHEMA = "register STRING, market_name STRING, fuel_name STRING, reg_date DATE, n BIGINT"
 
 
-def count_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    statics: dict[str, DataFrame],
-    window: tuple[dt.date, dt.date],
-    root: str,
-) -> None:
-    """Count the batch's registrations not counted by an earlier batch.
-
-    Counted ids are kept per year of their registration day; copies of a registration
-    are identical, so only the years present in this batch need to be read back.
-    """
-    qualified = ops.qualifying(batch, statics["cancel_reports"], *window).withColumn(
-        "year", F.date_format("reg_date", "yyyy")
-    )
-    years = [r[0] for r in qualified.select("year").distinct().collect()]
-    counted_before = earlier_batches(spark, f"{root}/counted", batch_id, COUNTED_SCHEMA)
-    if counted_before is not None and years:
-        seen = counted_before.where(F.col("year").isin(*years) | F.col("year").isNull())
-        qualified = qualified.join(seen.select(*ops.REG_KEY), ops.REG_KEY, "left_anti")
-    qualified = qualified.persist()
-    qualified.select(*ops.REG_KEY, "year").write.mode("errorifexists").partitionBy("year").parquet(
-        batch_path(f"{root}/counted", batch_id)
-    )
-    fresh = qualified.drop("year")
+def count_batch(fresh: DataFrame, batch_id: int, statics: dict[str, DataFrame], root: str) -> None:
+    """Write the counts of a batch of registrations that no earlier batch held."""
     delta = ops.count_qualifying(fresh, statics["approvals"], statics["markets"], statics["fuels"])
     delta.write.mode("errorifexists").parquet(batch_path(f"{root}/deltas", batch_id))
-    qualified.unpersist()
 
 
 def start_counting(
@@ -73,10 +47,11 @@ def start_counting(
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(source)
 
+    keep_keys_on_disk(spark)
     regs = registers_from(stream(light_source), stream(heavy_source))
-    window = ops.reporting_window(as_of)
+    fresh = ops.qualifying_stream(regs, statics["cancel_reports"], *ops.reporting_window(as_of))
     return (
-        regs.writeStream.foreachBatch(lambda df, bid: count_batch(spark, df, bid, statics, window, root))
+        fresh.writeStream.foreachBatch(lambda df, bid: count_batch(df, bid, statics, root))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -8,40 +8,28 @@ from pyspark.sql import functions as F
 from mercalake.operators import series
 from mercalake.sources.tables import SCHEMAS, schema_of, table_path
 from mercalake.storage import file_glob, new_location
-from mercalake.streaming.batches import batch_path, earlier_batches, read_batches, run_available
+from mercalake.streaming.batches import batch_path, keep_keys_on_disk, read_batches, run_available
 
 RAW_COLUMNS = [f.split()[0] for f in SCHEMAS["sdmx_obs"].split(", ")]
-DIGEST_SCHEMA = "row_digest STRING, landed_year STRING"
 
 
 def row_digest() -> F.Column:
-    """SHA-256 of every landed column, NULLs marked, identifying identical rows across batches."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in RAW_COLUMNS]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+    """SHA-256 of every landed column, NULLs marked, identifying identical rows across batches.
 
+    The landing time counts as an instant, so the session's time zone makes no difference.
+    """
+    texts = [F.unix_micros(c).cast("string") if c == "landed_at" else F.col(c) for c in RAW_COLUMNS]
+    return F.sha2(F.concat_ws("\u0001", *[F.coalesce(t, F.lit("\u0000")) for t in texts]), 256)
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
-    """Type and key one micro-batch; keep rows not seen in earlier batches; quarantine bad periods.
 
-    Digests are kept per landing year; identical rows share their landing time, so only
-    the years present in this batch are read back from earlier batches.
-    """
-    rows = (
-        batch.withColumn("row_digest", row_digest())
-        .dropDuplicates(["row_digest"])
-        .withColumn("landed_year", F.date_format("landed_at", "yyyy"))
-    )
-    years = [r[0] for r in rows.select("landed_year").distinct().collect()]
-    for folder in (table_dir, quarantine_dir):
-        earlier = earlier_batches(spark, folder, batch_id, DIGEST_SCHEMA)
-        if earlier is not None and years:
-            seen = earlier.where(F.col("landed_year").isin(*years)).select("row_digest")
-            rows = rows.join(seen, "row_digest", "left_anti")
-    typed = series.type_observations(rows, keep=["row_digest", "landed_year"])
-    good = typed.where(F.col("date_key").isNotNull()).select(*series.LOADED_COLUMNS, "row_digest", "landed_year")
+def ingest_batch(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
+    """Type and key a batch of rows that no earlier batch held; quarantine those with bad periods."""
+    typed = series.type_observations(batch).persist()
+    good = typed.where(F.col("date_key").isNotNull()).select(*series.LOADED_COLUMNS)
     bad = typed.where(F.col("date_key").isNull()).withColumn("reason", F.lit("bad_period"))
-    good.write.mode("errorifexists").partitionBy("landed_year").parquet(batch_path(table_dir, batch_id))
-    bad.write.mode("errorifexists").partitionBy("landed_year").parquet(batch_path(quarantine_dir, batch_id))
+    good.write.mode("errorifexists").parquet(batch_path(table_dir, batch_id))
+    bad.write.mode("errorifexists").parquet(batch_path(quarantine_dir, batch_id))
+    typed.unpersist()
 
 
 def start_landing_stream(
@@ -52,13 +40,18 @@ def start_landing_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the ingest over files landing under ``source`` (a folder or glob)."""
+    """Start the ingest over files landing under ``source`` (a folder or glob).
+
+    The stream remembers the digest of every row it let through, so a repeated delivery is
+    dropped without reading what was ingested before.
+    """
+    keep_keys_on_disk(spark)
     reader = spark.readStream.schema(schema_of("sdmx_obs"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    fresh = reader.parquet(source).withColumn("row_digest", row_digest()).dropDuplicates(["row_digest"])
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, table_dir, quarantine_dir))
+        fresh.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, table_dir, quarantine_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -66,7 +59,7 @@ def start_landing_stream(
 
 
 def observation_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = read_batches(spark, table_dir, f"{series.LOADED_SCHEMA}, row_digest STRING, landed_year STRING")
+    df = read_batches(spark, table_dir, series.LOADED_SCHEMA)
     if df is None:
         return spark.createDataFrame([], series.LOADED_SCHEMA)
     return df.select(*series.LOADED_COLUMNS)

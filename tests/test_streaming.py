@@ -7,7 +7,7 @@ import time
 import pyarrow.parquet as pq
 
 from mercalake.operators import latest, merge, series
-from mercalake.operators.registrations import count_registrations, reporting_window
+from mercalake.operators.registrations import count_registrations, qualifying, reporting_window
 from mercalake.plans.registry import REPORT_AS_OF
 from mercalake.sources.registry import read_registers
 from mercalake.sources.tables import read_table, table_path
@@ -121,21 +121,18 @@ def test_incremental_refresh_equals_batch_merge(spark, scratch):
 def test_replayed_batches_change_nothing(spark, scratch):
     regs = read_registers(spark, SOURCE)
     statics = {n: read_table(spark, SOURCE, n) for n in ("approvals", "markets", "fuels", "cancel_reports")}
-    window = reporting_window(REPORT_AS_OF)
+    fresh = qualifying(regs, statics["cancel_reports"], *reporting_window(REPORT_AS_OF))
     root = f"{scratch}/counts"
-    registrations.count_batch(spark, regs, 0, statics, window, root)
+    registrations.count_batch(fresh, 0, statics, root)
     once = as_bag(registrations.current_counts(spark, root).collect())
-    registrations.count_batch(spark, regs, 0, statics, window, root)
-    assert as_bag(registrations.current_counts(spark, root).collect()) == once
-    registrations.count_batch(spark, regs, 1, statics, window, root)  # a later batch repeating every row
+    registrations.count_batch(fresh, 0, statics, root)
     assert as_bag(registrations.current_counts(spark, root).collect()) == once
 
     obs = read_table(spark, SOURCE, "sdmx_obs")
     table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
-    sdmx_landing.ingest_batch(spark, obs, 0, table, quarantine)
+    sdmx_landing.ingest_batch(obs, 0, table, quarantine)
     first = as_bag(sdmx_landing.observation_table(spark, table).collect())
-    sdmx_landing.ingest_batch(spark, obs, 0, table, quarantine)
-    sdmx_landing.ingest_batch(spark, obs, 1, table, quarantine)
+    sdmx_landing.ingest_batch(obs, 0, table, quarantine)
     assert as_bag(sdmx_landing.observation_table(spark, table).collect()) == first
 
     state_root = f"{scratch}/state"
@@ -144,3 +141,33 @@ def test_replayed_batches_change_nothing(spark, scratch):
     after = as_bag(observations.latest_state(spark, state_root).collect())
     observations.refresh_batch(spark, obs, 0, state_root)
     assert as_bag(observations.latest_state(spark, state_root).collect()) == after
+
+
+def test_a_later_delivery_of_every_row_changes_nothing(spark, scratch):
+    statics = {n: read_table(spark, SOURCE, n) for n in ("approvals", "markets", "fuels", "cancel_reports")}
+    results = []
+    for copies in (1, 2):
+        for name in ("light_regs", "heavy_regs", "sdmx_obs"):
+            os.makedirs(f"{scratch}/{name}", exist_ok=True)
+            shutil.copy2(table_path(SOURCE, name), f"{scratch}/{name}/copy-{copies}.parquet")
+        run_available(registrations.start_counting(spark, f"{scratch}/light_regs", f"{scratch}/heavy_regs", statics, f"{scratch}/counts"))
+        run_available(sdmx_landing.start_landing_stream(
+            spark, f"{scratch}/sdmx_obs", f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/ckpt"
+        ))
+        results.append((
+            as_bag(registrations.current_counts(spark, f"{scratch}/counts").collect()),
+            as_bag(sdmx_landing.observation_table(spark, f"{scratch}/table").collect()),
+        ))
+    assert results[0] == results[1]
+
+
+def test_a_batch_reads_no_more_files_as_history_grows(spark, scratch):
+    root, read = f"{scratch}/state", []
+    observations.prepare_initial(spark, read_table(spark, SOURCE, "warehouse_obs"), root)
+    obs = read_table(spark, SOURCE, "sdmx_obs").persist()
+    touched = [tuple(r) for r in series.statistics_batch(obs).select(*observations.SERIES).distinct().collect()]
+    for batch_id in range(10):
+        homes, _ = observations.manifest_after(spark, root, batch_id - 1)
+        read.append(len(observations.series_rows(spark, root, homes, touched).inputFiles()))
+        observations.refresh_batch(spark, obs, batch_id, root)
+    assert max(read[1:]) <= max(read[:2])
