@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 FOLDS = 5
+FILTER_BITS = 1 << 24
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +37,31 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     path = f"{root.rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def text_key() -> Column:
+    """Names a text in joins: a 64-bit hash of the whole text, null counting as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def may_be_in(few: DataFrame) -> Column:
+    """Whether a row's ``text_id`` may be one of ``few``: rows for which it can't need not move for a join.
+
+    The answer comes from a bitmap of ``FILTER_BITS`` hash slots, whatever the size of ``few``.
+    It is never wrong when false; when it is too full to help, the join does all the work.
+    """
+    slot = F.pmod(F.xxhash64("text_id", F.lit("slot")), F.lit(FILTER_BITS))
+    taken = few.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 32).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")
+    )
+    words = np.zeros(FILTER_BITS // 32, np.uint32)
+    found = taken.toPandas()
+    words[found["word"]] = found["bits"]
+    bitmap = few.sparkSession.sparkContext.broadcast(words)
+
+    @F.pandas_udf(BooleanType())
+    def taken_slot(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((bitmap.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1)
+
+    return taken_slot(slot)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from mercalake.llm.components import connected_components
-from mercalake.llm.documents import read_documents, write_once
+from mercalake.llm.documents import may_be_in, read_documents, text_key, write_once
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -182,11 +182,10 @@ def classify_texts(docs: DataFrame) -> DataFrame:
     leaves = spread.repartitionByRange("tree", "high", "low", "text_id").sortWithinPartitions("tree", "high", "low", "text_id")
     candidates = write_once(leaves.mapInPandas(_neighbours(stop_depth()), "a long, b long").distinct(), "candidates")
 
-    named = candidates.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    named = write_once(candidates.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "candidate-texts")
     as_set = F.pandas_udf(lambda texts: pd.Series([shingles(t).tobytes() for t in texts], dtype=object), "binary")
-    sets = write_once(
-        keyed.join(named, "text_id").select("text_id", as_set("text").alias("shingles")).dropDuplicates(["text_id"]), "shingles"
-    )
+    once = keyed.where(may_be_in(named)).select("text_id", "text").dropDuplicates(["text_id"])
+    sets = write_once(once.join(named, "text_id").select("text_id", as_set("text").alias("shingles")), "shingles")
     verified = (
         candidates.join(sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("right")), "b")
@@ -203,11 +202,6 @@ def classify_texts(docs: DataFrame) -> DataFrame:
     return found.join(firsts, "component").select("text_id", "component", "class_id", "n_links", "n_copies")
 
 
-def text_key() -> Column:
-    """Names a text in joins: a 64-bit hash of the whole text."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
-
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates, and of each class the one with the least id.
 
