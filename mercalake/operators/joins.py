@@ -1,46 +1,20 @@
-"""Join helpers that broadcast a side only after proving it is small."""
+"""Joins with aggregates that are small in practice, but not by any law."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Code lists and per-series aggregates stay far below this; anything larger is shuffled.
-MAX_BROADCAST_ROWS = 100_000
+from mercalake.storage import publish
 
 
-def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` as a broadcast table if it has at most ``max_rows`` rows, else ``df`` unchanged.
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` to an aggregate that is written first, so that Spark knows its size in bytes.
 
-    The small side is computed once (at most ``max_rows + 1`` rows are fetched) and
-    joined as a literal table, so it is neither recomputed nor re-read. Beyond the bound
-    the join falls back to a shuffle join, where adaptive execution still splits skewed
-    partitions.
+    Spark then broadcasts it if it is below ``spark.sql.autoBroadcastJoinThreshold``, and else
+    shuffles both sides. Either way the aggregate is worked out once and never passes through
+    the driver's Python.
     """
-    small = materialize_small(df, max_rows)
-    return small if small is not None else df
-
-
-def materialize_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """Compute a small result once and return it as a broadcast literal table.
-
-    Returns ``None`` when ``df`` holds more than ``max_rows`` rows, so the caller can
-    take its shuffle path instead. Used for aggregates (per-series maxima, code lists)
-    that later joins would otherwise recompute.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    spark = df.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, df.schema))
-
-
-def join_small(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Join ``big`` to an aggregate ``small``: broadcast when bounded, shuffle otherwise."""
-    lit_small = materialize_small(small, max_rows)
-    return big.join(lit_small if lit_small is not None else small, on, how)
+    return big.join(publish(small, "staging/small_side"), on, how)
 
 
 def scalar(df: DataFrame):

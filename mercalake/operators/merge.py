@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercalake.operators.joins import materialize_small, scalar
+from mercalake.operators.joins import scalar
 from mercalake.storage import publish
 
 OBSERVATION_KEY = ["indicator_id", "date_key", "vehicle_type_id"]
@@ -53,7 +53,7 @@ def assign_sequence_ids(new_rows: DataFrame, keys: list[str], after: int, id_col
     for bucket, n in sizes:
         offsets.append((bucket, total))
         total += n
-    offset_df = materialize_small(spark.createDataFrame(offsets or [], "_bucket INT, _offset BIGINT"), n_buckets)
+    offset_df = F.broadcast(spark.createDataFrame(offsets, "_bucket INT, _offset BIGINT"))  # ID_BUCKETS rows at most
     numbered = tagged.join(offset_df, "_bucket").withColumn(
         id_col,
         (F.lit(after) + F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))).cast(

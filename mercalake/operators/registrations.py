@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mercalake.codes import HEAVY_MARKET_CODES, UNKNOWN_FUEL_CODE
 from mercalake.functions.periods import date_key
-from mercalake.operators.joins import bounded
+from mercalake.operators.joins import join_small
 
 WINDOW_START = dt.date(2023, 1, 1)
 REG_KEY = ["register", "reg_id"]
@@ -114,8 +114,8 @@ def count_qualifying(
     with_fuel = per_code.join(
         approvals.select("approval_code", "heavy_fuel_code", "light_fuel_code"), "approval_code"
     ).select("register", "market_code", "reg_date", "n", fuel_code.alias("fuel_code"))
-    labelled = with_fuel.join(bounded(fuels.select("fuel_code", "fuel_name")), "fuel_code", "left").join(
-        bounded(markets.select("market_code", "market_name")), "market_code", "left"
+    labelled = with_fuel.join(fuels.select("fuel_code", "fuel_name"), "fuel_code", "left").join(
+        markets.select("market_code", "market_name"), "market_code", "left"
     )
     return labelled.groupBy(
         "register",
@@ -183,17 +183,13 @@ def _rejects(
         .transform(collapse_copies)
         .join(listed_cancellations(cancel_reports), REG_KEY, "left")
     )
-    # Codes with no approval are few; find them on the distinct codes (a hot code
-    # collapses in the partial aggregate) and flag rows through a checked broadcast,
-    # so the registry is never shuffled by approval code.
+    # Codes without an approval are few. They come from the codes alone, so the registry is
+    # deduplicated once and never shuffled by approval.
     unknown = (
-        windowed.select("approval_code")
-        .where(F.col("approval_code").isNotNull())
-        .distinct()
-        .join(approvals.select("approval_code"), "approval_code", "left_anti")
-        .withColumn("unknown_code", F.lit(True))
+        regs.where(F.col("approval_code").isNotNull()).select("approval_code").distinct()
+        .join(approvals.select("approval_code"), "approval_code", "left_anti").withColumn("unknown_code", F.lit(True))
     )
-    checked = windowed.join(bounded(unknown), "approval_code", "left").withColumn(
+    checked = join_small(windowed, unknown, ["approval_code"], "left").withColumn(
         "approved", F.when(F.col("approval_code").isNotNull() & F.col("unknown_code").isNull(), F.lit(True))
     )
     reason = (
@@ -274,7 +270,7 @@ def code_gaps(regs: DataFrame, approvals: DataFrame, markets: DataFrame, fuels:
 
     by_market = per_code.groupBy("register", "market_code").agg(F.sum("n").alias("n"))
     market_gaps = by_market.join(
-        bounded(markets.select("market_code")), "market_code", "left_anti"
+        markets.select("market_code"), "market_code", "left_anti"
     ).select("register", F.lit("market").alias("kind"), F.col("market_code").alias("code"), "n")
 
     fuel_code = F.when(F.col("register") == "heavy", F.col("heavy_fuel_code")).otherwise(F.col("light_fuel_code"))
@@ -283,7 +279,7 @@ def code_gaps(regs: DataFrame, approvals: DataFrame, markets: DataFrame, fuels:
         .groupBy("register", fuel_code.alias("fuel_code"))
         .agg(F.sum("n").alias("n"))
     )
-    fuel_gaps = by_fuel.join(bounded(fuels.select("fuel_code")), "fuel_code", "left_anti").select(
+    fuel_gaps = by_fuel.join(fuels.select("fuel_code"), "fuel_code", "left_anti").select(
         "register", F.lit("fuel").alias("kind"), F.col("fuel_code").alias("code"), "n"
     )
     return approval_gaps.unionByName(market_gaps).unionByName(fuel_gaps).withColumn(
@@ -292,16 +288,13 @@ def code_gaps(regs: DataFrame, approvals: DataFrame, markets: DataFrame, fuels:
 
 
 def duplicate_deliveries(regs: DataFrame, columns: list[str]) -> DataFrame:
-    """Registry ids delivered more than once within a register, and whether the copies agree."""
-    return (
-        regs.groupBy(*REG_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*columns)).alias("versions"),
-        )
-        .where(F.col("copies") > 1)
-        .select(*REG_KEY, "copies", (F.col("versions") == 1).alias("identical"))
-    )
+    """Registry ids delivered more than once within a register, and whether the copies agree.
+
+    Ids are counted first; only rows of repeated ids are compared.
+    """
+    repeated = regs.groupBy(*REG_KEY).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    versions = join_small(regs.select(*REG_KEY, *[c for c in columns if c not in REG_KEY]), repeated, REG_KEY).distinct()
+    return versions.groupBy(*REG_KEY, "copies").agg((F.count(F.lit(1)) == 1).alias("identical"))
 
 
 def registration_facts(counts: DataFrame, fuels: DataFrame, markets: DataFrame, floor: int) -> DataFrame:
@@ -321,8 +314,8 @@ def registration_facts(counts: DataFrame, fuels: DataFrame, markets: DataFrame,
     unknown = F.lit(UNKNOWN_ID)
     return (
         counts.where(F.col("date_key").isNotNull() & (F.col("date_key") > floor))
-        .join(bounded(fuel_ids), "fuel_name", "left")
-        .join(bounded(market_ids), "market_name", "left")
+        .join(fuel_ids, "fuel_name", "left")
+        .join(market_ids, "market_name", "left")
         .select(
             "register",
             "date_key",

@@ -21,7 +21,6 @@ from mercalake.functions.periods import (
     year_key,
 )
 from mercalake.functions.text import strip, to_number
-from mercalake.operators.joins import bounded
 from mercalake.operators.merge import last_write_wins
 
 SHEET = ["file", "sheet"]
@@ -73,7 +72,7 @@ def newest_files(cells: DataFrame) -> DataFrame:
 
 def only_newest(cells: DataFrame) -> DataFrame:
     """Cells of the newest file of each feed (one small row per feed is broadcast)."""
-    return cells.join(bounded(newest_files(cells).select("file")), "file", "left_semi")
+    return cells.join(newest_files(cells).select("file"), "file", "left_semi")
 
 
 def _value_cells(cells: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def _melt(cells: DataFrame, rows: DataFrame, columns: DataFrame, keep_missing: b
     header cell) are broadcast when their size is within bounds, so a sheet with many
     labelled rows does not concentrate the grid join in one task.
     """
-    grid = rows.join(bounded(columns), SHEET)
+    grid = rows.join(columns, SHEET)
     return grid.join(_value_cells(cells), CELL, "left" if keep_missing else "inner").where(
         F.lit(keep_missing) | F.col("value").isNotNull()
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mercalake import codes
 from mercalake.functions.periods import in_calendar, key_date, quarter_label
-from mercalake.operators.joins import bounded
 
 
 def observation_view(fact: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def bi_wide_view(fact: DataFrame, indicators: DataFrame) -> DataFrame:
     d = key_date("date_key")
     dated = fact.where(in_calendar("date_key", codes.CALENDAR_START, codes.CALENDAR_END)).withColumn("full_date", d)
     dims = indicators.select("indicator_id", "source_name", "source_desc", "indicator_name", "unit", "is_percent")
-    return dated.join(bounded(dims), "indicator_id").select(
+    return dated.join(dims, "indicator_id").select(
         "indicator_id",
         "date_key",
         "vehicle_type_id",
@@ -58,11 +57,13 @@ def bi_wide_view(fact: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 def define_star_views(spark, table_paths: dict[str, str]) -> None:
-    """Register the star tables (name -> committed path) and their published views."""
+    """Register the star tables (name -> committed path) and their published views, the wide one included."""
     for name, path in table_paths.items():
         df = spark.read.parquet(path)
         df.createOrReplaceTempView(name)
         if name == "fact_observation":
             observation_view(df).createOrReplaceTempView("observation_view")
+            indicators = spark.read.parquet(table_paths["dim_indicator"])
+            bi_wide_view(df, indicators).createOrReplaceTempView("bi_wide_view")
         if name == "fact_registration":
             registration_view(df).createOrReplaceTempView("registration_view")

@@ -18,7 +18,7 @@ from mercalake.operators.dimensions import (
     vehicle_type_dimension,
 )
 from mercalake.sources.tables import SCHEMAS, read_table
-from mercalake.storage import VersionedTable, new_location
+from mercalake.storage import VersionedTable, new_location, write_counted
 
 log = logging.getLogger("mercalake")
 
@@ -103,9 +103,7 @@ def export_views(spark: SparkSession, frames: dict[str, DataFrame], root: str) -
     for name, df in frames.items():
         path = f"{root.rstrip('/')}/{name}"
         try:
-            df.write.mode("errorifexists").parquet(path)
-            n = spark.read.schema(df.schema).parquet(path).count()
-            status.append((name, True, n))
+            status.append((name, True, write_counted(df, path)))
         except Exception as err:
             log.error("export of %s failed: %s", name, err)
             status.append((name, False, None))

@@ -22,21 +22,22 @@ log = logging.getLogger("mercalake")
 REPORT_AS_OF = dt.date(2026, 10, 15)
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str, before: dt.date | None = None):
     return (
-        read_registers(spark, data_dir),
+        read_registers(spark, data_dir, before),
         read_table(spark, data_dir, "approvals"),
         read_table(spark, data_dir, "markets"),
         read_table(spark, data_dir, "fuels"),
-        read_table(spark, data_dir, "cancel_reports"),
+        read_table(spark, data_dir, "cancel_reports", before),
     )
 
 
 def daily_counts(
-    spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF, light_fuel_column: str = "light_fuel_code"
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF, light_fuel_column: str = "light_fuel_code",
+    before: dt.date | None = None,
 ) -> DataFrame:
     """Counts of new valid registrations per register, market, fuel and day (not written)."""
-    regs, approvals, markets, fuels, cancels = _inputs(spark, data_dir)
+    regs, approvals, markets, fuels, cancels = _inputs(spark, data_dir, before)
     start, end = regs_ops.reporting_window(as_of)
     log.info("registration window %s to %s (exclusive)", start, end)
     return regs_ops.count_registrations(regs, approvals, markets, fuels, cancels, start, end, light_fuel_column)
@@ -67,8 +68,11 @@ def registration_counts_legacy(spark: SparkSession, data_dir: str, as_of: dt.dat
     return daily_counts(spark, data_dir, as_of, light_fuel_column="heavy_fuel_code")
 
 
-def facts_for(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
-    counts = daily_counts(spark, data_dir, as_of)
+def facts_for(
+    spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF, before: dt.date | None = None
+) -> DataFrame:
+    """Warehouse facts of the daily counts, from what had arrived ``before`` a day if one is given."""
+    counts = daily_counts(spark, data_dir, as_of, before=before)
     return regs_ops.registration_facts(
         counts, read_table(spark, data_dir, "fuels"), read_table(spark, data_dir, "markets"), DATE_KEY_FLOOR
     )

@@ -138,10 +138,29 @@ def seed_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 # Merges
 
 
-def registration_batch(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+def registration_batch(
+    spark: SparkSession, data_dir: str, as_of: dt.date, before: dt.date | None = None
+) -> DataFrame:
     """The month's registration facts summed per key, written once so that later steps
     (date bounds, merge, newest month) read the small result instead of recounting."""
-    return publish(merge.sum_per_key(facts_for(spark, data_dir, as_of)), "staging/registration_batch")
+    return publish(merge.sum_per_key(facts_for(spark, data_dir, as_of, before)), "staging/registration_batch")
+
+
+def next_registrations(
+    spark: SparkSession, data_dir: str, target: DataFrame, as_of: dt.date, before: dt.date | None = None
+) -> DataFrame:
+    """The registration fact after a month's refresh of ``target``, not written yet."""
+    batch = registration_batch(spark, data_dir, as_of, before)
+    return latest.flag_month(merge.upsert_registrations(target, batch), latest.newest_month(target, batch))
+
+
+def check_registrations(spark: SparkSession, data_dir: str, state: DataFrame) -> None:
+    """Fail on repeated keys; warn about unknown fuels."""
+    _require_unique(state, merge.REGISTRATION_KEY)
+    orphans = integrity.orphan_registration_keys(state, n_fuel_names(spark, data_dir))
+    n_unknown = orphans.where(F.col("reason") == "fuel").count()
+    if n_unknown:
+        log.warning("registration fact holds %d rows with an unknown fuel id", n_unknown)
 
 
 def upsert_registrations(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
@@ -154,18 +173,8 @@ def upsert_registrations(spark: SparkSession, data_dir: str, as_of: dt.date = RE
 
 def refresh_registrations(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Registration refresh: merge the month's counts, reflag the newest month, export the view."""
-    batch = registration_batch(spark, data_dir, as_of)
-    target = _regs(spark, data_dir)
-    month = latest.newest_month(target, batch)
-    flagged = latest.flag_month(merge.upsert_registrations(target, batch), month)
-    state = publish(flagged, "fact_registration")
-    _require_unique(state, merge.REGISTRATION_KEY)
-    unknown_fuels = integrity.orphan_registration_keys(state, n_fuel_names(spark, data_dir)).where(
-        F.col("reason") == "fuel"
-    )
-    n_unknown = unknown_fuels.count()
-    if n_unknown:
-        log.warning("registration fact holds %d rows with an unknown fuel id", n_unknown)
+    state = publish(next_registrations(spark, data_dir, _regs(spark, data_dir), as_of), "fact_registration")
+    check_registrations(spark, data_dir, state)
     publish(views.registration_view(state), "export/registration_view")
     return state
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ REGISTRY_COLUMNS = [
 ]
 
 
-def read_registers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_registers(spark: SparkSession, data_dir: str, before: dt.date | None = None) -> DataFrame:
     """Both registers with a leading ``register`` column ('light' or 'heavy')."""
     parts = [
-        read_table(spark, data_dir, table).select(F.lit(register).alias("register"), *REGISTRY_COLUMNS)
+        read_table(spark, data_dir, table, before).select(F.lit(register).alias("register"), *REGISTRY_COLUMNS)
         for register, table in REGISTERS.items()
     ]
     return parts[0].unionByName(parts[1])

@@ -6,7 +6,10 @@ drifts in a new delivery fails loudly instead of silently changing the results.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -53,6 +56,13 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+#: When a row of a landed table arrived; tables without such a column always count as a whole.
+ARRIVED = {
+    "light_regs": "extracted_at", "heavy_regs": "extracted_at", "cancel_reports": "reported_at",
+    "sdmx_obs": "landed_at", "sheet_cells": "modified_at",
+}
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
@@ -61,12 +71,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, before: dt.date | None = None) -> DataFrame:
+    """Read one landed table with its declared schema; with ``before``, only what had arrived by then (UTC)."""
+    table = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+    if before is None or name not in ARRIVED:
+        return table
+    return table.where(F.col(ARRIVED[name]) < F.lit(dt.datetime.combine(before, dt.time(), dt.timezone.utc)))
 
 
-def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_optional(spark: SparkSession, data_dir: str, name: str, before: dt.date | None = None) -> DataFrame:
     """Read a table that may not have been delivered; a missing one reads as empty.
 
     Only a missing path is tolerated; any other failure propagates.
@@ -74,7 +87,7 @@ def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     from pyspark.errors import AnalysisException
 
     try:
-        df = read_table(spark, data_dir, name)
+        df = read_table(spark, data_dir, name, before)
         df.schema  # resolves the path
         return df
     except AnalysisException as err:

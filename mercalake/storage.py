@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ROOT_CONF = "mercalake.root"
@@ -47,6 +47,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return back.select(*df.columns)
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet to a new ``path`` and return its number of rows, counted by the write."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    return seen.get["n"]
+
+
 def file_glob(path: str) -> str:
     """Turn a path into a glob that matches it, so a single landed file can feed a stream."""
     path = path.rstrip("/")
@@ -114,7 +121,13 @@ class VersionedTable:
         versions = self._versions()
         version = (versions[-1]["version"] + 1) if versions else 1
         path = f"{self.base}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        out = write_parquet(df, path)
-        n = out.count()
+        n = write_counted(df, path)
         self.spark.createDataFrame([(version, path, n)], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest)
-        return out, n
+        return self.spark.read.schema(df.schema).parquet(path), n
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """Folders of all but the last ``keep`` states, for the clean-up job of whoever runs the warehouse.
+
+        Nothing is removed here: an older state may still be read by a running query.
+        """
+        return [v["path"] for v in self._versions()[:-keep]]

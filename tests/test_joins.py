@@ -1,7 +1,9 @@
 import contextlib
 import io
 
-from mercalake.operators.joins import bounded, join_small
+import pytest
+
+from mercalake.operators.joins import join_small
 
 
 def plan(df) -> str:
@@ -11,16 +13,13 @@ def plan(df) -> str:
     return out.getvalue()
 
 
-def test_small_side_is_broadcast_and_large_side_is_not(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize("limit, broadcast", [("10m", True), ("100b", False)])
+def test_the_written_size_decides_about_a_broadcast(spark, limit, broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     try:
         big = spark.range(1000).selectExpr("id % 5 AS k", "id")
-        side = spark.range(5).selectExpr("id AS k", "id * 10 AS v")
-        small = big.join(bounded(side, max_rows=10), "k")
-        large = big.join(bounded(side, max_rows=2), "k")
-        assert "BroadcastHashJoin" in plan(small)
-        assert "BroadcastHashJoin" not in plan(large)
-        assert sorted(small.collect()) == sorted(large.collect())
-        assert join_small(big, side, ["k"], max_rows=2).count() == 1000
+        joined = join_small(big, spark.range(5).selectExpr("id AS k", "id * 10 AS v"), ["k"])
+        assert ("BroadcastHashJoin" in plan(joined)) == broadcast
+        assert sorted(r.v for r in joined.collect()) == sorted(i % 5 * 10 for i in range(1000))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
