@@ -99,8 +99,9 @@ def scan_workbooks(spark: SparkSession, folder: str, relative_to: str | None = N
         import pyarrow as pa
 
         for batch in batches:
-            out = {"file": [], "sheet": [], "row_no": [], "col_no": [], "text": [], "modified_at": []}
-            for path, mtime, content in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for at in range(batch.num_rows):
+                path, mtime, content = (batch.column(i)[at].as_py() for i in range(3))
+                out = {"file": [], "sheet": [], "row_no": [], "col_no": [], "text": [], "modified_at": []}
                 for sheet, row, col, text in read_cells(content):
                     out["file"].append(path)
                     out["sheet"].append(sheet)
@@ -108,16 +109,16 @@ def scan_workbooks(spark: SparkSession, folder: str, relative_to: str | None = N
                     out["col_no"].append(col)
                     out["text"].append(text)
                     out["modified_at"].append(mtime)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "file": pa.array(out["file"], pa.string()),
-                    "sheet": pa.array(out["sheet"], pa.string()),
-                    "row_no": pa.array(out["row_no"], pa.int32()),
-                    "col_no": pa.array(out["col_no"], pa.int32()),
-                    "text": pa.array(out["text"], pa.string()),
-                    "modified_at": pa.array(out["modified_at"], pa.timestamp("us", tz="UTC")),
-                }
-            )
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "file": pa.array(out["file"], pa.string()),
+                        "sheet": pa.array(out["sheet"], pa.string()),
+                        "row_no": pa.array(out["row_no"], pa.int32()),
+                        "col_no": pa.array(out["col_no"], pa.int32()),
+                        "text": pa.array(out["text"], pa.string()),
+                        "modified_at": pa.array(out["modified_at"], pa.timestamp("us", tz="UTC")),
+                    }
+                )
 
     cells = files.mapInArrow(parse, CELL_SCHEMA)
     prefix = F.regexp_replace(F.lit(base), r"^file:", "")
