@@ -13,48 +13,49 @@ equal those of merging by score, which is what models with such a vocabulary wer
 
 from __future__ import annotations
 
+import math
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from mercalake.llm.documents import read_documents
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Encoded words a Python worker remembers between batches.
-REMEMBERED_WORDS = 300_000
+#: Texts are encoded together up to this size, so memory never holds the words of more.
+CHARS_AT_ONCE = 2_000_000
+#: Encoded words a Python worker remembers for later texts.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 400_000
 _WORDS = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 
 
 class Vocabulary:
     """Pieces with ids and merge scores, and one id per byte for characters without a piece."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], texts: dict[int, str]):
+    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         if any(re.search(f"[^{MARK}]{MARK}|\n", piece) for piece in pieces):
             raise ValueError("the vocabulary has pieces that reach over words or lines")
-        self.pieces, self.byte_ids, self.texts = pieces, byte_ids, texts
-        self._prepare()
-
-    def _prepare(self) -> None:
-        self.longest = max(map(len, self.pieces), default=1)
-        self.bytes_of = {piece_id: byte for byte, piece_id in enumerate(self.byte_ids)}
-        self.stay_apart = lru_cache(maxsize=500_000)(lambda left, right: self.merge(left + right) == [left, right])
-        self.whole = lru_cache(maxsize=100_000)(lambda piece: self.merge(piece) == [piece])
+        self.pieces, self.byte_ids = pieces, byte_ids
+        self.scores = {piece: score for piece, (_, score) in pieces.items()}
+        self.longest = max(map(len, pieces), default=1)
+        self.bytes_of = {i: piece.encode() for piece, (i, _) in pieces.items()}
+        self.bytes_of |= {i: bytes([byte]) for byte, i in enumerate(byte_ids)}
         self.ids_of = lru_cache(maxsize=100_000)(self._ids)
+        self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {"": b""}
 
-    def __getstate__(self) -> tuple:
-        return self.pieces, self.byte_ids, self.texts
-
-    def __setstate__(self, state: tuple) -> None:
-        self.pieces, self.byte_ids, self.texts = state
-        self._prepare()
+    def __reduce__(self) -> tuple:
+        return _restore, (self.pieces, self.byte_ids)
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -64,18 +65,30 @@ class Vocabulary:
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        texts = {i: model.id_to_piece(i) for i in plain}
-        return cls({texts[i]: (i, model.get_score(i)) for i in plain}, [i for i in ids if model.is_byte(i)], texts)
+        return cls({model.id_to_piece(i): (i, model.get_score(i)) for i in plain}, [i for i in ids if model.is_byte(i)])
 
     def merge(self, text: str) -> list[str]:
         """Join the neighbours that make the best-scored piece, the leftmost on a tie, until none are left."""
+        none = -math.inf
+        score = lambda left, right: self.scores.get(left + right, none)
         parts = list(text)
-        while True:
-            scores = [self.pieces.get(a + b, (0, -np.inf))[1] for a, b in zip(parts, parts[1:], strict=False)]
-            if not scores or (best := max(scores)) == -np.inf:
-                return parts
+        scores = [score(a, b) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > none:
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1], parts[at])
+            if at < len(scores):
+                scores[at] = score(parts[at], parts[at + 1])
+        return parts
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are; ``left`` is empty at a word's start."""
+        if len(self.apart) > REMEMBERED_PAIRS:
+            self.apart.clear()
+        found = self.apart[left, right] = self.merge(left + right) == ([left, right] if left else [right])
+        return found
 
     def _ids(self, piece: str) -> bytes:
         ids = [self.pieces[piece][0]] if piece in self.pieces else [self.byte_ids[b] for b in piece.encode()]
@@ -86,7 +99,7 @@ class Vocabulary:
 
         ``last[n]`` is the last piece of the first ``n`` characters.
         """
-        pieces, longest, stay_apart, whole, ids_of = self.pieces, self.longest, self.stay_apart, self.whole, self.ids_of
+        pieces, longest, apart, ids_of = self.pieces, self.longest, self.apart, self.ids_of
         last, before = [""], ""
         for word in sorted(words):
             shared = 0
@@ -96,10 +109,14 @@ class Vocabulary:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
                     piece = word[start:end]
-                    if piece in pieces and (stay_apart(last[start], piece) if start else whole(piece)):
-                        break
+                    if piece in pieces:
+                        found = apart.get((last[start], piece))
+                        if self.stay_apart(last[start], piece) if found is None else found:
+                            break
+                else:
+                    piece = word[end - 1]
                 last.append(piece)
             path, end = [], len(word)
             while end:
@@ -119,22 +136,25 @@ class Vocabulary:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids; undecodable bytes become replacement characters."""
-        parts = [self.texts[i].encode() if i in self.texts else bytes([self.bytes_of[i]]) for i in ids]
-        return b"".join(parts).decode(errors="replace").replace(MARK, " ")[1:]
+        return b"".join([self.bytes_of[i] for i in ids]).decode(errors="replace").replace(MARK, " ")[1:]
+
 
+_IN_USE: list[Vocabulary] = []
 
-def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series(vocabulary.encode(texts), dtype=object)
 
-    return encoded(text)
+def _restore(pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> Vocabulary:
+    """In a Python worker that has used the same vocabulary before, go on with what it remembers."""
+    if not _IN_USE or _IN_USE[0].pieces != pieces or _IN_USE[0].byte_ids != byte_ids:
+        _IN_USE[:] = [Vocabulary(pieces, byte_ids)]
+    return _IN_USE[0]
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
-    @F.pandas_udf("string")
+    """The text of an array of piece ids; null for null."""
+
+    @F.pandas_udf(StringType())
     def decoded(rows: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary.decode([] if row is None else row.tolist()) for row in rows], dtype=object)
+        return pd.Series([None if row is None else vocabulary.decode(row.tolist()) for row in rows], dtype=object)
 
     return decoded(ids)
 
@@ -147,9 +167,27 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     back with blanks in its place.
     """
     vocabulary = Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    encoded = docs.select("doc_id", "text", encode_text(F.col("text"), vocabulary).alias("piece_ids"))
-    same = decode_ids(F.col("piece_ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("restored"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            portion = np.cumsum([len(t or "") for t in texts]) // CHARS_AT_ONCE
+            edges = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
+            for start, end in pairwise(edges):
+                ids = vocabulary.encode(texts[start:end])
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                same = [vocabulary.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts[start:end], strict=True)]
+                values = np.concatenate([np.zeros(0, np.int32), *ids])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(start, end - start), pa.ListArray.from_arrays(ends, values),
+                     pa.array(np.diff(ends)), pa.array(same, pa.bool_())],
+                    ["doc_id", "piece_ids", "n_pieces", "restored"],
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, piece_ids array<int>, n_pieces int, restored boolean"
+    )
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:

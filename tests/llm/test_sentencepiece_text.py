@@ -2,9 +2,10 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mercalake.llm.sentencepiece_text import MODEL_FILE, Vocabulary, encode_texts
+from mercalake.llm.sentencepiece_text import MODEL_FILE, Vocabulary, decode_ids, encode_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
@@ -34,4 +35,7 @@ def test_documents_come_back(spark):
     out = encode_texts(docs, MODEL).collect()
     assert len(out) == 5 and all(r.restored for r in out)
     assert sorted(r.n_pieces for r in out if r.doc_id == 2) == [0, 0]
+    vocabulary = Vocabulary.load(MODEL)
+    texts = encode_texts(docs, MODEL).select(decode_ids(F.col("piece_ids"), vocabulary).alias("text")).collect()
+    assert sorted(r.text for r in texts) == ["", "", "Un été, two  words\n", "x", "x"]
     assert encode_texts(docs.limit(0), MODEL).collect() == []
