@@ -31,6 +31,7 @@ FIT_ROWS = 20_000
 ENTRIES = 500
 SHORTEST, LONGEST = 3, 14
 LEAST_LOG_ODDS = 2.5
+SHARED_LETTER = 0.9
 
 #: Cyrillic, Greek and full-width letters that look like a Latin one, digits and signs used for letters.
 #: "l" and "1" both read as "i", as a "1" can stand for either.
@@ -109,19 +110,25 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def choose_entries(counted: DataFrame, toxic: int, clean: int) -> dict[str, float]:
     """The most telling beginnings with their log odds, from ``(entry, toxic_n, clean_n)``.
 
-    An entry whose own beginning is already chosen adds nothing and is left out.
+    A beginning is made longer while nearly all its toxic documents share the next letter, so
+    that an insult is not taken for every word that starts alike. An entry whose own
+    beginning is already chosen adds nothing and is left out.
     """
     odds = F.log((F.col("toxic_n") + 0.5) / (toxic + 1)) - F.log((F.col("clean_n") + 0.5) / (clean + 1))
     telling = (
         counted.withColumn("odds", odds)
-        .where((F.col("toxic_n") >= max(3, toxic // 200)) & (F.col("odds") >= LEAST_LOG_ODDS))
-        .orderBy((F.col("toxic_n") * F.col("odds")).desc(), F.length("entry").desc(), "entry").limit(20 * ENTRIES)
+        .where((F.col("toxic_n") >= max(3, toxic // 100)) & (F.col("odds") >= LEAST_LOG_ODDS))
+        .orderBy((F.col("toxic_n") * F.col("odds")).desc(), F.length("entry").desc(), "entry").limit(20 * ENTRIES).collect()
     )
+    documents = {row.entry: row.toxic_n for row in telling}
+    longer = {entry[:-1]: entry for entry in sorted(documents, key=documents.get)}
+    weights = {row.entry: row.odds for row in telling}
     chosen: dict[str, float] = {}
-    for row in telling.collect():
-        shorter = any(row.entry[:n] in chosen for n in range(2, len(row.entry)))
-        if len(chosen) < ENTRIES and not shorter:
-            chosen = {e: w for e, w in chosen.items() if not e.startswith(row.entry)} | {row.entry: row.odds}
+    for entry in documents:
+        while (after := longer.get(entry)) and documents[after] >= SHARED_LETTER * documents[entry]:
+            entry = after
+        if len(chosen) < ENTRIES and not any(entry[:n] in chosen for n in range(2, len(entry) + 1)):
+            chosen = {e: w for e, w in chosen.items() if not e.startswith(entry)} | {entry: weights[entry]}
     return chosen
 
 

@@ -3,7 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from mercalake.llm.toxicity import Lexicon, fit, fold, toxicity_scores
+from mercalake.llm.toxicity import Lexicon, choose_entries, fit, fold, toxicity_scores
 
 LEXICON = Lexicon({" trash": 3.0, " idiot": 5.0, " ioser": 4.0})
 
@@ -21,6 +21,12 @@ def test_entries_match_at_word_starts_and_not_in_exceptions():
     assert weight("the trash can and trash") == 3.0
 
 
+def test_entries_are_as_long_as_their_documents_agree(spark):
+    rows = [(" idi", 40, 0), (" idio", 40, 0), (" idiot", 39, 0), (" idiots", 9, 0), (" the", 40, 400), (" rare", 2, 0)]
+    counted = spark.createDataFrame(rows, "entry string, toxic_n long, clean_n long")
+    assert list(choose_entries(counted, 50, 400)) == [" idiot"]
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
