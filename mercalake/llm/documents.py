@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from mercalake.storage import new_location
+
 FOLDS = 5
 FILTER_BITS = 1 << 24
 
@@ -27,16 +27,12 @@ def fold_of(doc_id: Column) -> Column:
 def write_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and return the table read from it.
 
-    The folder lies under ``spark.checkpoint.dir``; without that setting, as in local
-    sessions, under the SQL warehouse folder. It also cuts the lineage: a lost executor
-    costs a read of this table, not the work before it.
+    That also cuts the lineage: a lost executor costs a read of this table, not the work
+    before it.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    root = root or spark.conf.get("spark.sql.warehouse.dir")
-    path = f"{root.rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
+    path = new_location(df.sparkSession, f"corpus/{name}")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def text_key() -> Column:

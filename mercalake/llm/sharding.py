@@ -67,7 +67,7 @@ def number_rows(rows: DataFrame, name: str = "row_number") -> tuple[DataFrame, i
     sizes = {r["bucket"]: r["n"] for r in spread.groupBy("bucket").agg(F.sum("n").alias("n")).collect()}
     firsts = np.concatenate([[0], np.cumsum([sizes.get(b, 0) for b in range(NUMBERING_BUCKETS)])]).tolist()
     before = Window.partitionBy("bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    first = F.element_at(F.lit(firsts[:-1]), (F.col("bucket") + 1).cast("int")).cast("long")
+    first = F.element_at(F.from_json(F.lit(str(firsts[:-1])), "array<bigint>"), (F.col("bucket") + 1).cast("int"))
     numbered = spread.select(
         "row", "n", (first + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("first")
     ).select("row", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("number"))
