@@ -19,7 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs.
 
     Order of preference: an explicit ``mercalake.root`` setting, the cluster's
-    ``spark.checkpoint.dir``, then the SQL warehouse folder.
+    ``spark.checkpoint.dir``, then the SQL warehouse folder, which on a cluster must not be
+    a local one.
     """
     for key in (ROOT_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -28,7 +29,10 @@ def shared_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/mercalake"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/mercalake"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse + "/mercalake"
 
 
 def new_location(spark: SparkSession, name: str) -> str:
