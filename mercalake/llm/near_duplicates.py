@@ -175,11 +175,16 @@ def classify_texts(docs: DataFrame) -> DataFrame:
     texts = sketches.groupBy("text_id").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.first("trees").alias("trees")
     )
+    # Texts that agree in a whole signature are told apart by that of the next tree, so that even
+    # among thousands of half-alike texts the most alike ones stand side by side.
+    value = lambda at: F.get("trees", at % (2 * TREES))
+    names = ("high", "low", "next_high", "next_low")
     spread = texts.select("text_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda t: F.struct(t.alias("tree"), F.get("trees", 2 * t).alias("high"), F.get("trees", 2 * t + 1).alias("low")),
+        lambda t: F.struct(t.alias("tree"), *[value(2 * t + i).alias(name) for i, name in enumerate(names)]),
     )).alias("at")).select("at.*", "text_id")
-    leaves = spread.repartitionByRange("tree", "high", "low", "text_id").sortWithinPartitions("tree", "high", "low", "text_id")
+    order = ["tree", *names, "text_id"]
+    leaves = spread.repartitionByRange(*order).sortWithinPartitions(*order).select("tree", "high", "low", "text_id")
     candidates = write_once(leaves.mapInPandas(_neighbours(stop_depth()), "a long, b long").distinct(), "candidates")
 
     named = write_once(candidates.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "candidate-texts")
