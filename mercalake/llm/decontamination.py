@@ -52,6 +52,15 @@ def _window_starts(words: Column, item: Column, shift: Column, width: Column) ->
     return F.when(high >= low, found).otherwise(F.array().cast("array<int>"))
 
 
+def worked_out_once(value: Column) -> Column:
+    """The same value from an exploded array of one, which keeps later filters from repeating its work.
+
+    Spark moves a filter below a select by putting the selected expressions into it, here
+    even into the comparison of every window.
+    """
+    return F.explode(F.array(value))
+
+
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per row of ``docs``: its columns as ``doc``, ``n_words``, ``n_hit`` and the ``items`` found in it.
 
@@ -80,7 +89,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
     whole = docs.select(F.struct("*").alias("doc"))
     joined = whole.join(lined_up, F.col("doc.doc_id").eqNullSafe(F.col("candidate_id")), "left").select(
-        "doc", words_of(F.col("doc.text")).alias("words"), "candidates"
+        "doc", "candidates", worked_out_once(words_of(F.col("doc.text"))).alias("words")
     )
     hits = F.filter(
         F.transform("candidates", lambda c: F.struct(
@@ -92,7 +101,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.flatten(
         F.transform(h["starts"], lambda at: F.sequence(at, at + h["width"] - 1))
     ))))
-    return joined.select("doc", F.size("words").cast("long").alias("n_words"), hits.alias("hits")).select(
+    return joined.select("doc", F.size("words").cast("long").alias("n_words"), worked_out_once(hits).alias("hits")).select(
         "doc", "n_words", F.coalesce(F.when(F.col("hits").isNotNull(), F.size(covered)), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.array_distinct(F.transform("hits", lambda h: h["item_id"])), F.array().cast(
             f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
