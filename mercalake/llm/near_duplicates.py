@@ -6,9 +6,14 @@ a text are its neighbours. Neighbours become candidates if they share a prefix o
 depth: the longest at which the forest reaches the target recall for the least similarity.
 Candidates are verified on their whole shingle sets, and verified links joined into classes.
 
+Where more texts share such a prefix than the neighbours cover, they are a crowd. Most crowds
+are one class by then and need no more work. In the others every text is compared with every
+other one, as alike texts may stand far apart among thousands of half-alike ones.
+
 A class of thousands of texts thus costs a few candidates per text, not one per pair. The
-exact number of links of each text is then counted inside its class, in blocks of fixed
-size, so no task holds a whole class and no pair becomes a row. Equal texts are one node.
+exact number of links of each text is then counted inside its class. Crowds and classes are
+worked through in blocks of fixed size, so no task holds a whole one and no pair becomes a
+row. Equal texts are one node.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ TREES, DEPTH = 20, 8
 RECALL = 0.9999
 #: How many following signatures of a tree each one is compared with.
 NEIGHBOURS = 2
-#: Texts of a class whose links are counted together.
+#: Texts of a crowd or class that are compared together.
 BLOCK = 1000
 
 _FIND_WORDS = re.compile(r"\w+")
@@ -83,26 +88,45 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _neighbours(depth: int):
-    """Pairs of following signatures that share a prefix of ``depth`` values."""
+    """Pairs of following signatures that share a prefix of ``depth`` values, and the texts in crowds.
+
+    A pair has no ``crowd``. A text in a crowd is ``a``, may come twice, and has no ``b``. Prefixes at
+    either end of a partition count as crowds, as the next partition may hold more of their texts.
+    """
     full = np.uint64(2**64 - 1)
     bits = 16 * depth
     high = full if bits >= 64 else full << np.uint64(64 - bits)
     low = np.uint64(0) if bits <= 64 else full << np.uint64(128 - bits)
 
+    def crowded(rows: pd.DataFrame, chosen: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"crowd": rows["prefix"][chosen], "a": rows["text_id"][chosen], "b": None})
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
         for batch in batches:
-            rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
-            tree, text = rows["tree"].to_numpy(), rows["text_id"].to_numpy()
-            first, second = (rows[c].to_numpy().view(np.uint64) for c in ("high", "low"))
+            if batch.empty:
+                continue
+            prefix = batch["tree"].to_numpy().astype(np.uint64)
+            for column, kept in (("high", high), ("low", low)):
+                prefix = pd.util.hash_array(prefix) ^ (batch[column].to_numpy().view(np.uint64) & kept)
+            rows = pd.DataFrame({"prefix": prefix.view(np.int64), "text_id": batch["text_id"]})
+            if before is None:
+                yield crowded(rows, (rows["prefix"] == rows["prefix"].iloc[0]).to_numpy())
+            else:
+                rows = pd.concat([before, rows], ignore_index=True)
+            prefix, text = rows["prefix"].to_numpy(), rows["text_id"].to_numpy()
             for step in range(1, NEIGHBOURS + 1):
-                same = (
-                    (tree[step:] == tree[:-step]) & (((first[step:] ^ first[:-step]) & high) == 0)
-                    & (((second[step:] ^ second[:-step]) & low) == 0)
-                )
+                same = prefix[step:] == prefix[:-step]
                 a, b = text[:-step][same], text[step:][same]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-            before = rows.tail(NEIGHBOURS)
+                yield pd.DataFrame({"crowd": None, "a": np.minimum(a, b), "b": np.maximum(a, b)})
+            beyond = np.flatnonzero(prefix[NEIGHBOURS + 1 :] == prefix[: -NEIGHBOURS - 1])
+            chosen = np.zeros(len(rows), bool)
+            for step in range(NEIGHBOURS + 2):
+                chosen[beyond + step] = True
+            yield crowded(rows, chosen)
+            before = rows.tail(NEIGHBOURS + 1).reset_index(drop=True)
+        if before is not None:
+            yield crowded(before, (before["prefix"] == before["prefix"].iloc[-1]).to_numpy())
 
     return find
 
@@ -118,46 +142,101 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=float)
 
 
-def _count_links(block: pd.DataFrame) -> pd.DataFrame:
-    """Links between the texts of two blocks of a class, or within one, summed per text."""
+def _compare(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which texts of two blocks, or within one, are linked: rows, columns, and a matrix of them."""
     ids, sides = block["text_id"].to_numpy(), block["side"].to_numpy()
     sets = [np.frombuffer(s, np.uint32) for s in block["shingles"]]
     sizes = np.array([len(s) for s in sets], np.float32)
     owner = np.repeat(np.arange(len(sets)), sizes.astype(int))
-    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What only one text holds is shared with none.
+    common = held[column] > 1
+    owner, column = owner[common], (np.cumsum(held > 1) - 1)[column[common]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     left, right = np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
     shared = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(values), 4096):
+    for start in range(0, int((held > 1).sum()), 4096):
         low, high = np.searchsorted(column, [start, start + 4096])
-        holds = np.zeros((len(sets), 4096), np.float32)
+        width = min(4096, int(column[high - 1]) - start + 1)
+        holds = np.zeros((len(sets), width), np.float32)
         holds[owner[low:high], column[low:high] - start] = 1
         shared += holds[left] @ holds[right].T
     linked = shared >= SIMILARITY * (sizes[left][:, None] + sizes[right][None, :] - shared) - 1e-3
     linked &= ids[left][:, None] != ids[right][None, :]
-    counts = np.zeros(len(sets), np.int64)
+    return left, right, linked
+
+
+def _count_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between the texts of two blocks of a class, or within one, summed per text."""
+    left, right, linked = _compare(block)
+    counts = np.zeros(len(block), np.int64)
     np.add.at(counts, left, linked.sum(axis=1))
-    if (sides != 0).any():
+    if (block["side"] != 0).any():
         np.add.at(counts, right, linked.sum(axis=0))
-    return pd.DataFrame({"text_id": ids, "n_links": counts})
+    return pd.DataFrame({"text_id": block["text_id"].to_numpy(), "n_links": counts})
+
+
+def _join_classes(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between the classes of two blocks of a crowd, or within one: as few as join all that are linked."""
+    left, right, linked = _compare(block)
+    names, own = np.unique(block["component"].to_numpy(), return_inverse=True)
+    rows, columns = np.nonzero(linked & (own[left][:, None] != own[right][None, :]))
+    near = np.zeros((len(names), len(names)), bool)
+    near[own[left[rows]], own[right[columns]]] = True
+    near |= near.T
+    unseen, found = near.any(axis=1), []
+    while unseen.any():
+        waiting = [int(unseen.argmax())]
+        unseen[waiting] = False
+        while waiting:
+            at = waiting.pop()
+            reached = np.flatnonzero(near[at] & unseen)
+            unseen[reached] = False
+            waiting += reached.tolist()
+            found += [(names[at], names[to]) for to in reached]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def pair_blocks(members: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
+    """Cut each ``group`` of texts into blocks and put every pair of blocks together, as ``i`` and ``j``.
+
+    ``sizes`` has the groups to take and their ``n_texts``. Side 0 marks a block paired with
+    itself, 1 and 2 the two blocks of a pair.
+    """
+    blocks = F.ceil(F.col("n_texts") / BLOCK).cast("int")
+    placed = members.join(sizes.select(group, blocks.alias("blocks")), group)
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        *members.columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
+    )
 
 
 def count_links(members: DataFrame) -> DataFrame:
-    """How many texts of its class each text is linked to, for ``(component, text_id, shingles)``.
+    """How many texts of its class each text is linked to, for ``(component, text_id, shingles)``."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("n_texts"))
+    pairs = pair_blocks(members, sizes, "component")
+    counted = pairs.groupBy("component", "i", "j").applyInPandas(_count_links, "text_id long, n_links long")
+    return counted.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+
 
-    A class is cut into blocks, and every pair of blocks is one group. Side 0 marks a block
-    paired with itself, 1 and 2 the two blocks of a pair.
+def join_crowds(crowds: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between classes with alike texts in one crowd, for ``(crowd, text_id)``.
+
+    Crowds within one class are passed over, and of those with the same texts all but one.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "component").withColumn("own", block)
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))).select(
-        "component", "text_id", "shingles", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
+    members = write_once(
+        crowds.join(classes, "text_id", "left").select("crowd", "text_id", F.coalesce("component", "text_id").alias("component")),
+        "crowds",
     )
-    counted = pairs.groupBy("component", "i", "j").applyInPandas(_count_links, "text_id long, n_links long")
-    return counted.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+    mixed = members.groupBy("crowd").agg(
+        F.count("*").alias("n_texts"), F.bit_xor(F.xxhash64("text_id")).alias("texts"),
+        F.min("component").alias("least"), F.max("component").alias("greatest"),
+    ).where("least != greatest")
+    sizes = mixed.groupBy("n_texts", "texts").agg(F.min("crowd").alias("crowd"))
+    pairs = pair_blocks(members, sizes, "crowd").join(sets, "text_id")
+    return pairs.groupBy("crowd", "i", "j").applyInPandas(_join_classes, "a long, b long").distinct()
 
 
 def classify_texts(docs: DataFrame) -> DataFrame:
@@ -185,9 +264,13 @@ def classify_texts(docs: DataFrame) -> DataFrame:
     )).alias("at")).select("at.*", "text_id")
     order = ["tree", *names, "text_id"]
     leaves = spread.repartitionByRange(*order).sortWithinPartitions(*order).select("tree", "high", "low", "text_id")
-    candidates = write_once(leaves.mapInPandas(_neighbours(stop_depth()), "a long, b long").distinct(), "candidates")
+    near = write_once(leaves.mapInPandas(_neighbours(stop_depth()), "crowd long, a long, b long").distinct(), "candidates")
+    candidates = near.where("crowd is null").select("a", "b")
+    crowds = near.where("crowd is not null").select("crowd", F.col("a").alias("text_id"))
 
-    named = write_once(candidates.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "candidate-texts")
+    named = write_once(
+        near.select(F.explode(F.array("a", "b")).alias("text_id")).where("text_id is not null").distinct(), "candidate-texts"
+    )
     as_set = F.pandas_udf(lambda texts: pd.Series([shingles(t).tobytes() for t in texts], dtype=object), "binary")
     once = keyed.where(may_be_in(named)).select("text_id", "text").dropDuplicates(["text_id"])
     sets = write_once(once.join(named, "text_id").select("text_id", as_set("text").alias("shingles")), "shingles")
@@ -197,6 +280,10 @@ def classify_texts(docs: DataFrame) -> DataFrame:
         .where(jaccard("left", "right") >= SIMILARITY).select("a", "b")
     )
     classes = connected_components(verified).withColumnRenamed("node", "text_id")
+    joined = write_once(join_crowds(crowds, classes, sets), "joined-classes")
+    if not joined.isEmpty():
+        wider = classes.select(F.col("text_id").alias("a"), F.col("component").alias("b")).union(joined)
+        classes = connected_components(wider).withColumnRenamed("node", "text_id")
     links = count_links(sets.join(classes, "text_id"))
     found = texts.drop("trees").join(classes.join(links, "text_id"), "text_id", "left").select(
         "text_id", "first_id", "n_copies", F.coalesce("component", "text_id").alias("component"),

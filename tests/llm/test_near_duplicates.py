@@ -47,6 +47,18 @@ def test_classes_and_links_equal_a_plain_join(spark, scratch):
     assert [out[i].n_links for i in range(len(texts))] == links
 
 
+def test_alike_texts_among_thousands_of_half_alike_ones(spark, scratch):
+    """All share a long passage and are alike at 0.75; the first 200 come in pairs just above the limit."""
+    passage = " ".join(f"p{i}" for i in range(300))
+    own = lambda name, count: " ".join(f"{name}x{i}" for i in range(count))
+    rows = [(i, f"{passage} {own(f'pair{i // 2}', 17)} {own(i, 33)}") for i in range(200)]
+    rows += [(i, f"{passage} {own(i, 50)}") for i in range(200, 2500)]
+    assert 0.8 < len(plain_set(rows[0][1]) & plain_set(rows[1][1])) / len(plain_set(rows[0][1]) | plain_set(rows[1][1])) < 0.84
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(f"{scratch}/documents.parquet")
+    out = {r.doc_id: (r.class_id, r.n_links) for r in document_classes(spark, scratch).collect()}
+    assert out == {i: (i - i % 2, 1) if i < 200 else (i, 0) for i in range(2500)}
+
+
 def test_links_across_blocks():
     texts = [" ".join(f"w{i}" for i in range(40 + n)) for n in range(12)]
     sets = [shingles(t).tobytes() for t in texts]
