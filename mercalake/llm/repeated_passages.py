@@ -1,14 +1,14 @@
 """Byte-exact removal of passages that occur twice anywhere in a corpus.
 
-A passage repeats if two suffixes of the corpus agree in their first 400 bytes. Suffixes are
-sorted bucket by bucket, so memory holds one bucket at a time, and long ties are settled by
-a sample ranked beforehand: the places of every text whose remainder lies in a difference
+A passage repeats if two suffixes of the corpus agree in their first 400 bytes. A sample
+chooses the suffixes to look at: the places of every text whose remainder lies in a difference
 cover. Two equal passages always hold sampled places at the same distance from their
 starts, so a suffix without a tied sample behind it can't repeat and is never sorted. That
 leaves the neighbourhood of real repeats.
 
-Suffixes are ordered by a 64-bit hash of their first bytes. Within a bucket that order puts
-equal ones side by side just as the alphabetical one would, and keys keep one size.
+Suffixes are sorted bucket by bucket, so memory holds one bucket at a time. Their order is that
+of a 64-bit hash of all the bytes that have to agree, which puts equal ones side by side and
+keeps keys at one size. Equal hashes count as equal bytes.
 
 Exact copies of a text are found first and count as one text in all of this.
 """
