@@ -51,8 +51,8 @@ def named(name: str) -> Column:
     return F.when(value != "", value)
 
 
-def sdmx_observations(files: DataFrame) -> DataFrame:
-    """SDMX-CSV files in the landed observation shape, with ``fits`` and the ``line`` for a quarantine.
+def sdmx_observations(lines: DataFrame) -> DataFrame:
+    """The lines of SDMX-CSV files in the landed observation shape, with ``fits`` and the ``line`` for a quarantine.
 
     The dimensions stand between DATAFLOW and TIME_PERIOD; joined by dots they are the series key.
     """
@@ -61,22 +61,23 @@ def sdmx_observations(files: DataFrame) -> DataFrame:
     inner = F.regexp_extract(flow, r"^[^:]*:([^(]*)\(", 1)
     dimensions = F.slice("fields", (first + 1).cast("int"), F.greatest(end - first - 1, F.lit(0)).cast("int"))
     texts = ["FREQ", "TIME_PERIOD", "OBS_VALUE", "OBS_STATUS", "UNIT_MEAS", "UNIT_MULT", "TITLE"]
-    return csv_lines(files).where((first > 0) & (end > 0)).select(
+    return lines.where((first > 0) & (end > 0)).select(
         F.when(flow.rlike(r"^[^:]*:[^(]*\("), inner).otherwise(flow).alias("dataflow"),
         F.array_join(dimensions, ".").alias("series_key"), *[named(t).alias(t.lower()) for t in texts],
         F.col("path").alias("source_file"), "landed_at", "fits", "line",
     )
 
 
-def commodity_prices(files: DataFrame) -> DataFrame:
-    """Commodity price files as one price per code, country, unit, frequency and period.
+def commodity_prices(lines: DataFrame, file: str = "file_id") -> DataFrame:
+    """The lines of commodity price files as one price per code, country, unit, frequency and period.
 
     Header names count in any case and padding. The newest file that has a key gives its
-    price, even a missing one; within a file the greatest price counts.
+    price, even a missing one; within a file the greatest price counts. Of equally new files the
+    one greatest in the column ``file`` is the newest.
     """
-    lines = csv_lines(files).where("fits").withColumn("names", F.transform("names", lambda n: F.lower(F.trim(n))))
+    lines = lines.where("fits").withColumn("names", F.transform("names", lambda n: F.lower(F.trim(n))))
     prices = lines.select(
         *[named(header).alias(name) for name, header in PRICE_CODES.items()], named("time_period").alias("time_period"),
-        to_number(named("obs_value")).alias("obs_value"), "landed_at", "file_id",
+        to_number(named("obs_value")).alias("obs_value"), "landed_at", file,
     )
-    return last_write_wins(prices, PRICE_KEY, ["landed_at", "file_id", "obs_value"]).select(*PRICE_KEY, "obs_value")
+    return last_write_wins(prices, PRICE_KEY, ["landed_at", file, "obs_value"]).select(*PRICE_KEY, "obs_value")

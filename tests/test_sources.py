@@ -80,5 +80,5 @@ def test_a_newer_missing_price_replaces_an_older_one(spark):
     header = "Frequency.ID, INDICATOR.id ,Country.ID,unit.id,Time_Period,Obs_Value,Indicator\n"
     bodies = [(1, header + "M,P,W,U,2024-M01,1.5,x\nM,P,W,U,2024-M02,2,x"), (2, header + "M,P,W,U,2024-M01,NaN,x\nM,P\n")]
     files = spark.createDataFrame([(i, f"f{i}", STAMP, b) for i, b in bodies], "file_id BIGINT, path STRING, landed_at TIMESTAMP, body STRING")
-    prices = {r.time_period: r.obs_value for r in commodity_prices(files).collect()}
+    prices = {r.time_period: r.obs_value for r in commodity_prices(csv_lines(files)).collect()}
     assert prices == {"2024-M01": None, "2024-M02": 2.0}
