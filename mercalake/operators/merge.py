@@ -67,15 +67,23 @@ def max_id(target: DataFrame, id_col: str = "value_id") -> int:
     return scalar(target.select(F.coalesce(F.max(id_col), F.lit(0)))) or 0
 
 
+def stored_keys(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's keys that the target holds.
+
+    The target is only probed: if the batch is small enough to broadcast, the fact isn't shuffled.
+    So the batch should be a written table, whose size Spark knows.
+    """
+    return target.select(*OBSERVATION_KEY).join(batch.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_semi").distinct()
+
+
 def new_observations(target: DataFrame, batch: DataFrame, after: int | None = None) -> DataFrame:
     """Batch rows whose key the target lacks, as fact rows with ids that continue the stored sequence.
 
     The new rows are found once and written: numbering reads them twice, but never goes back
     to the target or the batch. Of a repeated key the greatest value counts.
     """
-    missing = batch.select(*OBSERVATION_KEY, F.col("value").cast("double")).join(
-        target.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti"
-    )
+    stored = publish(stored_keys(target, batch), "staging/stored_keys")
+    missing = batch.select(*OBSERVATION_KEY, F.col("value").cast("double")).join(stored, OBSERVATION_KEY, "left_anti")
     new = publish(last_write_wins(missing, OBSERVATION_KEY, ["value"]), "staging/new_observations")
     numbered = assign_sequence_ids(new, OBSERVATION_KEY, max_id(target) if after is None else after)
     return numbered.withColumn("is_latest", F.lit(False)).select(*OBSERVATION_COLUMNS)

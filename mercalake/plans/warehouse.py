@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercalake.operators import analytics, integrity, latest, merge, views
+from mercalake.operators.conform import stage_batch
 from mercalake.operators.dimensions import code_list_members, indicator_dimension
 from mercalake.operators.series import statistics_batch
 from mercalake.plans.registry import REPORT_AS_OF, facts_for
@@ -143,15 +144,8 @@ def registration_batch(
 ) -> DataFrame:
     """The month's registration facts summed per key, written once so that later steps
     (date bounds, merge, newest month) read the small result instead of recounting."""
-    return publish(merge.sum_per_key(facts_for(spark, data_dir, as_of, before)), "staging/registration_batch")
-
-
-def next_registrations(
-    spark: SparkSession, data_dir: str, target: DataFrame, as_of: dt.date, before: dt.date | None = None
-) -> DataFrame:
-    """The registration fact after a month's refresh of ``target``, not written yet."""
-    batch = registration_batch(spark, data_dir, as_of, before)
-    return latest.flag_month(merge.upsert_registrations(target, batch), latest.newest_month(target, batch))
+    facts = merge.sum_per_key(facts_for(spark, data_dir, as_of, before))
+    return stage_batch(facts, "date_key INT, fuel_id INT, market_id INT, value BIGINT", "registration_batch")
 
 
 def check_registrations(spark: SparkSession, data_dir: str, state: DataFrame) -> None:
@@ -173,7 +167,8 @@ def upsert_registrations(spark: SparkSession, data_dir: str, as_of: dt.date = RE
 
 def refresh_registrations(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Registration refresh: merge the month's counts, reflag the newest month, export the view."""
-    state = publish(next_registrations(spark, data_dir, _regs(spark, data_dir), as_of), "fact_registration")
+    batch = registration_batch(spark, data_dir, as_of)
+    state = publish(latest.upsert_and_flag_month(_regs(spark, data_dir), batch), "fact_registration")
     check_registrations(spark, data_dir, state)
     publish(views.registration_view(state), "export/registration_view")
     return state
@@ -190,22 +185,24 @@ def last_write_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics_batch(read_table(spark, data_dir, "sdmx_obs"))
 
 
+def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed statistics as a written batch, which merges read several times."""
+    return publish(last_write_per_key(spark, data_dir), "staging/observation_batch")
+
+
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed statistics merged into the observation fact; written to a new location."""
-    batch = publish(statistics_batch(read_table(spark, data_dir, "sdmx_obs")), "staging/observation_batch")
-    return publish(merge.upsert_observations(_obs(spark, data_dir), batch), "fact_observation")
+    return publish(merge.upsert_observations(_obs(spark, data_dir), _statistics(spark, data_dir)), "fact_observation")
 
 
 def insert_missing_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed statistics added only for keys the observation fact lacks."""
-    batch = statistics_batch(read_table(spark, data_dir, "sdmx_obs"))
-    return merge.insert_missing_observations(_obs(spark, data_dir), batch)
+    return merge.insert_missing_observations(_obs(spark, data_dir), _statistics(spark, data_dir))
 
 
 def assign_value_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence ids for the observation keys the landed statistics add."""
-    batch = statistics_batch(read_table(spark, data_dir, "sdmx_obs"))
-    return merge.new_observation_keys(_obs(spark, data_dir), batch)
+    return merge.new_observation_keys(_obs(spark, data_dir), _statistics(spark, data_dir))
 
 
 def registration_yoy_by_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,28 @@ def test_ids_and_counts_do_not_depend_on_shuffle_partitions(spark):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
         results.append((ids, counts))
     assert results[0] == results[1]
+
+
+def test_a_small_batch_never_shuffles_the_stored_fact(spark, scratch):
+    fact = spark.range(200_000).selectExpr(
+        "id AS value_id", "CAST(id % 39 AS INT) AS indicator_id", "CAST(20000000 + id AS INT) AS date_key",
+        "2 AS vehicle_type_id", "1D AS value", "false AS is_latest",
+    )
+    fact.write.parquet(f"{scratch}/fact")
+    batch(spark).write.parquet(f"{scratch}/batch")
+    stored, few = spark.read.parquet(f"{scratch}/fact"), spark.read.parquet(f"{scratch}/batch")
+    known = merge.stored_keys(stored, few)
+    merged = merge.upsert_observations(stored, few)
+    for df in (known, merged):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert merged.count() == 200_000 + 5
+
+
+def test_the_latest_month_is_found_within_the_query_that_flags_it(spark):
+    regs = spark.createDataFrame([(20240131, 0, 7, 1, True), (20240201, 0, 7, 1, False)], SCHEMAS["warehouse_regs"])
+    flagged = latest.flag_latest_month(regs)
+    assert "scalar-subquery" in flagged._jdf.queryExecution().optimizedPlan().toString()
+    assert latest.flag_latest_month(regs.limit(0)).collect() == []
+    impossible = regs.selectExpr("20240230 AS date_key", "fuel_id", "market_id", "value", "is_latest")
+    assert not any(r.is_latest for r in latest.flag_latest_month(impossible).collect())
