@@ -55,15 +55,10 @@ def bi_wide_view(fact: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
-
-def define_star_views(spark, table_paths: dict[str, str]) -> None:
-    """Register the star tables (name -> committed path) and their published views, the wide one included."""
-    for name, path in table_paths.items():
-        df = spark.read.parquet(path)
-        df.createOrReplaceTempView(name)
-        if name == "fact_observation":
-            observation_view(df).createOrReplaceTempView("observation_view")
-            indicators = spark.read.parquet(table_paths["dim_indicator"])
-            bi_wide_view(df, indicators).createOrReplaceTempView("bi_wide_view")
-        if name == "fact_registration":
-            registration_view(df).createOrReplaceTempView("registration_view")
+def define_star_views(tables: dict[str, DataFrame]) -> None:
+    """Register the star tables and their published views, the wide one included."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    observation_view(tables["fact_observation"]).createOrReplaceTempView("observation_view")
+    registration_view(tables["fact_registration"]).createOrReplaceTempView("registration_view")
+    bi_wide_view(tables["fact_observation"], tables["dim_indicator"]).createOrReplaceTempView("bi_wide_view")

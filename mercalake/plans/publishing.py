@@ -26,6 +26,8 @@ STATUS_SCHEMA = "table_name STRING, n_rows BIGINT"
 EXPORT_SCHEMA = "view_name STRING, written BOOLEAN, n_rows BIGINT"
 
 FACT_SCHEMAS = {"fact_observation": SCHEMAS["warehouse_obs"], "fact_registration": SCHEMAS["warehouse_regs"]}
+#: Observations are kept by indicator, registrations by month.
+FACT_PARTS = {"fact_observation": "indicator_id", "fact_registration": "date_key DIV 100"}
 DIMENSION_KEYS = {
     "dim_indicator": ["indicator_id"],
     "dim_vehicle_type": ["vehicle_type_id"],
@@ -35,6 +37,11 @@ DIMENSION_KEYS = {
 }
 
 
+def fact_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
+    """A stored fact, cut into the parts that a refresh changes or leaves."""
+    return VersionedTable(spark, root, name, FACT_PARTS[name])
+
+
 def seeded_dimensions(spark: SparkSession, fuels: DataFrame, markets: DataFrame) -> dict[str, DataFrame]:
     return {
         "dim_indicator": indicator_dimension(spark),
@@ -52,29 +59,24 @@ def bootstrap(spark: SparkSession, fuels: DataFrame, markets: DataFrame, root: s
     empty with their declared schema; existing rows are never changed, so a rerun
     adds nothing. Each table is committed to its own location.
     """
-    status = []
+    tables = {}
     for name, seed in seeded_dimensions(spark, fuels, markets).items():
         table = VersionedTable(spark, root, name)
         existing = table.current(seed.schema)
         if existing is None:
-            _, n = table.commit(seed)
+            table.commit(seed)
         else:
             missing = seed.join(existing.select(*DIMENSION_KEYS[name]), DIMENSION_KEYS[name], "left_anti")
-            if missing.limit(1).count():
-                _, n = table.commit(existing.unionByName(missing))
-            else:
-                n = existing.count()
-        status.append((name, n))
+            if not missing.isEmpty():
+                table.commit(existing.unionByName(missing))
+        tables[name] = table, seed.schema
     for name, ddl in FACT_SCHEMAS.items():
-        schema = StructType.fromDDL(ddl)
-        table = VersionedTable(spark, root, name)
-        existing = table.current(schema)
-        if existing is None:
-            _, n = table.commit(spark.createDataFrame([], schema))
-        else:
-            n = existing.count()
-        status.append((name, n))
-    views.define_star_views(spark, {name: VersionedTable(spark, root, name).latest_path() for name, _ in status})
+        table, schema = fact_table(spark, root, name), StructType.fromDDL(ddl)
+        if not table.version():
+            table.commit(spark.createDataFrame([], schema))
+        tables[name] = table, schema
+    views.define_star_views({name: table.current(schema) for name, (table, schema) in tables.items()})
+    status = [(name, sum(n for _, n in table.homes().values())) for name, (table, _) in tables.items()]
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 

@@ -8,6 +8,7 @@ the lineage so that lost executors only recompute from the written table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -86,52 +87,79 @@ def publish_split(df: DataFrame, flag: str, name: str) -> tuple[DataFrame, DataF
     return tuple(back.where(F.col("_part") == part).drop("_part") for part in ("kept", "quarantined"))
 
 
-MANIFEST_SCHEMA = "version INT, path STRING, n_rows BIGINT"
+MANIFEST_SCHEMA = "version INT, part STRING, path STRING, n_rows BIGINT"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 class VersionedTable:
-    """A table whose states are written side by side, each to its own folder.
+    """A table whose states are kept side by side and share the folders of what didn't change.
 
-    A small manifest (one row per committed state) names the current state, so a
-    writer never overwrites the folder readers use, and a rerun simply commits a new
-    state. Lost executors recompute from committed folders only.
+    A table may be cut into parts, such as months, by an SQL expression over its columns. A
+    commit writes the parts it is given to a new folder; a small manifest then names, for
+    every part, the folder that holds it in this state. So no writer ever touches a folder that
+    readers use, a run that changes one part writes one part, and a commit that was stopped
+    leaves the last state as it was.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, part: str | None = None):
         self.spark = spark
         self.name = name
+        self.part = part
         self.base = f"{root.rstrip('/')}/{name}"
         self.manifest = f"{self.base}/_manifest"
 
-    def _versions(self):
+    def _entries(self) -> list:
         from pyspark.errors import AnalysisException
 
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).orderBy("version").collect()
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).collect()
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
 
-    def latest_path(self) -> str | None:
-        versions = self._versions()
-        return versions[-1]["path"] if versions else None
+    def version(self) -> int:
+        """The number of the current state, 0 before the first."""
+        return max((e["version"] for e in self._entries()), default=0)
+
+    def homes(self) -> dict[str | None, tuple[str, int]]:
+        """Folder and number of rows of each part in the current state."""
+        entries = self._entries()
+        last = max((e["version"] for e in entries), default=0)
+        return {e["part"]: (e["path"], e["n_rows"]) for e in entries if e["version"] == last}
 
     def current(self, schema) -> DataFrame | None:
-        path = self.latest_path()
-        return None if path is None else self.spark.read.schema(schema).parquet(path)
+        paths = [path for path, _ in self.homes().values()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else None
+
+    def commit(self, df: DataFrame, parts: Collection | None = None) -> DataFrame:
+        """Write ``df`` and make it the current state; returns what was written.
 
-    def commit(self, df: DataFrame) -> tuple[DataFrame, int]:
-        versions = self._versions()
-        version = (versions[-1]["version"] + 1) if versions else 1
+        With ``parts``, ``df`` replaces only those, and the others stay where they are. Without
+        any to replace, the current state stays as it is.
+        """
+        version, homes = self.version() + 1, self.homes()
         path = f"{self.base}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        n = write_counted(df, path)
-        self.spark.createDataFrame([(version, path, n)], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest)
-        return self.spark.read.schema(df.schema).parquet(path), n
+        if self.part is None:
+            fresh = {None: (path, write_counted(df, path))}
+        else:
+            # One small row per part comes back: which there are, and how many rows each has.
+            df.withColumn("part", F.expr(self.part).cast("string")).write.mode("errorifexists").partitionBy("part").parquet(path)
+            written = self.spark.read.schema("part STRING").parquet(path).groupBy("part").count().collect()
+            counts = {r["part"] or NULL_PART: r["count"] for r in written}
+            fresh = {part: (f"{path}/part={part}", n) for part, n in counts.items()}
+        kept = {} if parts is None else {p: home for p, home in homes.items() if p is not None and p not in set(map(str, parts))}
+        state = kept | fresh or {None: (path, 0)}
+        rows = [(version, part, *home) for part, home in state.items()]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest)
+        return self.spark.read.schema(df.schema).parquet(*[home for home, _ in fresh.values()] or [path])
 
     def superseded(self, keep: int = 2) -> list[str]:
-        """Folders of all but the last ``keep`` states, for the clean-up job of whoever runs the warehouse.
+        """Folders that none of the last ``keep`` states uses, for the clean-up job of whoever runs the warehouse.
 
         Nothing is removed here: an older state may still be read by a running query.
         """
-        return [v["path"] for v in self._versions()[:-keep]]
+        entries = self._entries()
+        kept = sorted({e["version"] for e in entries})[-keep:]
+        in_use = {e["path"] for e in entries if e["version"] in kept}
+        return sorted({e["path"] for e in entries} - in_use)

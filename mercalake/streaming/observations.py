@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mercalake.operators import latest, series
 from mercalake.operators.merge import OBSERVATION_COLUMNS, max_id
 from mercalake.sources.tables import SCHEMAS, read_table, schema_of, table_path
-from mercalake.storage import file_glob, new_location
+from mercalake.storage import VersionedTable, file_glob, new_location
 from mercalake.streaming.batches import batch_path, last_batch, read_batch, run_available
 
 SERIES = latest.OBSERVATION_SERIES
@@ -27,11 +27,21 @@ MANIFEST_SCHEMA = "indicator_id INT, vehicle_type_id INT, path STRING, last_id B
 Homes = dict[tuple[int, int], str]
 
 
+def initial_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, "initial", "indicator_id")
+
+
+def initial_fact(spark: SparkSession, root: str) -> DataFrame:
+    return initial_table(spark, root).current(STATE_SCHEMA)
+
+
 def manifest_after(spark: SparkSession, root: str, batch_id: int) -> tuple[Homes, int]:
     """Where each touched series lies after a batch, and the greatest id; the start for a batch before the first."""
-    rows = read_batch(spark, f"{root}/manifest", batch_id, MANIFEST_SCHEMA) if batch_id >= 0 else []
+    if batch_id < 0:
+        return {}, max_id(initial_fact(spark, root))
+    rows = read_batch(spark, f"{root}/manifest", batch_id, MANIFEST_SCHEMA)
     if not rows:
-        return {}, max_id(spark.read.schema(STATE_SCHEMA).parquet(f"{root}/initial"))
+        raise FileNotFoundError(f"batch {batch_id} left no manifest under {root}; the next one can't go on from it")
     return {(r.indicator_id, r.vehicle_type_id): r.path for r in rows if r.path}, rows[0].last_id
 
 
@@ -43,9 +53,12 @@ def is_series(wanted: list[tuple[int, int]]) -> F.Column:
 
 def series_rows(spark: SparkSession, root: str, homes: Homes, wanted: list[tuple[int, int]]) -> DataFrame:
     """The current rows of some series, each read from the folder that holds it."""
+    start = initial_table(spark, root).homes()
     by_path: dict[str, list[tuple[int, int]]] = {}
     for key in wanted:
-        by_path.setdefault(homes.get(key, f"{root}/initial"), []).append(key)
+        path = homes.get(key) or start.get(str(key[0]), (None, 0))[0]
+        if path:
+            by_path.setdefault(path, []).append(key)
     rows = spark.createDataFrame([], STATE_SCHEMA)
     for path, own in by_path.items():
         rows = rows.unionByName(spark.read.schema(STATE_SCHEMA).parquet(path).where(is_series(own)))
@@ -70,23 +83,13 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     reduced.unpersist()
 
 
-def read_optional_folder(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(STATE_SCHEMA).parquet(path)
-        df.schema
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
 def prepare_initial(spark: SparkSession, initial: DataFrame, root: str) -> None:
-    """Write the starting fact once, with its flags recomputed, unless a restart finds it."""
-    if read_optional_folder(spark, f"{root}/initial") is None:
-        latest.flag_latest_per_series(initial).write.mode("errorifexists").partitionBy(
-            "indicator_id"
-        ).parquet(f"{root}/initial")
+    """Write the starting fact once, with its flags recomputed, unless a restart finds it whole.
+
+    What a stopped write left behind was never committed, and doesn't count.
+    """
+    if not initial_table(spark, root).version():
+        initial_table(spark, root).commit(latest.flag_latest_per_series(initial))
 
 
 def start_refresh(spark: SparkSession, source: str, initial: DataFrame, root: str, max_files_per_trigger: int | None = None):
@@ -107,7 +110,7 @@ def latest_state(spark: SparkSession, root: str) -> DataFrame:
     """The current observation fact after every committed batch."""
     last = last_batch(spark, f"{root}/manifest", MANIFEST_SCHEMA)
     homes, _ = manifest_after(spark, root, -1 if last is None else last)
-    initial = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/initial").select(*OBSERVATION_COLUMNS)
+    initial = initial_fact(spark, root).select(*OBSERVATION_COLUMNS)
     if not homes:
         return initial
     untouched = initial.where(~F.coalesce(is_series(list(homes)), F.lit(False)))

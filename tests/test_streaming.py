@@ -5,6 +5,7 @@ import shutil
 import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from mercalake.operators import latest, merge, series
 from mercalake.operators.registrations import count_registrations, qualifying, reporting_window
@@ -161,6 +162,22 @@ def test_a_later_delivery_of_every_row_changes_nothing(spark, scratch):
     assert results[0] == results[1]
 
 
+def test_a_stopped_first_write_is_done_again(spark, scratch):
+    root, initial = f"{scratch}/state", read_table(spark, SOURCE, "warehouse_obs")
+    os.makedirs(f"{root}/initial/v000001-stopped/_temporary/0")  # what a killed write leaves behind
+    observations.prepare_initial(spark, initial, root)
+    assert observations.latest_state(spark, root).count() == initial.count() > 0
+    observations.prepare_initial(spark, initial.limit(0), root)
+    assert observations.latest_state(spark, root).count() == initial.count()
+
+
+def test_a_lost_manifest_stops_the_stream(spark, scratch):
+    root = f"{scratch}/state"
+    observations.prepare_initial(spark, read_table(spark, SOURCE, "warehouse_obs"), root)
+    with pytest.raises(FileNotFoundError, match="batch 4"):
+        observations.refresh_batch(spark, read_table(spark, SOURCE, "sdmx_obs"), 5, root)
+
+
 def test_a_batch_reads_no_more_files_as_history_grows(spark, scratch):
     root, read = f"{scratch}/state", []
     observations.prepare_initial(spark, read_table(spark, SOURCE, "warehouse_obs"), root)
