@@ -139,6 +139,11 @@ STAT_SHEET_FEEDS: dict[str, int] = {
     "istat/energy": 6,
     "istat/inflation": 6,
 }
+#: The indicators that each of those folders gives.
+STAT_SHEET_INDICATORS: dict[str, tuple[int, ...]] = {
+    "istat/gdp": (1,), "istat/gdp_growth": (2,), "istat/unemployment": (3,), "istat/inflation": (4,),
+    "istat/confidence": (5,), "istat/energy": (7, 8),
+}
 PRICE_SHEET = "Prezzi Medi"
 PRICE_SHEET_HEADER_ROW = 5
 FREIGHT_HEADER_ROW = 1
@@ -148,6 +153,7 @@ GDP_ROW_LABEL = "Prodotto interno lordo ai prezzi di mercato"
 GDP_GROWTH_ROW_LABEL = "Spesa per consumi finali nazionali"
 UNEMPLOYMENT_ROW = ("Totale", "15-74 anni")
 ENERGY_ROW_PREFIXES: dict[str, int] = {"[ENRGY_5DG]": 7, "[FUELS_5DG]": 8}
+CONFIDENCE_LABEL = "Clima di fiducia delle imprese (IESI)"
 INFLATION_ROW_LABEL = "[00] Indice generale"
 QUARTERLY_SKIPPED_ROWS: list[int] = [8, 9, 13]
 

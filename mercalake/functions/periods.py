@@ -128,8 +128,7 @@ def utc_date(col: Column | str) -> Column:
 
 def month_start_key(col: Column | str, months_back: int = 0) -> Column:
     """Key of the first day of the month ``months_back`` months before the date's month."""
-    first = F.add_months(F.trunc(_c(col), "month"), -months_back)
-    return date_key(first)
+    return date_key(reporting_period(col, months_back))
 
 
 def in_calendar(key: Column | str, start: str, end: str) -> Column:
@@ -146,14 +145,6 @@ def month_number(col: Column | str) -> Column:
     return F.try_element_at(names, F.lower(F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")))
 
 
-def month_name(col: Column | str) -> Column:
-    """Month number 1-12 to its capitalised Italian name."""
-    from mercalake.codes import ITALIAN_MONTHS
-
-    names = F.array(*[F.lit(m.capitalize()) for m in ITALIAN_MONTHS])
-    return F.try_element_at(names, _c(col).cast("int"))
-
-
 def reporting_period(as_of: Column | str, lag: int) -> Column:
-    """First day of the month ``lag`` months before ``as_of``'s month."""
+    """First day of the month ``lag`` months before that of ``as_of``."""
     return F.add_months(F.trunc(_c(as_of), "month"), -lag)

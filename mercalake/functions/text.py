@@ -51,26 +51,3 @@ def round_even(col: Column | str, places: int = 2) -> Column:
     c = _c(col)
     scale = float(10**places)
     return F.when(c.isNotNull() & ~F.isnan(c), F.rint(c * scale) / scale)
-
-
-def clean_label(col: Column | str, case: str | None = None) -> Column:
-    """Trimmed label, optionally upper-cased (``"upper"``) or lower-cased (``"lower"``)."""
-    t = strip(col)
-    if case == "upper":
-        return F.upper(t)
-    if case == "lower":
-        return F.lower(t)
-    return t
-
-
-def replace_labels(col: Column | str, mapping: dict[str, str]) -> Column:
-    """Whole-value replacement from ``mapping``; other values pass through unchanged."""
-    if not mapping:
-        return _c(col)
-    lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(lookup, _c(col)), _c(col))
-
-
-def default_label(col: Column | str, default: str) -> Column:
-    """NULL replaced by ``default`` (an unknown fuel becomes 'ND', an unknown market 'SCONOSCIUTO')."""
-    return F.coalesce(_c(col), F.lit(default))

@@ -7,6 +7,9 @@ on the row; one plan reads every workbook at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,11 @@ from mercalake import codes
 from mercalake.functions.periods import (
     key_of,
     key_text_date,
+    month_number,
     month_start_key,
     plain_month_key,
     quarter_end_key,
+    reporting_period,
     utc_date,
     year_key,
 )
@@ -154,11 +159,6 @@ def price_delta_series(cells: DataFrame) -> DataFrame:
     )
 
 
-def _month_number(text: Column) -> Column:
-    names = F.create_map(*[x for i, m in enumerate(codes.ITALIAN_MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    return F.try_element_at(names, F.lower(strip(text)))
-
-
 def _market_sheets(cells: DataFrame, kinds: list[str]) -> DataFrame:
     """Cells of the market sheets of the given kinds, tagged with kind, vehicle type and header row."""
     names = [f"{v}-{k} MERCATO" for v in codes.MARKET_SHEET_VEHICLES for k in kinds]
@@ -185,10 +185,10 @@ def _effect_rows(sheets: DataFrame) -> DataFrame:
 
 def _month_columns(sheets: DataFrame) -> DataFrame:
     """Header columns 3 to 14 that name a month, with the report year from the file date."""
-    report = F.add_months(F.trunc(utc_date("modified_at"), "month"), -1)
+    report = reporting_period(utc_date("modified_at"), 1)
     return (
         sheets.where((F.col("row_no") == F.col("header_row")) & F.col("col_no").between(3, 14))
-        .select(*SHEET, "col_no", _month_number(F.col("text")).alias("month"), F.year(report).alias("report_year"))
+        .select(*SHEET, "col_no", month_number("text").alias("month"), F.year(report).alias("report_year"))
         .where(F.col("month").isNotNull())
     )
 
@@ -313,3 +313,67 @@ def wide_yearly_series(cells: DataFrame) -> DataFrame:
         *SHEET, "row_no", F.lit(4).alias("indicator_id")
     )
     return _stat_output(_melt(c, rows, cols, keep_missing=True), ["file", "date_key"])
+
+
+STAT_SERIES = (wide_quarterly_series, wide_unemployment_series, long_confidence_series, wide_energy_series, wide_yearly_series)
+
+
+def _expected_labels() -> Column:
+    """The indicators of a statistical sheet's folder; empty for other files."""
+    feed = feed_of(F.col("file"))
+    found = F.array().cast("array<int>")
+    for name, indicators in codes.STAT_SHEET_INDICATORS.items():
+        found = F.when(feed == name, F.array(*map(F.lit, indicators))).otherwise(found)
+    return found
+
+
+def _labelled_indicator() -> Column:
+    """The indicator whose label stands in a row with the texts ``first`` and ``second``, NULL for other rows."""
+    feed, first, second = feed_of(F.col("file")), F.col("first"), F.col("second")
+    below = F.col("row_no") > F.col("header_row")
+    counted = below & ~F.col("row_no").isin(*codes.QUARTERLY_SKIPPED_ROWS)
+    total, band = codes.UNEMPLOYMENT_ROW
+    found = (
+        F.when((feed == "istat/gdp") & counted & (first == codes.GDP_ROW_LABEL), 1)
+        .when((feed == "istat/gdp_growth") & counted & (first == codes.GDP_GROWTH_ROW_LABEL), 2)
+        .when((feed == "istat/unemployment") & below & (first == total) & (second == band), 3)
+        .when((feed == "istat/inflation") & below & (first == codes.INFLATION_ROW_LABEL), 4)
+        .when((feed == "istat/confidence") & (F.col("row_no") == F.col("header_row")) & (second == codes.CONFIDENCE_LABEL), 5)
+    )
+    for prefix, indicator in codes.ENERGY_ROW_PREFIXES.items():
+        found = found.when((feed == "istat/energy") & below & first.startswith(prefix), indicator)
+    return found
+
+
+def statistical_labels(cells: DataFrame) -> DataFrame:
+    """Per statistical sheet file and indicator: how often the indicator's label stands where it belongs.
+
+    ``status`` is ``ok`` for once, else ``missing`` or ``repeated``: the values under such a label
+    can't be told apart from those of another series.
+    """
+    c = _cells_under(cells, "istat/")
+    text = lambda col: F.max(F.when(F.col("col_no") == col, strip("text")))
+    rows = c.where("col_no < 2").groupBy(*SHEET, "row_no").agg(text(0).alias("first"), text(1).alias("second"))
+    found = rows.withColumn("header_row", header_row()).select("file", _labelled_indicator().alias("indicator_id"))
+    counts = found.where("indicator_id IS NOT NULL").groupBy("file", "indicator_id").agg(F.count(F.lit(1)).alias("n_labels"))
+    expected = c.select("file").distinct().select("file", F.explode(_expected_labels()).alias("indicator_id"))
+    n = F.coalesce("n_labels", F.lit(0))
+    return expected.join(counts, ["file", "indicator_id"], "left").select(
+        "file", "indicator_id", n.cast("bigint").alias("n_labels"),
+        F.when(n == 0, "missing").when(n == 1, "ok").otherwise("repeated").alias("status"),
+    )
+
+
+def trusted_series(cells: DataFrame, series: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The values of a statistical series, without files whose label is missing or repeated."""
+    ok = statistical_labels(cells).where("status = 'ok'")
+    return series(cells).join(ok.select("file", "indicator_id"), ["file", "indicator_id"], "left_semi")
+
+
+def statistical_sheet_check(cells: DataFrame) -> DataFrame:
+    """The label report with the number of values that each file gives to the load."""
+    values = reduce(DataFrame.unionByName, [trusted_series(cells, series) for series in STAT_SERIES])
+    loaded = values.groupBy("file", "indicator_id").agg(F.count("value").alias("n_values"))
+    return statistical_labels(cells).join(loaded, ["file", "indicator_id"], "left").select(
+        "file", "indicator_id", "n_labels", "status", F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values")
+    )

@@ -58,3 +58,8 @@ def wide_energy_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.wide_yearly_series(_cells(spark, data_dir))
+
+
+def statistical_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statistical sheets carry the label of their indicator, and how many values they give."""
+    return sheets.statistical_sheet_check(_cells(spark, data_dir))

@@ -83,3 +83,32 @@ def test_headers_name_blank_columns_and_newest_file(spark):
     newest = [tuple(r) for r in sheets.newest_files(c).collect()]
     assert newest == [("freight", "freight/a.xlsx", MOD, 2)]
     assert [tuple(r) for r in sheets.freight_series(c).collect()] == [("freight/a.xlsx", 35, 20240105, 2, 1200.5)]
+
+
+def test_statistical_sheets_are_loaded_only_under_their_own_label(spark):
+    # Made-up sheets: one as it should be, one whose label changed, one that has it twice.
+    def gdp(file, labels):
+        heads = [cell(file, "S", 7, 0, "Tempo"), cell(file, "S", 7, 1, "2024-Q1"), cell(file, "S", 7, 2, "2024-Q2")]
+        rows = [(row, label) for row, label in enumerate(labels, 10)]
+        return heads + [cell(file, "S", r, c, t) for r, label in rows for c, t in ((0, label), (1, "5.5"), (2, ".."))]
+
+    def confidence(file, label):
+        return [cell(file, "S", 7, 0, "Tempo"), cell(file, "S", 7, 1, label), cell(file, "S", 8, 0, "2024-01"), cell(file, "S", 8, 1, "99")]
+
+    right, label = "Prodotto interno lordo ai prezzi di mercato", "Clima di fiducia delle imprese (IESI)"
+    rows = cells(spark, [
+        *gdp("istat/gdp/a.xlsx", ["Altro", f" {right} "]), *gdp("istat/gdp/b.xlsx", [f"{right} (milioni)"]),
+        *gdp("istat/gdp/c.xlsx", [right, right]), *gdp("istat/gdp/d.xlsx", ["Altro", "Altro", "Altro", right]),
+        *confidence("istat/confidence/a.xlsx", label), *confidence("istat/confidence/b.xlsx", "Clima di fiducia dei consumatori"),
+        cell("istat/energy/a.xlsx", "S", 6, 0, "Tempo"), cell("istat/energy/a.xlsx", "S", 7, 0, "[ENRGY_5DG] Beni energetici"),
+        cell("istat/other/a.xlsx", "S", 6, 0, "Tempo"), cell("freight/a.xlsx", "S", 1, 0, "idData"),
+    ])
+    report = sorted(tuple(r) for r in sheets.statistical_sheet_check(rows).collect())
+    assert report == [
+        ("istat/confidence/a.xlsx", 5, 1, "ok", 1), ("istat/confidence/b.xlsx", 5, 0, "missing", 0),
+        ("istat/energy/a.xlsx", 7, 1, "ok", 0), ("istat/energy/a.xlsx", 8, 0, "missing", 0),
+        ("istat/gdp/a.xlsx", 1, 1, "ok", 1), ("istat/gdp/b.xlsx", 1, 0, "missing", 0),
+        ("istat/gdp/c.xlsx", 1, 2, "repeated", 0), ("istat/gdp/d.xlsx", 1, 0, "missing", 0),
+    ]
+    loaded = sheets.trusted_series(rows, sheets.long_confidence_series).collect()
+    assert [(r.file, r.indicator_id, r.value) for r in loaded] == [("istat/confidence/a.xlsx", 5, 99.0)]
