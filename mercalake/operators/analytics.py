@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercalake import codes
 from mercalake.functions.periods import key_date, year_month
+from mercalake.functions.text import to_number
 from mercalake.operators.joins import join_small
 from mercalake.operators.merge import last_write_wins
 
@@ -152,3 +153,40 @@ def latest_values(fact: DataFrame) -> DataFrame:
         F.col("_newest.value_id").alias("value_id"),
         F.col("_newest.value").alias("value"),
     )
+
+
+def yearly_change(monthly: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(keys, month, change): each month's value over that of a year earlier, minus 1; months are counted on."""
+    before = monthly.select(*keys, (F.col("month") + 12).alias("month"), F.col(value).alias("_before"))
+    change = F.col(value) / F.col("_before") - 1
+    return monthly.join(before, [*keys, "month"]).where(f"_before != 0 AND {value} IS NOT NULL").select(*keys, "month", change.alias("change"))
+
+
+def leading_indicators(obs: DataFrame, regs_fact: DataFrame, lags: int = 12, least_pairs: int = 24) -> DataFrame:
+    """How closely each landed monthly statistic moves with registrations ``lag`` months later.
+
+    Both sides are compared as yearly change. The registrations, one row a month, are
+    broadcast; the statistics are reduced to one row per series and month before they are
+    multiplied by the lags.
+    """
+    form = r"^(\d{4})-M?(0[1-9]|1[0-2])$"
+    part = lambda n: F.regexp_extract("time_period", form, n).cast("int")
+    series = ["dataflow", "series_key"]
+    values = last_write_wins(
+        obs.where(F.col("time_period").rlike(form)).select(*series, (part(1) * 12 + part(2)).alias("month"), to_number("obs_value").alias("value"), "landed_at"),
+        [*series, "month"], ["landed_at", "value"],
+    ).drop("landed_at")
+    monthly = with_real_day(regs_fact).groupBy((F.year("_day") * 12 + F.month("_day")).alias("month")).agg(F.sum("value").alias("total"))
+    registrations = yearly_change(monthly, [], "total").select("month", F.col("change").alias("registrations"))
+    pairs = (
+        yearly_change(values, series, "value").withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(lags))))
+        .withColumn("month", F.col("month") + F.col("lag"))
+        .join(F.broadcast(registrations), "month")  # one row per calendar month
+    )
+    flat = lambda column: F.min(column) == F.max(column)
+    return (
+        pairs.groupBy(*series, "lag").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.when(~(flat("change") | flat("registrations")), F.corr("change", "registrations")).alias("correlation"),
+        ).where(F.col("n") >= least_pairs)
+    )

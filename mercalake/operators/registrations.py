@@ -226,6 +226,29 @@ def completeness(qualified: DataFrame, approvals: DataFrame, time_zone: str) ->
     )
 
 
+def nowcast(delays: DataFrame, last_month: str) -> DataFrame:
+    """Expected final registrations per register and month, from how late earlier months were reported.
+
+    ``delays`` holds counts ``n`` per register, year_month and delay_months, known by the end of
+    ``last_month``. All months old enough tell by how much a count grows from one month of delay
+    to the next; a month is projected by the growth still ahead of it (chain ladder).
+    """
+    number = lambda month: F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+    aged = delays.withColumn("age", number(F.lit(last_month)) - number(F.col("year_month")))
+    up_to = lambda delay: F.sum(F.when(F.col("delay_months") <= delay, F.col("n")).otherwise(0))
+    growth = (
+        aged.where("age > 0").withColumn("delay", F.explode(F.sequence(F.lit(1), F.col("age"))))
+        .groupBy("register", "delay").agg(up_to(F.col("delay")).alias("now"), up_to(F.col("delay") - 1).alias("before"))
+        .select(F.col("register").alias("_register"), "delay", F.when(F.col("before") > 0, F.col("now") / F.col("before")).otherwise(1.0).alias("growth"))
+    )
+    known = aged.groupBy("register", "year_month", "age").agg(F.sum("n").alias("n_known"))
+    ahead = known.join(growth, (F.col("register") == F.col("_register")) & (F.col("delay") > F.col("age")), "left")
+    expected = F.col("n_known") * F.coalesce(F.product("growth"), F.lit(1.0))
+    return ahead.groupBy("register", "year_month", "n_known").agg(expected.alias("n_expected")).withColumn(
+        "share_known", F.col("n_known") / F.col("n_expected")
+    )
+
+
 def maker_shares(qualified: DataFrame, approvals: DataFrame, markets: DataFrame) -> DataFrame:
     """Registrations per month, market and maker, with the maker's share and rank in that market."""
     per_code = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercalake import codes
-from mercalake.functions.periods import any_period_key, coded_month_key, day_key, period_key, quarter_label
+from mercalake.functions.periods import any_period_key, coded_month_key, day_key, key_of, period_key, quarter_label
 from mercalake.functions.text import is_decimal, is_missing_text, round_even, strip, to_integer, to_number
 from mercalake.operators.merge import last_write_wins
 
@@ -54,32 +54,34 @@ def _latest_landing(df: DataFrame, keys: list[str]) -> DataFrame:
     return last_write_wins(df, keys, ["landed_at", "value"])
 
 
-def macro_series(obs: DataFrame) -> DataFrame:
-    """The seven configured national series as (indicator, series key, day key) values."""
-    rows = macro_rows(obs).select(
-        F.col("indicator_id").cast("int"),
+def _keyed(rows: DataFrame, indicator: Column, key: Column) -> DataFrame:
+    """Landed rows as indicator values, without those whose period has no key."""
+    return rows.select(
+        indicator.cast("int").alias("indicator_id"),
         "series_key",
-        period_key("time_period").alias("date_key"),
+        key.alias("date_key"),
         F.lit(codes.NOT_APPLICABLE_VEHICLE).alias("vehicle_type_id"),
         to_number("obs_value").alias("value"),
         "landed_at",
-    )
-    keyed = rows.where(F.col("date_key").isNotNull())
-    return _latest_landing(keyed, ["indicator_id", "series_key", "date_key"])
+    ).where(F.col("date_key").isNotNull())
+
+
+def _macro_values(obs: DataFrame) -> DataFrame:
+    return _keyed(macro_rows(obs), F.col("indicator_id"), period_key("time_period"))
+
+
+def _policy_values(obs: DataFrame) -> DataFrame:
+    return _keyed(policy_rate_rows(obs), F.lit(codes.POLICY_RATE_SERIES[0]), day_key("time_period"))
+
+
+def macro_series(obs: DataFrame) -> DataFrame:
+    """The seven configured national series as (indicator, series key, day key) values."""
+    return _latest_landing(_macro_values(obs), ["indicator_id", "series_key", "date_key"])
 
 
 def policy_rate_series(obs: DataFrame) -> DataFrame:
     """Main refinancing rate on each day of change; days between are not filled."""
-    indicator_id, _, _ = codes.POLICY_RATE_SERIES
-    rows = policy_rate_rows(obs).select(
-        F.lit(indicator_id).alias("indicator_id"),
-        "series_key",
-        day_key("time_period").alias("date_key"),
-        F.lit(codes.NOT_APPLICABLE_VEHICLE).alias("vehicle_type_id"),
-        to_number("obs_value").alias("value"),
-        "landed_at",
-    )
-    latest = _latest_landing(rows.where(F.col("date_key").isNotNull()), ["date_key"])
+    latest = _latest_landing(_policy_values(obs), ["date_key"])
     day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     return latest.select(
         "indicator_id", "series_key", "date_key", "vehicle_type_id", quarter_label(day).alias("quarter"),
@@ -97,6 +99,63 @@ def statistics_batch(obs: DataFrame) -> DataFrame:
     return last_write_wins(both, OBS_KEY, ["landed_at", "series_key"]).select(*cols)
 
 
+def value_history(obs: DataFrame) -> DataFrame:
+    """Every value that each warehouse key has had, with the time from when and until when it held.
+
+    Of what lands at one time, the greatest series key counts, then the greatest value. Landings
+    that repeat the value before them don't start a new row; the last value has no end.
+    """
+    landed = last_write_wins(_macro_values(obs).unionByName(_policy_values(obs)), [*OBS_KEY, "landed_at"], ["series_key", "value"])
+    in_order = Window.partitionBy(*OBS_KEY).orderBy("landed_at")
+    before = F.lag(F.struct("value")).over(in_order)
+    changed = landed.withColumn("_before", before).where("_before IS NULL OR NOT (_before.value <=> value)")
+    return changed.select(
+        *OBS_KEY, F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(in_order).alias("valid_to"), "value"
+    )
+
+
+def _period_number(time_period: Column) -> Column:
+    """Periods of a frequency counted on without a hole; NULL if the text isn't of the row's frequency."""
+    part = lambda pattern, n: F.regexp_extract(time_period, pattern, n).cast("int")
+    forms = {"A": (r"^(\d{4})()$", 1), "Q": (r"^(\d{4})-[Qq]([1-4])$", 4), "M": (r"^(\d{4})-M?(0[1-9]|1[0-2])$", 12)}
+    number = F.lit(None).cast("int")
+    for freq, (pattern, per_year) in forms.items():
+        within = part(pattern, 2) - 1 if per_year > 1 else F.lit(0)
+        number = F.when((F.col("freq") == freq) & time_period.rlike(pattern), part(pattern, 1) * per_year + within).otherwise(number)
+    return number
+
+
+def _first_day(number: Column) -> Column:
+    """The first day of a numbered period as a day key."""
+    per_year = F.when(F.col("freq") == "A", 1).when(F.col("freq") == "Q", 4).otherwise(12)
+    month = (number % per_year) * (12 / per_year).cast("int") + 1
+    return key_of(F.floor(number / per_year), month).cast("int")
+
+
+def series_gaps(obs: DataFrame) -> DataFrame:
+    """Stretches of periods without a value between two that have one, per landed series.
+
+    A period counts by its latest landing. The windows run over one row per period, which the
+    calendar bounds, however often a period was delivered.
+    """
+    series = ["dataflow", "series_key", "freq"]
+    periods = (
+        obs.select(*series, _period_number(F.col("time_period")).alias("at"), "landed_at", to_number("obs_value").isNotNull().alias("filled"))
+        .where("at IS NOT NULL").groupBy(*series, "at").agg(F.max(F.struct("landed_at", "filled"))["filled"].alias("filled"))
+    )
+    in_order = Window.partitionBy(*series).orderBy("at")
+    filled = periods.withColumn("place", F.row_number().over(in_order)).where("filled")
+    following = lambda column: F.lead(column).over(in_order)
+    return (
+        filled.select(*series, "at", following("at").alias("next"), (following("place") - F.col("place") - 1).alias("delivered"))
+        .where("next > at + 1")
+        .select(
+            *series, _first_day(F.col("at") + 1).alias("first_date_key"), _first_day(F.col("next") - 1).alias("last_date_key"),
+            F.expr("CAST(next - at - 1 AS BIGINT)").alias("n_missing"), F.expr("CAST(next - at - 1 - delivered AS BIGINT)").alias("n_undelivered"),
+        )
+    )
+
+
 def sdmx_rejects(obs: DataFrame) -> DataFrame:
     """Configured-series rows whose period cannot be keyed or whose value is not a number."""
     cols = ["dataflow", "series_key", "time_period", "obs_value", "landed_at"]

@@ -9,6 +9,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercalake.codes import DATE_KEY_FLOOR
 from mercalake.operators import registrations as regs_ops
@@ -132,6 +133,17 @@ def registration_completeness(spark: SparkSession, data_dir: str, as_of: dt.date
     return regs_ops.completeness(qualified, approvals, spark.conf.get("spark.sql.session.timeZone"))
 
 
+def registration_nowcast(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Expected final registrations of each month, so that the newest months compare fairly."""
+    regs, approvals, _, _, cancels = _inputs(spark, data_dir)
+    start, end = regs_ops.reporting_window(as_of)
+    known = regs.where(F.col("extracted_at") < F.lit(dt.datetime.combine(end, dt.time(), dt.timezone.utc)))
+    qualified = regs_ops.qualifying(known, cancels, start, end, also=("extracted_at",))
+    within = qualified.where((F.col("reg_date") >= F.lit(start)) & (F.col("reg_date") < F.lit(end)))
+    delays = regs_ops.completeness(within, approvals, spark.conf.get("spark.sql.session.timeZone"))
+    return regs_ops.nowcast(delays, f"{end - dt.timedelta(days=1):%Y-%m}")
+
+
 def maker_market_share(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Monthly league table of vehicle makers within every market."""
     regs, approvals, markets, _, cancels = _inputs(spark, data_dir)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercalake.operators import series
+from mercalake.operators import analytics, series
 from mercalake.sources import csv_bodies
 from mercalake.sources.tables import read_table
 from mercalake.storage import publish, publish_split
@@ -82,7 +82,7 @@ def sdmx_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines that don't fit their file's header are quarantined as delivered.
     """
-    parsed = csv_bodies.sdmx_observations(read_table(spark, data_dir, "sdmx_csv"))
+    parsed = csv_bodies.sdmx_observations(csv_bodies.csv_lines(read_table(spark, data_dir, "sdmx_csv")))
     parsed = parsed.withColumn("line", F.when(~F.col("fits"), F.col("line")))
     table, quarantine = publish_split(parsed, "fits", "sdmx_csv_observations")
     log.info("quarantined %d lines that don't fit their header", quarantine.count())
@@ -91,9 +91,25 @@ def sdmx_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commodity_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commodity price downloads merged into one price extract, newer files revising older ones."""
-    return publish(csv_bodies.commodity_prices(read_table(spark, data_dir, "commodity_csv")), "commodity_prices")
+    lines = csv_bodies.csv_lines(read_table(spark, data_dir, "commodity_csv"))
+    return publish(csv_bodies.commodity_prices(lines), "commodity_prices")
 
 
 def edition_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How national-accounts figures change from edition to edition."""
     return series.edition_revisions(_obs(spark, data_dir))
+
+
+def indicator_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every indicator with its time of validity, to restate the dashboard as of any moment."""
+    return series.value_history(_obs(spark, data_dir))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in every landed series: periods never delivered or delivered without a value."""
+    return series.series_gaps(_obs(spark, data_dir))
+
+
+def leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed monthly statistics that move with vehicle registrations, or up to a year ahead of them."""
+    return analytics.leading_indicators(_obs(spark, data_dir), read_table(spark, data_dir, "warehouse_regs"))
