@@ -7,7 +7,6 @@ on the row; one plan reads every workbook at once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +26,7 @@ from mercalake.functions.periods import (
 )
 from mercalake.functions.text import strip, to_number
 from mercalake.operators.merge import last_write_wins
+from mercalake.storage import publish
 
 SHEET = ["file", "sheet"]
 CELL = ["file", "sheet", "row_no", "col_no"]
@@ -364,16 +364,17 @@ def statistical_labels(cells: DataFrame) -> DataFrame:
     )
 
 
-def trusted_series(cells: DataFrame, series: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The values of a statistical series, without files whose label is missing or repeated."""
-    ok = statistical_labels(cells).where("status = 'ok'")
-    return series(cells).join(ok.select("file", "indicator_id"), ["file", "indicator_id"], "left_semi")
+def trusted_series(cells: DataFrame, labels: DataFrame) -> list[DataFrame]:
+    """The values of each statistical series, without files whose label is missing or repeated."""
+    ok = labels.where("status = 'ok'").select("file", "indicator_id")
+    return [series(cells).join(ok, ["file", "indicator_id"], "left_semi") for series in STAT_SERIES]
 
 
 def statistical_sheet_check(cells: DataFrame) -> DataFrame:
     """The label report with the number of values that each file gives to the load."""
-    values = reduce(DataFrame.unionByName, [trusted_series(cells, series) for series in STAT_SERIES])
+    labels = publish(statistical_labels(cells), "staging/sheet_labels")
+    values = reduce(DataFrame.unionByName, trusted_series(cells, labels))
     loaded = values.groupBy("file", "indicator_id").agg(F.count("value").alias("n_values"))
-    return statistical_labels(cells).join(loaded, ["file", "indicator_id"], "left").select(
+    return labels.join(loaded, ["file", "indicator_id"], "left").select(
         "file", "indicator_id", "n_labels", "status", F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values")
     )

@@ -110,5 +110,7 @@ def test_statistical_sheets_are_loaded_only_under_their_own_label(spark):
         ("istat/gdp/a.xlsx", 1, 1, "ok", 1), ("istat/gdp/b.xlsx", 1, 0, "missing", 0),
         ("istat/gdp/c.xlsx", 1, 2, "repeated", 0), ("istat/gdp/d.xlsx", 1, 0, "missing", 0),
     ]
-    loaded = sheets.trusted_series(rows, sheets.long_confidence_series).collect()
-    assert [(r.file, r.indicator_id, r.value) for r in loaded] == [("istat/confidence/a.xlsx", 5, 99.0)]
+    loaded = [r for series in sheets.trusted_series(rows, sheets.statistical_labels(rows)) for r in series.collect()]
+    assert sorted((r.file, r.indicator_id, r.value) for r in loaded if r.value is not None) == [
+        ("istat/confidence/a.xlsx", 5, 99.0), ("istat/gdp/a.xlsx", 1, 5.5),
+    ]
