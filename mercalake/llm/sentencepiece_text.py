@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,8 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Texts are encoded together up to this size, so memory never holds the words of more.
 CHARS_AT_ONCE = 2_000_000
-#: Encoded words a Python worker remembers for later texts.
-REMEMBERED_WORDS = 200_000
+#: Bytes of encoded words that a Python worker remembers for later texts.
+REMEMBERED_BYTES = 40_000_000
 REMEMBERED_PAIRS = 400_000
 _WORDS = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
 
@@ -53,6 +54,7 @@ class Vocabulary:
         self.ids_of = lru_cache(maxsize=100_000)(self._ids)
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {"": b""}
+        self.known_bytes = 0
 
     def __reduce__(self) -> tuple:
         return _restore, (self.pieces, self.byte_ids)
@@ -122,7 +124,8 @@ class Vocabulary:
             while end:
                 path.append(ids_of(last[end]))
                 end -= len(last[end])
-            self.known[word] = b"".join(reversed(path))
+            self.known[word] = ids = b"".join(reversed(path))
+            self.known_bytes += getsizeof(word) + getsizeof(ids)
             before = word
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
@@ -130,8 +133,8 @@ class Vocabulary:
         split = [_WORDS.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         self.learn({word for words in split for word in words}.difference(self.known))
         ids = [np.frombuffer(b"".join([self.known[word] for word in words]), np.int32) for words in split]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {"": b""}, 0
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
