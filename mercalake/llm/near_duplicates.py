@@ -239,12 +239,13 @@ def join_crowds(crowds: DataFrame, classes: DataFrame, sets: DataFrame) -> DataF
     return pairs.groupBy("crowd", "i", "j").applyInPandas(_join_classes, "a long, b long").distinct()
 
 
-def classify_texts(docs: DataFrame) -> DataFrame:
+def classify_texts(docs: DataFrame, with_links: bool = True) -> DataFrame:
     """Class and number of links of every distinct text: ``text_id``, ``component``, ``class_id``, ``n_links``, ``n_copies``.
 
     ``text_id`` is ``text_key`` of the text, ``component`` the least one in the class, ``class_id`` the least ``doc_id`` in the class, null only if
     all its ids are. Links join different texts with a similarity of 0.8 or more. Null texts
-    and texts without words are left out: they are like nothing.
+    and texts without words are left out: they are like nothing. Without ``with_links``, links
+    are not counted, which spares most of the work in large classes, and ``n_links`` is null.
     """
     keyed = docs.select(text_key().alias("text_id"), "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -284,10 +285,10 @@ def classify_texts(docs: DataFrame) -> DataFrame:
     if not joined.isEmpty():
         wider = classes.select(F.col("text_id").alias("a"), F.col("component").alias("b")).union(joined)
         classes = connected_components(wider).withColumnRenamed("node", "text_id")
-    links = count_links(sets.join(classes, "text_id"))
+    links = count_links(sets.join(classes, "text_id")) if with_links else classes.select("text_id", F.lit(None).cast("long").alias("n_links"))
     found = texts.drop("trees").join(classes.join(links, "text_id"), "text_id", "left").select(
         "text_id", "first_id", "n_copies", F.coalesce("component", "text_id").alias("component"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("n_links", F.lit(0 if with_links else None)).alias("n_links"),
     )
     found = write_once(found, "classes")
     firsts = found.groupBy("component").agg(F.min("first_id").alias("class_id"))
@@ -301,7 +302,7 @@ def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     are copies, so one of them stays; if all ids of a class are null, one of its rows does.
     """
     whole = docs.select(F.struct("*").alias("doc"), text_key().alias("text_id"))
-    joined = whole.join(classify_texts(docs), "text_id", "left")
+    joined = whole.join(classify_texts(docs, with_links=False), "text_id", "left")
     alone = joined.where("n_copies is null")
     first = joined.where(F.col("n_copies").isNotNull() & F.col("doc.doc_id").eqNullSafe(F.col("class_id")))
     return alone.select("doc.*").union(first.dropDuplicates(["component"]).select("doc.*"))
