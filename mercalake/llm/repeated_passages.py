@@ -31,8 +31,8 @@ LENGTH = 400
 PERIOD = 307
 COVER = (0, 1, 3, 45, 58, 62, 73, 96, 110, 122, 142, 149, 178, 196, 267, 277, 286, 302)
 SAMPLE_LENGTH = LENGTH - PERIOD + 1
-#: Bytes of text worked on together, and suffixes sorted together on average.
-CHUNK_BYTES = 4_000_000
+#: Bytes of text worked on together (a task needs about a hundred times as much), and suffixes sorted together on average.
+CHUNK_BYTES = 2_000_000
 BUCKET_SUFFIXES = 1_000_000
 
 _ROWS = "bucket int, chunk long, kind int, keys binary, places binary"
@@ -118,9 +118,8 @@ def find_repeats(texts: DataFrame, width: int, choose, buckets: int) -> DataFram
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, starts, data, known in _chunks(batches):
             chunk = int(ids[0])
-            ends = np.repeat(starts[1:], np.diff(starts))
             places = choose(starts, len(data), known)
-            places = places[places + width <= ends[places]]
+            places = places[places + width <= starts[np.searchsorted(starts, places, side="right")]]
             keys = hash_windows(data, width)[places] if len(places) else np.zeros(0, np.uint64)
             _, first, inverse, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
             repeated = places[times[inverse] > 1]
