@@ -41,8 +41,11 @@ LOOK_ALIKES = str.maketrans(
 )
 INVISIBLE = dict.fromkeys([0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
 FOLDING = LOOK_ALIKES | INVISIBLE | {0xFF41 + i: chr(0x61 + i).replace("l", "i") for i in range(26)}
-#: Harmless phrases and words that begin like an insult.
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish", "idiotyp", "idiotop", "scumble")
+#: Harmless phrases, and with a dash harmless beginnings of words, that hold or begin like an insult.
+EXCEPTIONS = (
+    "trash can", "trash cans", "trash bin", "trash bins", "trash bag", "trash bags",
+    "clown fish", "clownfish", "idiotyp-", "idiotop-", "scumble-",
+)
 _GAPS = re.compile(r"[\W_]+")
 
 
@@ -65,7 +68,9 @@ class Lexicon:
         for entry, weight in self.weights.items():
             found.add_word(entry, (len(entry), weight))
         for phrase in self.exceptions:
-            found.add_word(fold(phrase), (len(fold(phrase)), 0.0))
+            # A phrase ends with its last word, a beginning may go on.
+            folded = fold(phrase) + " " * (not phrase.endswith("-"))
+            found.add_word(folded, (len(folded), 0.0))
         found.make_automaton()
         return found
 
@@ -73,15 +78,23 @@ class Lexicon:
         return {k: v for k, v in self.__dict__.items() if k != "_automaton"}
 
     def measure(self, text: str | None) -> tuple[float, float]:
-        """Summed weight of the entries in a text, and its number of words, both as logarithms."""
+        """Summed weight of the entries in a text, and its number of words, both as logarithms.
+
+        Of entries that begin at one place the heaviest counts. Entries within an exception
+        don't count, wherever in it they begin.
+        """
         folded = fold(text)
         hits: dict[int, tuple[int, float]] = {}
+        excused: set[int] = set()
         if self.weights:
-            for end, (length, weight) in self._automaton.iter(folded):
+            for end, (length, weight) in self._automaton.iter(f"{folded} "):
                 start = end - length + 1
-                if weight == 0 or hits.get(start, (0, 1.0))[1] != 0:
-                    hits[start] = (length, weight if weight == 0 else max(weight, hits.get(start, (0, 0.0))[1]))
-        return float(np.log1p(sum(weight for _, weight in hits.values()))), float(np.log1p(folded.count(" ")))
+                if weight == 0:
+                    excused.update(range(start, end + 1))
+                elif weight > hits.get(start, (0, 0.0))[1]:
+                    hits[start] = end, weight
+        counted = [weight for start, (end, weight) in hits.items() if not (start in excused and end in excused)]
+        return float(np.log1p(sum(counted))), float(np.log1p(folded.count(" ")))
 
     def probabilities(self, measures: np.ndarray) -> np.ndarray:
         base, weight, length = self.curve
@@ -172,7 +185,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Lexicon:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A toxicity score and verdict for every document, learned outside fold 0."""
+    """A toxicity score and verdict for every document, learned outside fold 0.
+
+    Null and empty texts hold no entry, and are scored by their length like any other.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where(fold_of(F.col("doc_id")) != 0)
     scored = docs.select("doc_id", (fold_of(F.col("doc_id")) == 0).alias("held_out"), fit(docs, labels).score(F.col("text")).alias("score"))

@@ -21,6 +21,32 @@ def test_entries_match_at_word_starts_and_not_in_exceptions():
     assert weight("the trash can and trash") == 3.0
 
 
+def test_exceptions_excuse_what_they_hold_and_end_where_they_end():
+    # Entries are folded, so an "l" reads as an "i".
+    lexicon = Lexicon({" fish": 2.0, " ciown": 4.0, " trash": 3.0, " idiot": 5.0})
+    weight = lambda text: round(float(np.expm1(lexicon.measure(text)[0])), 6)
+    assert weight("a clown fish") == weight("Clown-Fish!") == weight("idiotypic") == 0.0
+    assert weight("clown fisher") == 6.0 and weight("trash candidate") == 3.0 and weight("trash can fish") == 2.0
+
+
+def test_weights_equal_a_plain_search():
+    rng = np.random.default_rng(4)
+    words = ["trash", "can", "clown", "fish", "idiot", "idiotypic", "trashy", "candy", "loser", "a"]
+    entries = {" trash": 3.0, " trashy": 1.0, " fish": 2.0, " ciown": 4.0, " idiot": 5.0, " ioser": 4.0, " can": 0.5}
+    phrases = [" trash can ", " ciown fish ", " idiotyp"]
+    lexicon = Lexicon(entries)
+    for _ in range(300):
+        text = fold(" ".join(rng.choice(words, rng.integers(0, 12)))) + " "
+        excused = {k for p in phrases for at in range(len(text)) if text.startswith(p, at) for k in range(at, at + len(p))}
+        total = 0.0
+        for at in range(len(text)):
+            here = [(w, at + len(e) - 1) for e, w in entries.items() if text.startswith(e, at)]
+            if here:
+                weight, end = max(here)
+                total += weight * (not (at in excused and end in excused))
+        assert np.isclose(np.expm1(lexicon.measure(text)[0]), total)
+
+
 def test_entries_are_as_long_as_their_documents_agree(spark):
     rows = [(" idi", 40, 0), (" idio", 40, 0), (" idiot", 39, 0), (" idiots", 9, 0), (" the", 40, 400), (" rare", 2, 0)]
     counted = spark.createDataFrame(rows, "entry string, toxic_n long, clean_n long")
