@@ -10,6 +10,8 @@ Only Spark SQL functions are used, and no text is ever compared with every item.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def words_of(text: Column) -> Column:
 
 def _probes(words: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """The rarest word of every item window and where it stands in the item."""
-    listed = items.select(F.explode("item_words").alias("word")).distinct()
+    # Written, so that Spark knows its size and broadcasts it if it can: the words of all texts stay where they are.
+    listed = write_once(items.select(F.explode("item_words").alias("word")).distinct(), "benchmark-words")
     counts = words.join(listed, "word").groupBy("word").agg(F.count("*").alias("n"))
     length = F.size("item_words").alias("length")
     each = items.select(
@@ -43,13 +46,35 @@ def _probes(words: DataFrame, items: DataFrame, window: int) -> DataFrame:
     return rarest.select("item", "length", "width", "rarest.word", F.col("rarest.col3").alias("place")).distinct()
 
 
-def _window_starts(words: Column, item: Column, shift: Column, width: Column) -> Column:
-    """Places in the text where a whole window of the item stands, the item lying ``shift`` words in."""
+def _hit_ranges(words: Column, item: Column, shift: Column, width: Column) -> Column:
+    """Ranges of words, end exclusive, that whole windows of the item cover, the item lying ``shift`` words in."""
     low = F.greatest(F.lit(0), -shift)
     high = F.least(F.size(item), F.size(words) - shift) - width
     same = lambda at: F.slice(item, at + 1, width) == F.slice(words, at + shift + 1, width)
-    found = F.transform(F.filter(F.sequence(low, high), same), lambda at: at + shift)
-    return F.when(high >= low, found).otherwise(F.array().cast("array<int>"))
+    found = F.when(high >= low, F.filter(F.sequence(low, high), same)).otherwise(F.array().cast("array<int>"))
+
+    def ranges(starts: Column) -> Column:
+        apart = lambda a, b: F.coalesce(b - a > width, F.lit(True))
+        first = F.filter(starts, lambda at, i: apart(F.get(starts, i - 1), at))
+        last = F.filter(starts, lambda at, i: apart(at, F.get(starts, i + 1)))
+        return F.zip_with(first, last, lambda a, b: F.struct((a + shift).alias("start"), (b + shift + width).alias("end")))
+
+    return named_once(found, ranges)
+
+
+def named_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, though ``use`` names it several times."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _length_of_union(ranges: Column) -> Column:
+    """How many places some ranges cover together."""
+    step = lambda seen, r: F.struct(
+        F.greatest(seen["end"], r["end"]).alias("end"),
+        (seen["n"] + F.greatest(F.lit(0), r["end"] - F.greatest(seen["end"], r["start"]))).alias("n"),
+    )
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
+    return F.aggregate(F.sort_array(ranges), start, step, lambda seen: seen["n"])
 
 
 def worked_out_once(value: Column) -> Column:
@@ -81,9 +106,9 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     shift = F.col("at") - F.col("place")
     room = F.least(F.col("length"), F.col("n") - shift) - F.greatest(F.lit(0), -shift)
     lined_up = (
-        placed.join(probes, "word").where(room >= F.col("width")).select("doc_id", "item", shift.alias("shift")).distinct()
+        placed.join(probes, "word").where(room >= F.col("width")).groupBy("doc_id", "item").agg(F.collect_set(shift).alias("shifts"))
         .join(items, "item").groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "item_words", "width", "shift")).alias("candidates"))
+        .agg(F.collect_list(F.struct("item_id", "item_words", "width", "shifts")).alias("candidates"))
         .withColumnRenamed("doc_id", "candidate_id")
     )
 
@@ -93,16 +118,14 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
     )
     hits = F.filter(
         F.transform("candidates", lambda c: F.struct(
-            c["item_id"].alias("item_id"), c["width"].alias("width"),
-            _window_starts(F.col("words"), c["item_words"], c["shift"], c["width"]).alias("starts"),
+            c["item_id"].alias("item_id"),
+            F.flatten(F.transform(c["shifts"], lambda s: _hit_ranges(F.col("words"), c["item_words"], s, c["width"]))).alias("ranges"),
         )),
-        lambda c: F.size(c["starts"]) > 0,
+        lambda c: F.size(c["ranges"]) > 0,
     )
-    covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.flatten(
-        F.transform(h["starts"], lambda at: F.sequence(at, at + h["width"] - 1))
-    ))))
+    covered = _length_of_union(F.flatten(F.transform("hits", lambda h: h["ranges"])))
     return joined.select("doc", F.size("words").cast("long").alias("n_words"), worked_out_once(hits).alias("hits")).select(
-        "doc", "n_words", F.coalesce(F.when(F.col("hits").isNotNull(), F.size(covered)), F.lit(0)).cast("long").alias("n_hit"),
+        "doc", "n_words", F.coalesce(F.when(F.col("hits").isNotNull(), covered), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.array_distinct(F.transform("hits", lambda h: h["item_id"])), F.array().cast(
             f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
         )).alias("items"),

@@ -50,3 +50,10 @@ def test_only_contaminated_documents_go(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [2, 3, None]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_long_texts_of_one_word_stay_small(spark):
+    docs = spark.createDataFrame([(1, "the " * 500_000), (2, "the " * 12 + "end")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "the " * 20), ("b", "the end")], "item_id string, text string")
+    out = {r.doc.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in find_benchmark_words(docs, benchmark).collect()}
+    assert out == {1: (500_000, 500_000, ["a"]), 2: (13, 2, ["b"])}
