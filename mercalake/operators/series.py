@@ -192,13 +192,16 @@ def series_inventory(obs: DataFrame) -> DataFrame:
 
 
 def observation_revisions(obs: DataFrame) -> DataFrame:
-    """How often each observation landed, how many values it had, and its last value."""
+    """How often each observation landed, how many values it had, and its last value.
+
+    The sets hold different landings and values only, however often one was delivered.
+    """
     v = obs.withColumn("_value", strip("obs_value"))
     return (
         v.groupBy("dataflow", "series_key", "time_period")
         .agg(
-            F.count_distinct("landed_at").alias("n_landings"),
-            F.count_distinct("_value").alias("n_values"),
+            F.size(F.collect_set("landed_at")).cast("bigint").alias("n_landings"),
+            F.size(F.collect_set("_value")).cast("bigint").alias("n_values"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
             F.max(F.struct("landed_at", "_value")).alias("_last"),
