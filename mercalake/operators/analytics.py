@@ -184,9 +184,12 @@ def leading_indicators(obs: DataFrame, regs_fact: DataFrame, lags: int = 12, lea
         .join(F.broadcast(registrations), "month")  # one row per calendar month
     )
     flat = lambda column: F.min(column) == F.max(column)
+    # Not F.corr, which divides by zero for a group without variation even where its result isn't used.
+    scaled = F.try_divide(F.covar_pop("change", "registrations"), F.stddev_pop("change"))
+    correlation = F.try_divide(scaled, F.stddev_pop("registrations"))
     return (
         pairs.groupBy(*series, "lag").agg(
             F.count(F.lit(1)).alias("n"),
-            F.when(~(flat("change") | flat("registrations")), F.corr("change", "registrations")).alias("correlation"),
+            F.when(~(flat("change") | flat("registrations")), correlation).alias("correlation"),
         ).where(F.col("n") >= least_pairs)
     )
