@@ -95,3 +95,15 @@ def test_jobs_report_window_and_collapsed_copies(spark):
     table = registry.load_registry_extract(spark, data_dir("sf0.001"))
     meta = table.schema["reg_id"].metadata
     assert meta["rows_delivered"] - meta["copies_collapsed"] == table.count()
+
+
+def test_more_registrations_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ops, "TASK_ROWS", 10)
+    for size in (100, 1000):
+        r, a, m, f, c = tables(spark, [light(n) for n in range(size)])
+        tasks = ops.tasks_for(r)
+        assert tasks == size // 10 + 1
+        assert ops.distinct_registrations(r).rdd.getNumPartitions() == tasks
+        codes = ops.qualifying(r, c, D(2023, 1, 1), D(2026, 10, 1)).select("approval_code", "reg_date")
+        assert ops.counts_per_code(codes, tasks).rdd.getNumPartitions() == tasks
+        assert [x.n for x in ops.count_registrations(r, a, m, f, c, D(2023, 1, 1), D(2026, 10, 1)).collect()] == [size]
