@@ -6,6 +6,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mercalake.operators import latest, merge, series
 from mercalake.operators.registrations import count_registrations, qualifying, reporting_window
@@ -13,7 +14,7 @@ from mercalake.plans.registry import REPORT_AS_OF
 from mercalake.sources.registry import read_registers
 from mercalake.sources.tables import read_table, table_path
 from mercalake.streaming import observations, registrations, sdmx_landing
-from mercalake.streaming.batches import run_available
+from mercalake.streaming.batches import batch_path, read_batches, run_available
 from tests.conftest import data_dir
 from tests.helpers import as_bag
 
@@ -67,6 +68,20 @@ def test_landing_stream_equals_batch_load(spark, scratch):
     assert as_bag(sdmx_landing.observation_table(spark, table).collect()) == as_bag(expected.collect())
 
 
+def test_a_large_batch_is_read_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 1000, 1, 4)
+    for _ in range(2):  # a repeated attempt counts once
+        rows.write.parquet(batch_path(scratch, 0))
+        time.sleep(0.01)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = read_batches(spark, scratch, "id BIGINT").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(read) > 1 and sum(r["count"] for r in read) == 1000
+
+
 def test_registration_stream_counts_late_rows_once(spark, scratch):
     land_in_parts("light_regs", "extracted_at", f"{scratch}/light_staging", 3, repeat_first=True)
     land_in_parts("heavy_regs", "extracted_at", f"{scratch}/heavy_staging", 2, repeat_first=True)
