@@ -2,43 +2,40 @@
 
 The training texts' tokens and pairs are counted in hash buckets. A count is kept as a level
 on a geometric scale, and the filter holds one entry per level reached, so asking level after
-level until one is missing gives the count back. The filter goes to every worker; words and
-pairs rarer than a fixed share of the tokens are left to smoothing, which bounds its size
-whatever the corpus holds.
+level until one is missing gives the count back. Each bucket has its own part of the filter and
+answers for its words and pairs there. So every word and pair has its place, however rare it
+is and however large the corpus, and no worker holds more than one part.
 
 A token's probability mixes how often it followed the token before with how often it occurs
 at all. How far to trust the pair depends on how common the token before is; the weights are
 measured on the training texts, each pair judged as if it had occurred once less.
 
-The exact counts never leave their bucket: it adds up each text's share of the plain
-word-frequency score itself and returns only sums.
+The plain word-frequency score uses the exact counts.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from mercalake.llm.documents import fold_of, read_documents, write_once
 
 HELD_OUT_FOLD = 1
-CHUNK_CHARS = 4_000_000
-#: Portions are smaller where a worker also holds the filter.
-PROBED_CHARS = 1_000_000
+#: Characters of text, and tokens, that are worked on together.
+CHUNK_CHARS, CHUNK_TOKENS = 4_000_000, 500_000
 #: Tokens per counting bucket, on average.
 BUCKET_TOKENS = 2_000_000
-#: The least share of the training tokens a word or pair needs for a place in the filter, and the
-#: steps between levels. They allow for 36 million entries of words and 92 million of pairs at
-#: most, 190 MB in all.
-WORD_SHARE, PAIR_SHARE = 2.0**-23, 2.0**-26
+#: The steps between levels. The first level is one occurrence, the last stands for 30 billion of a word and more.
 WORD_STEP, PAIR_STEP = 1.1, 1.5
+LAST_LEVEL = 255
 BITS_SET, BITS_PER_ENTRY = 6, 12
 _END = np.uint64(0x5851F42D4C957F2D)
 _DRAWS = np.random.default_rng(77)
@@ -47,8 +44,13 @@ _BYTES = _DRAWS.integers(1, 2**63, 256, dtype=np.uint64)
 _MASKS = np.bitwise_or.reduce(np.uint64(1) << _DRAWS.permuted(np.tile(np.arange(64, dtype=np.uint64), (4096, 1)), axis=1)[:, :BITS_SET], axis=1)
 _MASK_PART = np.uint64(4095)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-_WORDS, _PAIRS, _SUMS, _SEGMENT = 0, 1, 2, 3
-_ROWS = "bucket int, chunk long, kind int, keys binary, counts binary, texts binary"
+#: What a chunk asks a bucket, the texts it keeps for itself, and what it is told.
+_ASKED = "bucket int, chunk long, words binary, pairs binary, counts binary, texts binary, content binary"
+_TOLD = "bucket int, chunk long, types long, counts binary, word_levels binary, pair_levels binary, texts binary, content binary"
+_JUDGED = (
+    "text_id long, training boolean, n_tokens long, n_known long, score_sum double, types long, "
+    "word_levels binary, pair_levels binary"
+)
 
 
 def mix(keys: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -84,12 +86,31 @@ def pair_keys(words: np.ndarray) -> np.ndarray:
     return mix(np.append(_END, words[:-1]) * np.uint64(3) + words, 1)
 
 
-def in_chunks(batches: Iterator[pd.DataFrame], size: int = CHUNK_CHARS) -> Iterator[pd.DataFrame]:
+def in_chunks(batches: Iterator[pd.DataFrame], length, size: int) -> Iterator[pd.DataFrame]:
+    """Cut batches where the ``length`` of their rows adds up to ``size``."""
     for batch in batches:
-        for _, rows in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // size):
+        for _, rows in batch.groupby(length(batch).cumsum() // size):
             yield rows
 
 
+def planes(values: np.ndarray, width: int) -> bytes:
+    """Whole numbers of ``width`` bytes, low bytes first and together, which compresses well."""
+    return values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+
+
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
+
+
+def pack_keys(keys: np.ndarray, buckets: int) -> bytes:
+    """Ascending keys of one of ``buckets`` as differences."""
+    return planes(np.diff(keys // np.uint64(buckets), prepend=np.uint64(0)), 8)
+
+
+def unpack_keys(data: bytes, bucket: int, buckets: int) -> np.ndarray:
+    return np.cumsum(from_planes(data, 8), dtype=np.uint64) * np.uint64(buckets) + np.uint64(bucket)
+
+
 def levels_of(counts: np.ndarray, least: float, step: float) -> np.ndarray:
     """The level of each count: 1 from ``least`` on, one more for each further ``step``; 0 below."""
     return np.where(counts < least, 0, 1 + np.log(np.maximum(counts / least, 1) * (1 + 1e-9)) // np.log(step)).astype(np.int64)
@@ -141,138 +162,144 @@ class BloomCounts:
         return found
 
 
-@dataclass(frozen=True)
-class Scales:
-    """Least counts in the filter, the training size, and the probability of a word that is not in it."""
-
-    least_word: float
-    least_pair: float
-    tokens: int
-    smoothing: float
-    missing: float
-
-    def counts(self, levels: np.ndarray, least: float, step: float) -> np.ndarray:
-        """A count for each level: the middle of the whole numbers it stands for."""
-        low = np.ceil(least * step ** (levels - 1.0) - 1e-6)
-        high = np.maximum(np.ceil(least * step**levels - 1e-6) - 1, low)
-        return np.where(levels > 0, (low + high) / 2, 0)
+def counts_of(levels: np.ndarray, step: float) -> np.ndarray:
+    """A count for each level: the middle of the whole numbers it stands for; 0 for level 0."""
+    low = np.ceil(step ** (levels - 1.0) - 1e-6)
+    high = np.maximum(np.ceil(step**levels - 1e-6) - 1, low)
+    return np.where(levels > 0, (low + high) / 2, 0)
 
 
-def _look_up(filter_: BloomCounts, scales: Scales, words: np.ndarray):
-    """Levels and counts of an end and then all words, and of the pair that each word closes."""
-    distinct, place = np.unique(np.append(_END, words), return_inverse=True)
-    levels = filter_.levels(distinct)[place]
-    counts = scales.counts(levels, scales.least_word, WORD_STEP)
-    pairs, at = np.unique(pair_keys(words), return_inverse=True)
-    pair_levels = filter_.levels(pairs)[at]
-    return levels, counts, pair_levels, scales.counts(pair_levels, scales.least_pair, PAIR_STEP)
+def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts ascending keys bucket by bucket, and where each bucket starts and ends in it."""
+    own = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(own, kind="stable")
+    return order, np.searchsorted(own[order], np.arange(buckets + 1))
 
 
-def score_tokens(filter_: BloomCounts, scales: Scales, trust: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The log10 probability of each token after the one before it."""
-    levels, counts, _, pairs = _look_up(filter_, scales, words)
-    alone = np.where(levels[1:] > 0, (counts[1:] + 0.5) / scales.smoothing, scales.missing)
-    weight = trust[levels[:-1]]
-    after = np.minimum(pairs / np.maximum(counts[:-1], 1), 1)
-    return np.log10(weight * after + (1 - weight) * alone)
+def _distinct(texts: list[str]) -> tuple[np.ndarray, tuple, tuple]:
+    """Tokens per text, and the distinct words and pairs of all texts with each token's place among them."""
+    tokens, sizes = tokenize(texts)
+    return sizes, np.unique(tokens, return_inverse=True), np.unique(pair_keys(tokens), return_inverse=True)
 
 
-def _spread(buckets: int):
-    """Per chunk and bucket: distinct words with their training counts and the texts that hold them, and pairs."""
+def _ask(buckets: int):
+    """Per chunk: its distinct words and pairs with their training counts for each bucket, and its texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 32
-        for chunk, rows in enumerate(in_chunks(batches), first):
-            words, sizes = tokenize(rows["text"].tolist())
-            owner = np.repeat(np.arange(len(rows)), sizes)
-            training = np.repeat(rows["training"].to_numpy(), sizes)
+        for chunk, rows in enumerate(in_chunks(batches, lambda b: b["text"].str.len(), CHUNK_CHARS), first):
+            sizes, (words, places), (pairs, pair_places) = _distinct(rows["text"].tolist())
+            training = np.repeat(rows["training"].to_numpy(bool), sizes)
+            n_words, n_pairs = np.bincount(places, training, len(words)), np.bincount(pair_places, training, len(pairs))
+            (by_word, word_edges), (by_pair, pair_edges) = _by_bucket(words, buckets), _by_bucket(pairs, buckets)
             found = []
-            distinct, place = np.unique(words, return_inverse=True)
-            counts = np.bincount(place, training, len(distinct)).astype(np.uint32)
-            held, times = np.unique(place * len(rows) + owner, return_counts=True)
-            pairs, pair_counts = np.unique(pair_keys(words)[training], return_counts=True)
-            for kind, keys, n in ((_WORDS, distinct, counts), (_PAIRS, pairs, pair_counts.astype(np.uint32))):
-                own = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(own, kind="stable")
-                edges = np.searchsorted(own[order], np.arange(buckets + 1))
-                if kind == _WORDS:
-                    rank = np.empty(len(keys), np.int64)
-                    rank[order] = np.arange(len(keys))
-                    by_word = np.argsort(rank[held // len(rows)], kind="stable")
-                    text, times = (held % len(rows))[by_word].astype(np.uint32), times[by_word].astype(np.uint32)
-                    spans = np.searchsorted(rank[held // len(rows)][by_word], edges)
-                    in_texts = np.diff(np.searchsorted(rank[held // len(rows)][by_word], np.arange(len(keys) + 1))).astype(np.uint32)
-                for b in np.flatnonzero(np.diff(edges)):
-                    part = order[edges[b] : edges[b + 1]]
-                    texts = None
-                    if kind == _WORDS:
-                        span = slice(spans[b], spans[b + 1])
-                        texts = planes(np.concatenate([in_texts[edges[b] : edges[b + 1]], text[span], times[span]]))
-                    found.append((b, chunk, kind, keys[part].tobytes(), planes(n[part]), texts))
-            found.append((chunk % buckets, chunk, _SUMS, rows["text_id"].to_numpy(np.int64).tobytes(), None, None))
-            yield pd.DataFrame(found, columns=[c.split()[0] for c in _ROWS.split(", ")])
+            for b in np.flatnonzero(np.diff(word_edges) + np.diff(pair_edges)):
+                w, p = by_word[word_edges[b] : word_edges[b + 1]], by_pair[pair_edges[b] : pair_edges[b + 1]]
+                counts = planes(np.concatenate([n_words[w], n_pairs[p]]), 4)
+                found.append((b, chunk, pack_keys(words[w], buckets), pack_keys(pairs[p], buckets), counts, None, None))
+            content = [t.encode() for t in rows["text"]]
+            texts = np.array([rows["text_id"], rows["training"], [len(c) for c in content]], np.int64)
+            found.append((chunk % buckets, chunk, None, None, None, texts.tobytes(), pa.compress(b"".join(content), "zstd", asbytes=True)))
+            yield pd.DataFrame(found, columns=[c.split()[0] for c in _ASKED.split(", ")])
 
     return run
 
 
-def planes(values: np.ndarray) -> bytes:
-    """32-bit numbers, low bytes first and together, which compresses well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _answer(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Add up one bucket, build its part of the filter, and ask that for the levels of each chunk's words and pairs."""
+    asked, kept = rows[rows["texts"].isna()], rows[rows["texts"].notna()]
+    words, pairs = ([unpack_keys(k, rows["bucket"].iloc[0], buckets) for k in asked[kind]] for kind in ("words", "pairs"))
+    counts = [np.split(from_planes(c, 4), [len(w)]) for c, w in zip(asked["counts"], words, strict=True)]
+
+    def total(keys: list, n: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        distinct, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_inverse=True)
+        return distinct, np.bincount(place, np.concatenate([np.zeros(0), *n]), len(distinct)), place
+
+    word_keys, n_words, word_at = total(words, [n for n, _ in counts])
+    pair_keys_, n_pairs, pair_at = total(pairs, [n for _, n in counts])
+    levels = np.minimum(np.concatenate([levels_of(n_words, 1, WORD_STEP), levels_of(n_pairs, 1, PAIR_STEP)]), LAST_LEVEL)
+    bits = BloomCounts.segment(np.concatenate([word_keys, pair_keys_])[levels > 0], levels[levels > 0])
+    part = BloomCounts(bits, np.array([0]), np.array([len(bits)]))
+    word_levels, pair_levels = (np.minimum(part.levels(keys), LAST_LEVEL).astype(np.uint8) for keys in (word_keys, pair_keys_))
+    per_chunk = lambda values, keys: np.split(values, np.cumsum([len(k) for k in keys], dtype=np.int64))[: len(keys)]
+    told = asked[["bucket", "chunk"]].assign(
+        types=np.where(np.arange(len(asked)) == 0, (n_words > 0).sum(), 0),
+        counts=[zlib.compress(planes(n, 8), 1) for n in per_chunk(n_words[word_at], words)],
+        word_levels=[zlib.compress(n.tobytes(), 1) for n in per_chunk(word_levels[word_at], words)],
+        pair_levels=[zlib.compress(n.tobytes(), 1) for n in per_chunk(pair_levels[pair_at], pairs)],
+    )
+    return pd.concat([told, kept]).reindex(columns=[c.split()[0] for c in _TOLD.split(", ")])
+
 
+def _judge(buckets: int):
+    """Put a chunk's answers together: the exact sums of each text, and the levels of its tokens and pairs in order."""
 
-def from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        own, told = rows[rows["texts"].notna()].iloc[0], rows[rows["texts"].isna()].sort_values("bucket")
+        ids, training, lengths = np.frombuffer(own["texts"], np.int64).reshape(3, -1)
+        content = pa.decompress(own["content"], int(lengths.sum()), "zstd", asbytes=True)
+        stops = np.cumsum(lengths)
+        sizes, (words, places), (pairs, pair_places) = _distinct(
+            [content[a:b].decode() for a, b in zip(stops - lengths, stops, strict=True)]
+        )
+
+        def in_order(keys: np.ndarray, column: str, width: int = 1) -> np.ndarray:
+            values = np.concatenate([from_planes(zlib.decompress(n), width) for n in told[column]])
+            found = np.empty_like(values)
+            found[_by_bucket(keys, buckets)[0]] = values
+            return found
+
+        counts = in_order(words, "counts", 8)[places]
+        word_levels = in_order(words, "word_levels")[places]
+        pair_levels = in_order(pairs, "pair_levels")[pair_places]
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        return pd.DataFrame({
+            "text_id": ids, "training": training > 0, "n_tokens": sizes,
+            "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
+            "score_sum": np.add.reduceat(np.log10(counts + 0.5), starts),
+            "types": np.append(int(told["types"].sum()), np.zeros(len(ids) - 1, np.int64)),
+            "word_levels": [word_levels[a:b].tobytes() for a, b in zip(starts, ends, strict=True)],
+            "pair_levels": [pair_levels[a:b].tobytes() for a, b in zip(starts, ends, strict=True)],
+        })
 
+    return run
 
-def _count(least_word: float, least_pair: float):
-    """Add up one bucket: each text's part of the plain score, and the bucket's bits of the filter."""
 
-    def total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]] or [np.zeros(0, np.uint64)])
-        counts = np.concatenate([from_planes(c) for c in rows["counts"]] or [np.zeros(0, np.uint32)])
-        distinct, place = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(place, counts, len(distinct)), place
+def _levels(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Levels of the token before, of each token and of the pair they form; and where each text starts.
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(rows["bucket"].iloc[0])
-        words, pairs = rows[rows["kind"] == _WORDS], rows[rows["kind"] == _PAIRS]
-        keys, counts, place = total(words)
-        found, at = [], 0
-        for chunk, sent, texts in zip(words["chunk"], words["keys"], words["texts"], strict=True):
-            size = len(sent) // 8
-            values = from_planes(texts)
-            known = np.repeat(counts[place[at : at + size]], values[:size])
-            text, times = np.split(values[size:].astype(np.int64), 2)
-            score = np.bincount(text, times * np.log10(known + 0.5))
-            n_known = np.bincount(text, times * (known > 0))
-            found.append((bucket, chunk, _SUMS, None, score.tobytes(), planes(n_known)))
-            at += size
-        pair_keys_, pair_counts, _ = total(pairs)
-        word_levels = levels_of(counts, least_word, WORD_STEP)
-        levels = np.concatenate([word_levels, levels_of(pair_counts, least_pair, PAIR_STEP)])
-        bits = BloomCounts.segment(np.concatenate([keys, pair_keys_])[levels > 0], levels[levels > 0])
-        kept = word_levels > 0
-        summary = np.array([(counts > 0).sum(), kept.sum(), counts[kept].sum()], np.int64)
-        found.append((bucket, 0, _SEGMENT, bits.tobytes(), summary.tobytes(), None))
-        return pd.concat([pd.DataFrame(found, columns=rows.columns), rows[rows["kind"] == _SUMS]])
+    Every text ends with an end and starts after one, so its last token is also the one before its first.
+    """
+    words, pairs = (np.frombuffer(b"".join(rows[kind]), np.uint8) for kind in ("word_levels", "pair_levels"))
+    ends = np.cumsum(rows["n_tokens"].to_numpy())
+    starts = ends - rows["n_tokens"].to_numpy()
+    before = np.roll(words, 1)
+    before[starts] = words[ends - 1]
+    return before, words, pairs, starts
 
-    return run
 
+def _measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per level of the token before: how many pairs there are, and how many of them occur more than once."""
+    for rows in in_chunks(batches, lambda b: b["n_tokens"], CHUNK_TOKENS):
+        before, _, pairs, _ = _levels(rows)
+        seen, total = np.bincount(before, pairs >= 2), np.bincount(before)
+        yield pd.DataFrame({"level": np.arange(len(total)), "seen": seen.astype(np.int64), "total": total})
 
-def _sum_texts(rows: pd.DataFrame) -> pd.DataFrame:
-    """Put a chunk's sums from all buckets together, per text."""
-    ids = np.frombuffer(rows["keys"].dropna().iloc[0], np.int64)
-    score, known = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
-    for _, part in rows[rows["keys"].isna()].sort_values("bucket").iterrows():
-        sums, n = np.frombuffer(part["counts"]), from_planes(part["texts"])
-        score[: len(sums)] += sums
-        known[: len(n)] += n
-    return pd.DataFrame({"text_id": ids, "score_sum": score, "n_known": known})
 
+def _score(trust: np.ndarray, smoothing: float):
+    """Add up the log10 probabilities of each text's tokens, each after the one before it."""
+    word_counts, pair_counts = (counts_of(np.arange(LAST_LEVEL + 1), step) for step in (WORD_STEP, PAIR_STEP))
 
-@F.pandas_udf(LongType())
-def count_tokens(texts: pd.Series) -> pd.Series:
-    return pd.Series([len((t or "").encode().split()) + 1 for t in texts], dtype="int64")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in in_chunks(batches, lambda b: b["n_tokens"], CHUNK_TOKENS):
+            before, words, pairs, starts = _levels(rows)
+            weight = trust[before]
+            after = np.minimum(pair_counts[pairs] / np.maximum(word_counts[before], 1), 1)
+            tokens = np.log10(weight * after + (1 - weight) * (word_counts[words] + 0.5) / smoothing)
+            yield rows[["text_id", "n_tokens", "n_known", "score_sum"]].assign(score=np.add.reduceat(tokens, starts))
+
+    return run
 
 
 def score_texts(docs: DataFrame, training) -> DataFrame:
@@ -282,50 +309,25 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
     word frequencies alone) and ``score``. Null texts count as empty, and equal texts get equal scores;
     ids may be null or repeat. Without training rows every token is equally unknown.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_id"), F.coalesce(training, F.lit(False)).alias("training"))
-    tokens = rows.where("training").agg(F.sum(count_tokens("text"))).first()[0] or 0
-    least_word, least_pair = max(1.0, tokens * WORD_SHARE), max(1.0, tokens * PAIR_SHARE)
     buckets = int(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * BUCKET_TOKENS) + 8
-
-    counted = write_once(
-        rows.select("text_id", "text", "training").mapInPandas(_spread(buckets), _ROWS)
-        .groupBy("bucket").applyInPandas(_count(least_word, least_pair), _ROWS), "token-counts",
+    judged = write_once(
+        rows.select("text_id", "text", "training").mapInPandas(_ask(buckets), _ASKED)
+        .groupBy("bucket").applyInPandas(lambda asked: _answer(asked, buckets), _TOLD)
+        .groupBy("chunk").applyInPandas(_judge(buckets), _JUDGED), "token-levels", "zstd",
     )
-    segments = {r.bucket: r for r in counted.where(F.col("kind") == _SEGMENT).select("bucket", "keys", "counts").toLocalIterator()}
-    sizes = np.array([len(segments[b]["keys"]) // 8 if b in segments else 0 for b in range(buckets)], np.int64)
-    bits = np.frombuffer(b"".join([bytes(segments[b]["keys"]) for b in sorted(segments)]), np.uint64)
-    types, kept, covered = sum((np.frombuffer(r["counts"], np.int64) for r in segments.values()), np.zeros(3, np.int64)).tolist()
-    del segments
+    tokens, types = (n or 0 for n in judged.agg(F.sum(F.when(F.col("training"), F.col("n_tokens"))), F.sum("types")).first())
     smoothing = tokens + 0.5 * (types + 1)
-    missing = (tokens - covered + 0.5 * (types - kept + 1)) / smoothing / (types - kept + 1)
-    scales = Scales(least_word, least_pair, tokens, smoothing, missing)
-    shared = spark.sparkContext.broadcast(BloomCounts(bits, np.cumsum(sizes) - sizes, sizes))
-    repeated = 2 if least_pair < 2 else 1
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in in_chunks(batches, PROBED_CHARS):
-            words, _ = tokenize(part["text"].tolist())
-            levels, _, pairs, _ = _look_up(shared.value, scales, words)
-            seen, total = np.bincount(levels[:-1], pairs >= repeated), np.bincount(levels[:-1])
-            yield pd.DataFrame({"level": np.arange(len(total)), "seen": seen.astype(np.int64), "total": total})
-
-    measured = rows.where("training").select("text").mapInPandas(measure, "level long, seen long, total long")
-    trust = np.zeros(400)
+    trust = np.zeros(LAST_LEVEL + 1)
+    measured = judged.where("training").select("n_tokens", "word_levels", "pair_levels").mapInPandas(_measure, "level long, seen long, total long")
     for r in measured.groupBy("level").agg(F.sum("seen").alias("seen"), F.sum("total").alias("total")).collect():
         trust[r.level] = (r.seen + 0.1) / (r.total + 1) if r.level else 0
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in in_chunks(batches, PROBED_CHARS):
-            words, sizes = tokenize(part["text"].tolist())
-            sums = np.add.reduceat(score_tokens(shared.value, scales, trust, words), np.cumsum(sizes) - sizes)
-            yield part.drop(columns="text").assign(n_tokens=sizes, score=sums)
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInPandas(score, f"doc_id {kind}, text_id long, training boolean, n_tokens long, score double")
-    plain = counted.where(F.col("kind") == _SUMS).groupBy("chunk").applyInPandas(_sum_texts, "text_id long, score_sum double, n_known long")
-    return scored.join(plain.dropDuplicates(["text_id"]), "text_id").select(
+    scored = judged.drop("training", "types").mapInPandas(
+        _score(trust, smoothing), "text_id long, n_tokens long, n_known long, score_sum double, score double"
+    )
+    return rows.select("doc_id", "text_id", "training").join(scored.dropDuplicates(["text_id"]), "text_id").select(
         "doc_id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("score_sum") - F.col("n_tokens") * float(np.log10(smoothing))).alias("base_score"), "score",
     )

@@ -35,7 +35,8 @@ def test_the_filter_gives_levels_back():
 
 @pytest.mark.parametrize("share", [2.0**-24, 0.004])
 def test_plain_scores_and_probabilities(spark, monkeypatch, share):
-    monkeypatch.setattr(language_model, "WORD_SHARE", share)
+    # Texts are worked on in portions of this share of the usual size: one by one, or a few together.
+    monkeypatch.setattr(language_model, "CHUNK_CHARS", max(1, int(language_model.CHUNK_CHARS * share)))
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{n}" for n in rng.zipf(1.5, size).clip(max=300)) for size in rng.integers(0, 60, 300)]
     rows = [(i, t, i % 4 > 0) for i, t in enumerate(texts)] + [(None, None, True), (7, texts[7], False), (7, "Brand NEW", None)]
@@ -58,6 +59,14 @@ def test_held_out_texts_are_likelier_than_by_word_counts(spark):
     assert len(rows) > 100 and sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_a_rare_word_counts_in_a_large_corpus_too(spark):
+    common = spark.range(20).select("id", F.expr("repeat('a ', 500000)").alias("text"))
+    docs = common.union(spark.createDataFrame([(100, "a rare a"), (101, "q rare q"), (102, "q other q")], "id long, text string"))
+    out = score_texts(docs.withColumnRenamed("id", "doc_id"), F.col("doc_id") <= 100).where("doc_id > 100")
+    score = {r.doc_id: r.score for r in out.collect()}
+    assert score[101] - score[102] == pytest.approx(log10(1.5 / 0.5), abs=0.05)
+
+
 def test_partitions_that_start_with_the_same_text_stay_apart(spark):
     parts = [spark.createDataFrame([(0, "same start"), (n, f"own words {n}")], "doc_id long, text string").coalesce(1) for n in (1, 2, 3)]
     docs = parts[0].union(parts[1]).union(parts[2])
