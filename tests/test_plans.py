@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from mercalake.plans import registry, warehouse
 from tests.conftest import data_dir
@@ -37,8 +38,9 @@ def test_latest_flags_use_no_window_over_the_fact(spark):
 def test_registry_is_shuffled_once_by_registration_key(spark):
     text = plan_text(registry.daily_counts(spark, FOLDER))
     shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
-    by_key = [line for line in shuffles if "REPARTITION_BY_COL" in line]
-    assert len(by_key) == 1 and "register" in by_key[0] and "reg_id" in by_key[0]
-    # Registrations meet the approvals only after the partial count per approval, market and day.
-    on_approval = [line for line in shuffles if "approval_code" in line]
-    assert all("market_code" in line and "reg_date" in line for line in on_approval)
+    # Dealt over a number of tasks that follows the size of the registry, not the session's fixed number.
+    dealt = [re.findall(r"(\w+)#", line) for line in shuffles if "REPARTITION_BY_NUM" in line]
+    # Registrations meet the approvals only after the count per approval, market and day.
+    assert dealt == [["register", "reg_id"], ["register", "approval_code", "market_code", "reg_date"], ["approval_code"]]
+    assert not any("REPARTITION_BY_COL" in line for line in shuffles)
+    assert sum("approval_code" in line for line in shuffles) == 2
